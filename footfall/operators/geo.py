@@ -91,16 +91,18 @@ def geolocate_all(df: DataFrame, ip_col: str, blocks: DataFrame,
 
 
 def geolocate_collapsed(df: DataFrame, ip_col: str, blocks: DataFrame,
-                        names: Mapping[str, str] | None = None) -> DataFrame:
+                        names: Mapping[str, str] | None = None,
+                        keep_invalid: bool = False) -> DataFrame:
     """Drop non-IPv4 rows; add the smallest non-NULL name per column over matches.
 
     ``names`` maps output column to block column, by default country, state and
     city.  Each column is minimised separately, so values may come from
-    different overlapping blocks.
+    different overlapping blocks.  With ``keep_invalid`` rows whose address is
+    not IPv4 stay, with NULL names.
     """
     names = dict(names or {"country": "country_name", "state": "subdivision_1_name",
                            "city": "city_name"})
-    valid = df.where(is_ipv4(F.col(ip_col)))
+    valid = df if keep_invalid else df.where(is_ipv4(F.col(ip_col)))
     matches = match_addresses(_distinct_addresses(valid, ip_col), ip_col, blocks,
                               sorted(set(names.values())))
     lookup = matches.groupBy(ip_col).agg(

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.session import prepare
 from footfall.sources.schemas import TABLES
 
 REQUEST_LOGS = ("portal_log", "viewer_log", "api_log")
@@ -22,7 +23,11 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one input table with its declared schema."""
+    """Scan one input table with its declared schema.
+
+    Days are UTC days, so the session is pinned to UTC before any read.
+    """
+    prepare(spark)
     return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
 
 
