@@ -20,13 +20,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.text import classify
 from footfall.operators.ranking import top_k
-from footfall.operators.sequences import (carry_forward, next_across_buckets,
-                                          previous_across_buckets)
+from footfall.operators.sequences import next_across_buckets
+from footfall.session import stage
 from footfall.sources.tables import as_date
 
 CLIENT = ("property_id", "client_id")
@@ -35,24 +35,60 @@ SESSION = ("property_id", "client_id", "session_start")
 
 
 def unique_hits(hits: DataFrame) -> DataFrame:
-    """Each hit once (repeated deliveries share ``hit_id``)."""
-    return hits.dropDuplicates(["hit_id"])
+    """Each hit once.  Repeated deliveries are identical rows sharing ``hit_id``,
+    so a hash-aggregated ``distinct`` removes them."""
+    return hits.distinct()
 
 
 def seconds_between(start: Column, end: Column) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / F.lit(1_000_000.0)
 
 
-def assign_sessions(hits: DataFrame, gap_minutes: int = 30, bucket: str = "hour") -> DataFrame:
-    """Add ``session_start`` to every (de-duplicated) hit."""
-    h = hits.withColumn("_bucket", F.date_trunc(bucket, "hit_time"))
-    h = previous_across_buckets(h, CLIENT, "_bucket", HIT_ORDER, ["hit_time"], prefix="_prev_")
+def assign_sessions(hits: DataFrame, gap_minutes: int = 30,
+                    bucket_minutes: int = 60) -> DataFrame:
+    """Add ``session_start`` (and the hour ``_bucket``) to every de-duplicated hit.
+
+    A hit starts a session when no hit of the same client lies within the gap
+    before it.  That earlier hit can only sit in the same hour or in the last
+    ``gap_minutes`` of the previous hour, so those tail hits are copied into the
+    next hour's partition as look-back rows: one window per (client, hour)
+    finds every start, whatever a client's volume.  The start of a session
+    that began in an earlier hour is then carried forward from a small
+    per-hour table.
+    """
+    if gap_minutes > bucket_minutes:
+        raise ValueError("the session gap must not exceed the bucket length")
+    bucket_us = bucket_minutes * 60 * 1_000_000
+    gap_us = gap_minutes * 60 * 1_000_000
+    micros = F.unix_micros("hit_time")
+    own = F.floor(micros / F.lit(bucket_us))
+    in_tail = micros >= (own + 1) * F.lit(bucket_us) - F.lit(gap_us)
+    copies = F.array(F.struct(own.alias("b"), F.lit(False).alias("look_back")),
+                     F.when(in_tail, F.struct((own + 1).alias("b"),
+                                              F.lit(True).alias("look_back"))))
+    h = (hits.select("*", F.explode(F.filter(copies, lambda c: c.isNotNull())).alias("_c"))
+         .select("*", F.col("_c.b").alias("_bucket"), F.col("_c.look_back").alias("_look_back"))
+         .drop("_c"))
+    w = Window.partitionBy(*CLIENT, "_bucket").orderBy(*HIT_ORDER)
     gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
-    starts = F.when(F.col("_prev_hit_time").isNull()
-                    | (F.col("hit_time") > F.col("_prev_hit_time") + gap), F.col("hit_time"))
-    h = h.withColumn("_start", starts).drop("_prev_hit_time")
-    return carry_forward(h, CLIENT, "_bucket", HIT_ORDER, F.col("_start"),
-                         "session_start").drop("_start")
+    prev = F.lag("hit_time").over(w)
+    h = h.withColumn("_start", F.when(prev.isNull() | (F.col("hit_time") > prev + gap),
+                                      F.col("hit_time")))
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    h = (h.withColumn("_start", F.when(~F.col("_look_back"), F.col("_start")))
+         .withColumn("session_start", F.max("_start").over(running))
+         .where(~F.col("_look_back")).drop("_look_back"))
+    rows = stage(h, "sessions")
+    per_bucket = rows.groupBy(*CLIENT, "_bucket").agg(F.max("_start").alias("_last_start"))
+    earlier = (Window.partitionBy(*CLIENT).orderBy("_bucket")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    carried = (per_bucket.withColumn("_carry", F.max("_last_start").over(earlier))
+               .select(*CLIENT, "_bucket", "_carry"))
+    known = rows.where(F.col("session_start").isNotNull())
+    unknown = (rows.where(F.col("session_start").isNull()).drop("session_start")
+               .join(carried, [*CLIENT, "_bucket"], "left")
+               .withColumnRenamed("_carry", "session_start"))
+    return known.unionByName(unknown).drop("_start")
 
 
 def sessions_from_assigned(assigned: DataFrame) -> DataFrame:
@@ -125,34 +161,47 @@ def behavior_report(hits: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Behavior per property, day, page path and title from page views.
 
     Time on page of a view is the time to the next view of the same session;
-    the last view adds 0.  Entrances, exits and bounces are counted on the
-    session's first and last view.
+    the last view adds 0.  Entrances, exits and bounces come from each
+    session's first and last view, found by aggregation.
     """
     assigned = assign_sessions(unique_hits(hits), gap_minutes)
     views = (assigned.where(F.col("event_name") == "page_view")
              .select(*CLIENT, "hit_id", "hit_time", "_bucket", "session_start", "page_path",
-                     "page_title"))
-    views = next_across_buckets(views, CLIENT, "_bucket", HIT_ORDER,
+                     "page_title")
+             .withColumn("session_date", F.to_date("session_start")))
+    timed = next_across_buckets(views, CLIENT, "_bucket", HIT_ORDER,
                                 ["hit_time", "session_start"], prefix="_next_")
-    views = previous_across_buckets(views, CLIENT, "_bucket", HIT_ORDER,
-                                    ["session_start"], prefix="_prev_")
-    same_next = F.coalesce(F.col("_next_session_start") == F.col("session_start"), F.lit(False))
-    same_prev = F.coalesce(F.col("_prev_session_start") == F.col("session_start"), F.lit(False))
-    marked = views.select(
-        *SESSION, F.to_date("session_start").alias("session_date"), "page_path", "page_title",
-        F.when(same_next, seconds_between(F.col("hit_time"), F.col("_next_hit_time")))
-        .otherwise(F.lit(0.0)).alias("_time"),
-        (~same_prev).alias("_entry"), (~same_next).alias("_exit"))
+    same = F.coalesce(F.col("_next_session_start") == F.col("session_start"), F.lit(False))
     page = ["property_id", "session_date", "page_path", "page_title"]
-    per_session = marked.groupBy(*page, "client_id", "session_start").agg(
-        F.count(F.lit(1)).alias("_views"), F.sum("_time").alias("_time"),
-        F.count_if("_entry").alias("_entries"), F.count_if("_exit").alias("_exits"),
-        F.count_if(F.col("_entry") & F.col("_exit")).alias("_bounces"))
-    return per_session.groupBy(*page).agg(
-        F.sum("_views").alias("pageviews"), F.count(F.lit(1)).alias("uniquePageviews"),
-        F.sum("_entries").alias("entrances"), F.sum("_exits").alias("exits"),
-        F.sum("_bounces").alias("bounces"), F.sum("_time").alias("timeOnPage"),
-        F.count(F.lit(1)).alias("sessions"))
+    per_session_page = (timed.withColumn("_time", F.when(same, seconds_between(
+        F.col("hit_time"), F.col("_next_hit_time"))).otherwise(F.lit(0.0)))
+        .groupBy(*page, "client_id", "session_start")
+        .agg(F.count(F.lit(1)).alias("pageviews"), F.sum("_time").alias("timeOnPage")))
+    order = F.struct(*HIT_ORDER)
+    target = F.struct("page_path", "page_title")
+    per_session = views.groupBy(*SESSION, "session_date").agg(
+        F.min_by(target, order).alias("_first"), F.max_by(target, order).alias("_last"),
+        F.count(F.lit(1)).alias("_views"))
+    zero, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
+    one_if = (lambda c: F.when(c, one).otherwise(zero))
+    viewed = per_session_page.select(*page, "pageviews", one.alias("uniquePageviews"),
+                                     zero.alias("entrances"), zero.alias("exits"),
+                                     zero.alias("bounces"), "timeOnPage",
+                                     one.alias("sessions"))
+    entries = per_session.select("property_id", "session_date", "_first.page_path",
+                                 "_first.page_title", zero.alias("pageviews"),
+                                 zero.alias("uniquePageviews"), one.alias("entrances"),
+                                 zero.alias("exits"), one_if(F.col("_views") == 1).alias("bounces"),
+                                 F.lit(0.0).alias("timeOnPage"), zero.alias("sessions"))
+    exits = per_session.select("property_id", "session_date", "_last.page_path",
+                               "_last.page_title", zero.alias("pageviews"),
+                               zero.alias("uniquePageviews"), zero.alias("entrances"),
+                               one.alias("exits"), zero.alias("bounces"),
+                               F.lit(0.0).alias("timeOnPage"), zero.alias("sessions"))
+    metrics = ["pageviews", "uniquePageviews", "entrances", "exits", "bounces", "timeOnPage",
+               "sessions"]
+    return (viewed.unionByName(entries).unionByName(exits).groupBy(*page)
+            .agg(*[F.sum(m).alias(m) for m in metrics]))
 
 
 def page_views(hits: DataFrame) -> DataFrame:

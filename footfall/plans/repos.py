@@ -242,7 +242,7 @@ def contributor_leaderboard(weeks: DataFrame, pull_date, days: int = 84,
 
 def weekly_commit_activity(commits: DataFrame) -> DataFrame:
     """Additions, deletions and commits per repository, author and Sunday week."""
-    once = commits.dropDuplicates(["sha"])
+    once = commits.distinct()
     return (once.withColumn("week", week_start_sunday(F.to_date("committed_at")))
             .groupBy("repo", "author_login", "week")
             .agg(F.sum("additions").alias("additions"), F.sum("deletions").alias("deletions"),

@@ -142,7 +142,7 @@ def top_client_ips(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_daily_visitors(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct client addresses per request log and shard."""
-    return conform(ru.approx_visitors(ru.request_entries(_logs(spark, root))),
+    return conform(ru.approx_visitors(ru.request_addresses(_logs(spark, root))),
                    APPROX_DAILY_VISITORS)
 
 

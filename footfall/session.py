@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every footfall session relies on.  UTC is required because all
 #: daily shards are UTC days; AQE re-plans joins from measured sizes and splits
@@ -82,3 +83,19 @@ def state_root(spark: SparkSession) -> str:
     if configured:
         return configured
     return os.path.join(os.path.dirname(output_root(spark).rstrip("/")), "streams")
+
+
+def stage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once to a fresh folder in the shared area and read it back.
+
+    Used where a plan reads one intermediate result several times: the
+    branches then scan the written files instead of recomputing the whole
+    upstream plan, and the data survives the loss of the executors that
+    computed it.  Each call writes a new folder, so concurrent jobs never
+    collide.
+    """
+    spark = df.sparkSession
+    base = os.path.join(os.path.dirname(output_root(spark).rstrip("/")), "stages")
+    path = os.path.join(base, f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

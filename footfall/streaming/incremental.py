@@ -25,6 +25,7 @@ Three patterns are used:
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Callable, Sequence
 
@@ -61,6 +62,12 @@ def read_stream(spark: SparkSession, root: str, name: str,
     return reader.parquet(path)
 
 
+def stream_name(name: str, root: str) -> str:
+    """Name of a stream's progress and sink folders, specific to its source folder."""
+    digest = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
+    return f"{name}-{digest}"
+
+
 def batch_writer(target: str, transform: Callable[[DataFrame], DataFrame]
                  ) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function writing ``transform(batch)`` to ``target/batch_id=<id>``."""
@@ -110,8 +117,9 @@ def enrich_incrementally(spark: SparkSession, root: str, source: str, table: str
                          transform: Callable[[DataFrame], DataFrame],
                          checkpoint: str | None = None, target: str | None = None) -> str:
     """Run a row-wise enrichment over newly landed rows of ``source``; returns the table path."""
-    target = target or os.path.join(output_root(spark), table)
-    run_available(read_stream(spark, root, source), table, batch_writer(target, transform),
+    name = stream_name(table, root)
+    target = target or os.path.join(output_root(spark), name)
+    run_available(read_stream(spark, root, source), name, batch_writer(target, transform),
                   checkpoint=checkpoint)
     return target
 
@@ -163,12 +171,13 @@ def landing_page_views_stream(spark: SparkSession, root: str, lateness: str = "1
              .where(is_ipv4(F.col("remoteIp")))
              .withWatermark("rounded_to_minute", lateness)
              .dropDuplicates(["rounded_to_minute", "remoteIp", "requestUrl"]))
-    target = target or os.path.join(output_root(spark), "landing_page_views_stream")
+    name = stream_name("landing_page_views_stream", root)
+    target = target or os.path.join(output_root(spark), name)
 
     def locate(batch: DataFrame) -> DataFrame:
         return conform(geolocate_collapsed(batch, "remoteIp", geo), LANDING_PAGE_VIEWS)
 
-    run_available(views, "landing_page_views_stream", batch_writer(target, locate),
+    run_available(views, name, batch_writer(target, locate),
                   checkpoint=checkpoint)
     return read_batches(spark, target, LANDING_PAGE_VIEWS)
 
@@ -212,7 +221,8 @@ def portal_logins_stream(spark: SparkSession, root: str, lateness: str = "1 hour
               .groupBy("remoteIp", F.window("timestamp", "1 minute").alias("_w"))
               .agg(F.collect_list(F.struct("timestamp", "requestUrl", "requestMethod"))
                    .alias("_reqs")))
-    target = target or os.path.join(output_root(spark), "portal_logins_stream")
+    name = stream_name("portal_logins_stream", root)
+    target = target or os.path.join(output_root(spark), name)
 
     def detect(batch: DataFrame, batch_id: int) -> None:
         g = batch.select("remoteIp", F.col("_w.start").alias("_minute"), "_reqs")
@@ -227,7 +237,7 @@ def portal_logins_stream(spark: SparkSession, root: str, lateness: str = "1 hour
         (logins.unionByName(marks).write.mode("overwrite")
          .parquet(os.path.join(target, f"batch_id={batch_id}")))
 
-    run_available(groups, "portal_logins_stream", detect, output_mode="update",
+    run_available(groups, name, detect, output_mode="update",
                   checkpoint=checkpoint)
     schema = T.StructType(PORTAL_LOGINS.fields + [T.StructField("_minute", T.TimestampType()),
                                                   T.StructField("batch_id", T.IntegerType())])
@@ -250,13 +260,14 @@ def daily_traffic_stream(spark: SparkSession, root: str, lateness: str = "2 days
                    .groupBy("property_id", "page_path", F.window("hit_time", "1 day").alias("_w"),
                             "client_id")
                    .agg(F.collect_set("hit_id").alias("_ids")))
-    target = target or os.path.join(output_root(spark), "daily_traffic_stream")
+    name = stream_name("daily_traffic_stream", root)
+    target = target or os.path.join(output_root(spark), name)
 
     def keep(batch: DataFrame) -> DataFrame:
         return batch.select("property_id", "page_path", F.to_date(F.col("_w.start")).alias("day"),
                             "client_id", F.size("_ids").cast("bigint").alias("views"))
 
-    run_available(per_visitor, "daily_traffic_stream", batch_writer(target, keep),
+    run_available(per_visitor, name, batch_writer(target, keep),
                   output_mode="update", checkpoint=checkpoint)
     schema = ("property_id string, page_path string, day date, client_id string, "
               "views bigint, batch_id int")
