@@ -172,7 +172,11 @@ def stargazers(payloads: DataFrame, pull_date) -> DataFrame:
 
 
 def forks(payloads: DataFrame, pull_date) -> DataFrame:
-    """Direct forks of each repository with their owners, from every page."""
+    """Direct forks of each repository with their owners, from every page.
+
+    A name can be listed twice in one pull (a fork deleted and created again);
+    the one created last holds the name and is kept.
+    """
     pages = latest_pull_day(valid_payloads(payloads, "forks"), as_date(pull_date))
     items = pages.select("entity", "pulled_at",
                          F.inline(decode_repo_body("forks", F.col("body"))))
@@ -180,7 +184,8 @@ def forks(payloads: DataFrame, pull_date) -> DataFrame:
                         "fork", "created_at", "pulled_at", *flatten_struct(items, "owner"))
     return (flat.groupBy("repo", "full_name")
             .agg(F.max_by(F.struct("private", "html_url", "fork", "created_at", "owner_login",
-                                   "owner_html_url"), F.col("pulled_at")).alias("_f"),
+                                   "owner_html_url"),
+                          F.struct("pulled_at", "created_at")).alias("_f"),
                  F.max("pulled_at").alias("timestamp_data_pulled"))
             .select("repo", "full_name", "_f.private", "_f.html_url", "_f.fork",
                     "_f.created_at", "_f.owner_login", "_f.owner_html_url",
