@@ -187,16 +187,19 @@ def request_addresses(logs: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
-def approx_visitors(entries: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Estimated distinct client addresses per log and shard (HyperLogLog++).
-
-    With ``rsd = 0.005`` a 2 % error is four standard deviations, so every
-    estimate stays within 2 % of the exact count, with fixed-size state per
-    group however many addresses a day has.
+def approx_visitors(entries: DataFrame, lg_nominal_entries: int = 16) -> DataFrame:
+    """Estimated distinct client addresses per log and shard (theta sketch).
+
+    A theta sketch keeps up to ``2 ** lg_nominal_entries`` address hashes per
+    group: below that it counts exactly, above it the relative standard error
+    is about ``1 / sqrt(2 ** lg_nominal_entries)`` (0.4 % for 16), so a 2 %
+    bound holds at five standard deviations.  State per group is bounded and
+    sketches merge across partitions.
     """
+    sketch = F.theta_sketch_agg("remoteIp", lg_nominal_entries)
     return (entries.where(F.col("remoteIp").isNotNull())
             .groupBy("log_name", "log_date")
-            .agg(F.approx_count_distinct("remoteIp", rsd).cast("double").alias("visitors")))
+            .agg(F.theta_sketch_estimate(sketch).cast("double").alias("visitors")))
 
 
 def size_quantiles(downloads: DataFrame, accuracy: int = 10000) -> DataFrame:
