@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.plans import access_logs as al
-from footfall.sources.sinks import conform, replace_table, write_day
+from footfall.sources.sinks import conform, replace_table, run_all, write_day, write_day_counted
 from footfall.sources.tables import (day_range, read_log_shard, read_table, resolve_day)
 from footfall.sources.typing import ddl_schema
 
@@ -200,11 +200,12 @@ def access_logs_daily_run(spark: SparkSession, root: str, day=None) -> DataFrame
     failure leaves exactly one copy of the day in every table.
     """
     day = resolve_day(spark, root, day)
-    counts = []
-    for name in DAILY_COMPUTE:
-        written = _daily(name, spark, root, day)
-        counts.append((name, day, written.count()))
-    return run_report(spark, counts)
+
+    def job(name: str):
+        return lambda: write_day_counted(DAILY_COMPUTE[name](spark, root, day), name, day)
+
+    written = run_all((name, job(name)) for name in DAILY_COMPUTE)
+    return run_report(spark, [(name, day, rows) for name, rows in written])
 
 
 def run_report(spark: SparkSession, counts: list[tuple[str, dt.date, int]]) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from footfall.plans import repos
 from footfall.plans.access_jobs import run_report
-from footfall.sources.sinks import conform, replace_table, write_day
+from footfall.sources.sinks import (conform, replace_table, replace_table_counted, run_all,
+                                    write_day, write_day_counted)
 from footfall.sources.tables import as_date, read_table, resolve_day
 from footfall.sources.typing import ddl_schema
 
@@ -210,17 +211,22 @@ def repo_activity_daily_run(spark: SparkSession, root: str, day=None) -> DataFra
     """
     day = resolve_day(spark, root, day)
     pull = day + dt.timedelta(days=1)
-    written = {
-        "repositories": replace_table(compute_repositories(spark, root, pull), "repositories"),
-        "repo_clones": write_day(compute_repo_clones(spark, root, day), "repo_clones", day),
-        "repo_views": write_day(compute_repo_views(spark, root, day), "repo_views", day),
-        "repo_top_referrers": write_day(compute_top_referrers(spark, root, pull),
-                                        "repo_top_referrers", pull),
-        "repo_top_paths": write_day(compute_top_paths(spark, root, pull), "repo_top_paths",
-                                    pull),
-        "repo_contributor_weeks": replace_table(compute_contributor_weeks(spark, root, pull),
-                                                "repo_contributor_weeks"),
-        "repo_payload_rejects": write_day(compute_rejects(spark, root, pull),
-                                          "repo_payload_rejects_daily", pull, partition="pulled"),
-    }
-    return run_report(spark, [(name, day, df.count()) for name, df in written.items()])
+    tasks = [
+        ("repositories", lambda: replace_table_counted(
+            compute_repositories(spark, root, pull), "repositories")),
+        ("repo_clones", lambda: write_day_counted(
+            compute_repo_clones(spark, root, day), "repo_clones", day)),
+        ("repo_views", lambda: write_day_counted(
+            compute_repo_views(spark, root, day), "repo_views", day)),
+        ("repo_top_referrers", lambda: write_day_counted(
+            compute_top_referrers(spark, root, pull), "repo_top_referrers", pull)),
+        ("repo_top_paths", lambda: write_day_counted(
+            compute_top_paths(spark, root, pull), "repo_top_paths", pull)),
+        ("repo_contributor_weeks", lambda: replace_table_counted(
+            compute_contributor_weeks(spark, root, pull), "repo_contributor_weeks")),
+        ("repo_payload_rejects", lambda: write_day_counted(
+            compute_rejects(spark, root, pull), "repo_payload_rejects_daily", pull,
+            partition="pulled")),
+    ]
+    written = run_all(tasks)
+    return run_report(spark, [(name, day, rows) for name, rows in written])

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.plans import reports as rp
 from footfall.plans.access_jobs import run_report
-from footfall.sources.sinks import conform, replace_table, write_day
+from footfall.sources.sinks import conform, replace_table, run_all, write_day, write_day_counted
 from footfall.sources.tables import as_date, read_table, resolve_day
 from footfall.sources.typing import ddl_schema
 
@@ -144,8 +144,12 @@ def replace_partitions(df: DataFrame, table: str, column: str) -> str:
 def ga4_daily_run(spark: SparkSession, root: str, day=None) -> DataFrame:
     """Run the four GA4 report jobs for a day; report rows written per table."""
     day = resolve_day(spark, root, day)
-    counts = [(name, day, _ga4_daily(name, spark, root, day).count()) for name in GA4_DAILY]
-    return run_report(spark, counts)
+
+    def job(name: str):
+        return lambda: write_day_counted(GA4_DAILY[name](spark, root, day), name, day)
+
+    written = run_all((name, job(name)) for name in GA4_DAILY)
+    return run_report(spark, [(name, day, rows) for name, rows in written])
 
 
 def _ua(spark, root, spec, schema) -> DataFrame:

@@ -12,7 +12,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from footfall.session import output_root
@@ -47,3 +51,36 @@ def replace_table(df: DataFrame, table: str) -> DataFrame:
 def append_rows(df: DataFrame, table: str) -> None:
     """Plain append, for callers that manage their own keys."""
     df.write.mode("append").parquet(table_dir(df.sparkSession, table))
+
+
+def write_day_counted(df: DataFrame, table: str, day, partition: str = "day") -> int:
+    """Replace one day of a daily table and return the number of rows written.
+
+    The count is an observed metric of the write itself, so the written data is
+    not scanned again.
+    """
+    spark = df.sparkSession
+    path = os.path.join(table_dir(spark, table), f"{partition}={as_date(day).isoformat()}")
+    seen = Observation(f"rows_{table}")
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    return int(seen.get["rows"])
+
+
+def replace_table_counted(df: DataFrame, table: str) -> int:
+    """Rebuild a whole table and return the number of rows written."""
+    seen = Observation(f"rows_{table}")
+    (df.observe(seen, F.count(F.lit(1)).alias("rows"))
+     .write.mode("overwrite").parquet(table_dir(df.sparkSession, table)))
+    return int(seen.get["rows"])
+
+
+def run_all(tasks: Iterable[tuple[str, Callable[[], int]]], workers: int = 4) -> list[tuple[str, int]]:
+    """Run independent write tasks concurrently; Spark schedules their jobs side by side.
+
+    Each task writes its own table and returns its row count; the first failure
+    is raised after the others finish, and rerunning replaces what was written.
+    """
+    tasks = list(tasks)
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = [(name, pool.submit(task)) for name, task in tasks]
+        return [(name, future.result()) for name, future in futures]
