@@ -27,3 +27,17 @@ def join_on_any(df: DataFrame, key: str, catalog: DataFrame,
         F.explode(F.array_distinct(F.filter(F.array(*[F.col(c) for c in candidates]),
                                             lambda v: v.isNotNull()))))
     return df.join(keyed, df[key] == keyed["_catalog_key"], "inner").drop("_catalog_key")
+
+
+def label_membership(entities: DataFrame, key: str, lists: DataFrame, label: str,
+                     default: str) -> DataFrame:
+    """Add ``label`` from a membership table ``lists(key, label)``; ``default`` if absent.
+
+    Membership lists (private repositories, partner organizations) are small
+    and grow with the catalog, not with traffic; the join is a plain left join
+    that AQE broadcasts when the list is measured small.
+    """
+    members = lists.select(key, F.col(label).alias("_member_label")).dropDuplicates([key])
+    return (entities.join(members, key, "left")
+            .withColumn(label, F.coalesce(F.col("_member_label"), F.lit(default)))
+            .drop("_member_label"))

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.operators.ranking import newest_first_within_files
 from footfall.plans import access_logs as al
 from footfall.sources.sinks import conform, replace_table, run_all, write_day, write_day_counted
 from footfall.sources.tables import (day_range, read_log_shard, read_table, resolve_day)
@@ -127,9 +128,26 @@ DAILY_COMPUTE = {
 }
 
 
+#: Time column each daily table is ordered by, newest first, within its files.
+NEWEST_FIRST = {
+    "landing_page_views": "rounded_to_minute",
+    "cohorts_created": "firsttimestamp",
+    "cohorts_downloaded": "timestamp",
+    "search_filters": "timestamp",
+    "portal_logins": "timestamp",
+    "viewer_hits": "rounded_to_minute",
+    "api_calls": "timestamp",
+    "bucket_access": "time",
+}
+
+
+def _compute_sorted(name: str, spark: SparkSession, root: str, day) -> DataFrame:
+    return newest_first_within_files(DAILY_COMPUTE[name](spark, root, day), NEWEST_FIRST[name])
+
+
 def _daily(name: str, spark: SparkSession, root: str, day) -> DataFrame:
     day = resolve_day(spark, root, day)
-    return write_day(DAILY_COMPUTE[name](spark, root, day), name, day)
+    return write_day(_compute_sorted(name, spark, root, day), name, day)
 
 
 def landing_page_views(spark: SparkSession, root: str, day=None) -> DataFrame:
@@ -202,7 +220,7 @@ def access_logs_daily_run(spark: SparkSession, root: str, day=None) -> DataFrame
     day = resolve_day(spark, root, day)
 
     def job(name: str):
-        return lambda: write_day_counted(DAILY_COMPUTE[name](spark, root, day), name, day)
+        return lambda: write_day_counted(_compute_sorted(name, spark, root, day), name, day)
 
     written = run_all((name, job(name)) for name in DAILY_COMPUTE)
     return run_report(spark, [(name, day, rows) for name, rows in written])

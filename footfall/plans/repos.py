@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.timefn import day_start, parse_iso_instant, week_start_sunday
+from footfall.operators.catalog import label_membership
 from footfall.operators.ranking import top_k
 from footfall.sources.payloads import decode_repo_body, is_json, repo_payload_valid
 from footfall.sources.tables import as_date
@@ -40,8 +41,14 @@ def latest_pull_day(rows: DataFrame, on_or_before: dt.date) -> DataFrame:
     return upto.join(last, ["entity", "pulled_date"], "left_semi")
 
 
-def repositories(payloads: DataFrame, pull_date, extra: Sequence[str] = ()) -> DataFrame:
-    """Listed repositories of each organization plus extra ones, with privacy."""
+def repositories(payloads: DataFrame, pull_date, extra: Sequence[str] = (),
+                 private_extra: Sequence[str] = ()) -> DataFrame:
+    """Listed repositories of each organization plus extra ones, with privacy.
+
+    Extra names (``org/name``) that no listing contains are added with the
+    organization taken from the name; they are public unless also named in
+    ``private_extra``.
+    """
     pages = latest_pull_day(valid_payloads(payloads, "repositories"), as_date(pull_date))
     listed = (pages.select("entity", "pulled_at",
                            F.inline(decode_repo_body("repositories", F.col("body"))))
@@ -55,11 +62,13 @@ def repositories(payloads: DataFrame, pull_date, extra: Sequence[str] = ()) -> D
     if not extra:
         return listed
     spark = payloads.sparkSession
-    extras = (spark.createDataFrame([(e,) for e in extra], "repo string")
-              .join(listed, "repo", "left_anti")
-              .select("repo", F.substring_index("repo", "/", 1).alias("organization"),
-                      F.lit("public").alias("privacy"),
-                      F.lit(None).cast("timestamp").alias("timestamp_data_pulled")))
+    names = spark.createDataFrame([(e,) for e in dict.fromkeys(extra)], "repo string")
+    private = spark.createDataFrame([(e, "private") for e in dict.fromkeys(private_extra)],
+                                    "repo string, privacy string")
+    extras = label_membership(names.join(listed, "repo", "left_anti"), "repo", private,
+                              "privacy", "public")
+    extras = extras.select("repo", F.substring_index("repo", "/", 1).alias("organization"),
+                           "privacy", F.lit(None).cast("timestamp").alias("timestamp_data_pulled"))
     return listed.unionByName(extras)
 
 

@@ -110,3 +110,14 @@ def test_engagement_ratios_null_on_zero(spark):
     got = {r["pagePath"]: (r["bounce_rate"], r["exit_rate"], r["avg_time_on_page"])
            for r in rp.ua_engagement_ratios(df).collect()}
     assert got == {"/a": (50.0, 40.0, 5.0), "/b": (None, 100.0, None)}
+
+
+def test_extra_repositories_labelled(spark):
+    t = dt.datetime(2026, 3, 2, 7, 0, 0)
+    # Made-up listing of one organization.
+    body = json.dumps([{"name": "a", "full_name": "org/a", "private": False}])
+    df = spark.createDataFrame([(1, "org", "repositories", 1, t, 200, body)], REPO_PAYLOADS)
+    got = {r["repo"]: (r["organization"], r["privacy"])
+           for r in repos.repositories(df, dt.date(2026, 3, 2), extra=["org/a", "x/b", "x/c"],
+                                       private_extra=["x/c"]).collect()}
+    assert got == {"org/a": ("org", "public"), "x/b": ("x", "public"), "x/c": ("x", "private")}
