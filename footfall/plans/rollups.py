@@ -168,7 +168,7 @@ def top_clients(entries: DataFrame, k: int = 10) -> DataFrame:
     known = entries.where(F.col("remoteIp").isNotNull())
     counts = known.groupBy("log_name", "log_date", "remoteIp").agg(
         F.count(F.lit(1)).alias("requests"))
-    totals = known.groupBy("log_name", "log_date").agg(F.count(F.lit(1)).alias("_total"))
+    totals = counts.groupBy("log_name", "log_date").agg(F.sum("requests").alias("_total"))
     ranked = top_k(counts, ["log_name", "log_date"],
                    [F.col("requests").desc(), F.col("remoteIp").asc()], k)
     return (ranked.join(totals, ["log_name", "log_date"])
@@ -227,7 +227,7 @@ def heavy_objects(storage: DataFrame, share: float = 0.0075) -> DataFrame:
     rows = (gcs_downloads(storage).where(F.col("cs_object").isNotNull())
             .withColumn("day", F.to_date("time")))
     counts = rows.groupBy("day", "cs_object").agg(F.count(F.lit(1)).alias("est_count"))
-    totals = rows.groupBy("day").agg(F.count(F.lit(1)).alias("_n"))
+    totals = counts.groupBy("day").agg(F.sum("est_count").alias("_n"))
     return (counts.join(totals, "day")
             .where(F.col("est_count") >= F.col("_n") * F.lit(share))
             .select("day", "cs_object", "est_count"))
