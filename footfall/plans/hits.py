@@ -3,10 +3,10 @@
 The hosted analytics service computes these from hits; here Spark does:
 
 * hits are de-duplicated by ``hit_id`` (a shuffle on a uniform key);
-* :func:`sessionize` splits each client's hits into visits at gaps over 30
-  minutes.  The ordered scans run per (client, hour) so a bot client never
-  lands in one task whole; the neighbour and carry-over rows across hours come
-  from per-hour tables (see :mod:`footfall.operators.sequences`);
+* :func:`assign_sessions` splits each client's hits into visits at gaps over
+  30 minutes from per-slot aggregates, so a bot client never lands in one task;
+  time on page takes the next view per (client, minute) with neighbours across
+  minutes from a per-minute table (see :mod:`footfall.operators.sequences`);
 * reports are group-by aggregates over sessions, or over (session, page) rows
   for the behavior report, so every distinct count is a two-level aggregate.
 
@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from footfall.functions.text import classify
 from footfall.operators.ranking import top_k
 from footfall.operators.sequences import next_across_buckets
-from footfall.session import stage
 from footfall.sources.tables import as_date
 
 CLIENT = ("property_id", "client_id")
@@ -44,51 +43,31 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / F.lit(1_000_000.0)
 
 
-def assign_sessions(hits: DataFrame, gap_minutes: int = 30,
-                    bucket_minutes: int = 60) -> DataFrame:
-    """Add ``session_start`` (and the hour ``_bucket``) to every de-duplicated hit.
+def assign_sessions(hits: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Add ``session_start`` to every de-duplicated hit.
 
-    A hit starts a session when no hit of the same client lies within the gap
-    before it.  That earlier hit can only sit in the same hour or in the last
-    ``gap_minutes`` of the previous hour, so those tail hits are copied into the
-    next hour's partition as look-back rows: one window per (client, hour)
-    finds every start, whatever a client's volume.  The start of a session
-    that began in an earlier hour is then carried forward from a small
-    per-hour table.
+    Time is cut into slots as long as the gap.  Two hits in one slot are less
+    than a gap apart, so only the first hit of a slot can start a session, and
+    it does when the last hit of the client's previous active slot is more than
+    a gap before it.  Both facts are per-slot aggregates (first and last hit),
+    combined on the map side however busy a client is; the ordered scan runs
+    over the small per-client slot table, and every hit takes the latest start
+    of its slot or of an earlier one through one equi-join.  No task ever sorts
+    one client's hits.
     """
-    if gap_minutes > bucket_minutes:
-        raise ValueError("the session gap must not exceed the bucket length")
-    bucket_us = bucket_minutes * 60 * 1_000_000
-    gap_us = gap_minutes * 60 * 1_000_000
-    micros = F.unix_micros("hit_time")
-    own = F.floor(micros / F.lit(bucket_us))
-    in_tail = micros >= (own + 1) * F.lit(bucket_us) - F.lit(gap_us)
-    copies = F.array(F.struct(own.alias("b"), F.lit(False).alias("look_back")),
-                     F.when(in_tail, F.struct((own + 1).alias("b"),
-                                              F.lit(True).alias("look_back"))))
-    h = (hits.select("*", F.explode(F.filter(copies, lambda c: c.isNotNull())).alias("_c"))
-         .select("*", F.col("_c.b").alias("_bucket"), F.col("_c.look_back").alias("_look_back"))
-         .drop("_c"))
-    w = Window.partitionBy(*CLIENT, "_bucket").orderBy(*HIT_ORDER)
+    slot_us = gap_minutes * 60 * 1_000_000
+    h = hits.withColumn("_slot", F.floor(F.unix_micros("hit_time") / F.lit(slot_us)))
+    slots = h.groupBy(*CLIENT, "_slot").agg(F.min(F.struct(*HIT_ORDER)).alias("_first"),
+                                            F.max("hit_time").alias("_last"))
+    w = Window.partitionBy(*CLIENT).orderBy("_slot")
     gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
-    prev = F.lag("hit_time").over(w)
-    h = h.withColumn("_start", F.when(prev.isNull() | (F.col("hit_time") > prev + gap),
-                                      F.col("hit_time")))
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    h = (h.withColumn("_start", F.when(~F.col("_look_back"), F.col("_start")))
-         .withColumn("session_start", F.max("_start").over(running))
-         .where(~F.col("_look_back")).drop("_look_back"))
-    rows = stage(h, "sessions")
-    per_bucket = rows.groupBy(*CLIENT, "_bucket").agg(F.max("_start").alias("_last_start"))
-    earlier = (Window.partitionBy(*CLIENT).orderBy("_bucket")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    carried = (per_bucket.withColumn("_carry", F.max("_last_start").over(earlier))
-               .select(*CLIENT, "_bucket", "_carry"))
-    known = rows.where(F.col("session_start").isNotNull())
-    unknown = (rows.where(F.col("session_start").isNull()).drop("session_start")
-               .join(carried, [*CLIENT, "_bucket"], "left")
-               .withColumnRenamed("_carry", "session_start"))
-    return known.unionByName(unknown).drop("_start")
+    prev_last = F.lag("_last").over(w)
+    first_time = F.col("_first.hit_time")
+    slots = slots.withColumn("_start", F.when(prev_last.isNull()
+                                              | (first_time > prev_last + gap), first_time))
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    starts = slots.select(*CLIENT, "_slot", F.max("_start").over(upto).alias("session_start"))
+    return h.join(starts, [*CLIENT, "_slot"])
 
 
 def sessions_from_assigned(assigned: DataFrame) -> DataFrame:
@@ -166,8 +145,8 @@ def behavior_report(hits: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """
     assigned = assign_sessions(unique_hits(hits), gap_minutes)
     views = (assigned.where(F.col("event_name") == "page_view")
-             .select(*CLIENT, "hit_id", "hit_time", "_bucket", "session_start", "page_path",
-                     "page_title")
+             .select(*CLIENT, "hit_id", "hit_time", "session_start", "page_path", "page_title")
+             .withColumn("_bucket", F.date_trunc("minute", "hit_time"))
              .withColumn("session_date", F.to_date("session_start")))
     timed = next_across_buckets(views, CLIENT, "_bucket", HIT_ORDER,
                                 ["hit_time", "session_start"], prefix="_next_")
