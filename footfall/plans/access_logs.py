@@ -269,14 +269,17 @@ def api_category():
     ])
 
 
-def api_requests(api: DataFrame) -> DataFrame:
-    """Successful API calls with category and pagination, before location."""
+def api_requests(api: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Successful API calls with category and pagination, before location.
+
+    ``extra`` names further columns of ``api`` to carry along.
+    """
     r = F.col("httpRequest")
     rows = (api.where((r.status == 200) & r.requestUrl.rlike(API_ROUTE)
                       & ~r.requestUrl.rlike(API_SWAGGER))
             .select("timestamp", r.requestMethod.alias("requestMethod"),
                     r.status.alias("status"), r.requestUrl.alias("requestUrl"),
-                    r.remoteIp.alias("remoteIp")))
+                    r.remoteIp.alias("remoteIp"), *extra))
     return (rows.withColumn("apiRequestCategory", api_category())
             .where(F.col("apiRequestCategory").isNotNull())
             .withColumn("isPaginatedResult",

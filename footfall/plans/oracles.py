@@ -342,6 +342,22 @@ SELECT cloud, bucket, CAST(t AS DATE) AS day, count(*) AS requests,
 FROM (SELECT * FROM g UNION ALL SELECT * FROM a) GROUP BY ALL
 """
 
+EGRESS_BY_COUNTRY_SQL = f"""
+WITH g AS (
+  SELECT 'gcs' AS cloud, {_utc('"time"')} AS t, sc_bytes AS bytes, c_ip AS ip
+  FROM (SELECT DISTINCT * FROM storage_log)
+  WHERE cs_method = 'GET' AND sc_status IN (200, 206)),
+a AS (
+  SELECT 's3' AS cloud, {_utc('"time"')} AS t, bytes_sent AS bytes, remote_ip AS ip
+  FROM (SELECT DISTINCT * FROM s3_log)
+  WHERE operation = 'REST.GET.OBJECT' AND http_status IN ('200', '206')),
+u AS (SELECT * FROM g UNION ALL SELECT * FROM a),
+{_collapsed('u', 'ip', {'country': 'country_name'})}
+SELECT CAST(u.t AS DATE) AS day, u.cloud, m.country, count(*) AS requests,
+       CAST(coalesce(sum(u.bytes), 0) AS BIGINT) AS bytes
+FROM u LEFT JOIN geo_min m ON u.ip = m.ip GROUP BY ALL
+"""
+
 COHORTS_FIRST_SEEN_SQL = f"""
 WITH r AS (
   SELECT {_utc('"timestamp"')} AS ts, {_h('remoteIp')} AS remoteIp,
@@ -617,6 +633,7 @@ _ORACLES = {
     "ip_geolocation": IP_GEOLOCATION_SQL,
     "longest_prefix_geolocation": LONGEST_PREFIX_GEOLOCATION_SQL,
     "geo_blocks_check": GEO_BLOCKS_CHECK_SQL,
+    "egress_by_country": EGRESS_BY_COUNTRY_SQL,
     "cohort_activity_daily": COHORT_ACTIVITY_DAILY_SQL,
     "login_counts_daily": LOGIN_COUNTS_DAILY_SQL,
     "search_filter_popularity": SEARCH_FILTER_POPULARITY_SQL,

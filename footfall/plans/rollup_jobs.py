@@ -55,6 +55,11 @@ LONGEST_PREFIX_GEOLOCATION = ddl_schema(
     "remoteIp string, network bigint, mask int, country_name string, "
     "subdivision_1_name string, city_name string, postal_code string")
 GEO_BLOCKS_CHECK = ddl_schema("network bigint, mask int, problem string")
+API_LATENCY_DAILY = ddl_schema(
+    "day date, apiRequestCategory string, calls bigint, timed_calls bigint, "
+    "p50_seconds double, p95_seconds double")
+EGRESS_BY_COUNTRY = ddl_schema(
+    "day date, cloud string, country string, requests bigint, bytes bigint")
 
 LOG_NAMES = {"portal": "portal_log", "viewer": "viewer_log", "api": "api_log"}
 
@@ -196,3 +201,19 @@ def geo_blocks_check(spark: SparkSession, root: str) -> DataFrame:
                    GEO_BLOCKS_CHECK)
 
 
+
+
+def api_latency_daily(spark: SparkSession, root: str) -> DataFrame:
+    """API calls per day and category with approximate median and 95th percentile latency."""
+    api = read_table(spark, root, "api_log")
+    requests = al.api_requests(api.withColumn("latency", api["httpRequest.latency"]),
+                               extra=["latency"])
+    return conform(ru.api_latency(requests), API_LATENCY_DAILY)
+
+
+def egress_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes served per day, cloud and country from both storage logs."""
+    return conform(ru.egress_country(read_table(spark, root, "storage_log"),
+                                     read_table(spark, root, "s3_log"),
+                                     read_table(spark, root, "geoip_blocks")),
+                   EGRESS_BY_COUNTRY)

@@ -325,3 +325,46 @@ def geo_blocks_check(blocks: DataFrame) -> DataFrame:
     overlap = (inside.unionByName(containing).unionByName(same).distinct()
                .withColumn("problem", F.lit("overlap")))
     return bad_range.unionByName(unreachable).unionByName(misaligned).unionByName(overlap)
+
+
+#: Request latency as logged, e.g. ``0.031s``.
+LATENCY_SECONDS = r"^([0-9]+(?:\.[0-9]+)?)s\z"
+
+
+def api_latency(requests: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Calls and approximate median and 95th percentile latency per day and category.
+
+    ``requests`` are API requests as ``api_requests`` keeps them plus the
+    ``latency`` text; unreadable latencies are left out of the percentiles.
+    """
+    seconds = F.regexp_extract(F.col("latency"), LATENCY_SECONDS, 1).try_cast("double")
+    q = F.percentile_approx(F.col("_seconds"), [0.5, 0.95], accuracy)
+    return (requests.withColumn("_seconds", F.when(F.col("latency").rlike(LATENCY_SECONDS),
+                                                   seconds))
+            .withColumn("day", F.to_date("timestamp"))
+            .groupBy("day", "apiRequestCategory")
+            .agg(F.count(F.lit(1)).alias("calls"), F.count("_seconds").alias("timed_calls"),
+                 q.alias("_q"))
+            .select("day", "apiRequestCategory", "calls", "timed_calls",
+                    F.col("_q")[0].alias("p50_seconds"), F.col("_q")[1].alias("p95_seconds")))
+
+
+def egress_country(storage: DataFrame, s3: DataFrame, geo: DataFrame) -> DataFrame:
+    """Bytes served per day, cloud and country (smallest matching country name).
+
+    Requests are those of :func:`egress`; an address that is not IPv4 or matches
+    no block falls in the NULL country.
+    """
+    g = gcs_downloads(storage).select(F.lit("gcs").alias("cloud"), "time",
+                                      F.col("sc_bytes").alias("bytes"), F.col("c_ip").alias("ip"))
+    a = (s3.distinct()
+         .where((F.col("operation") == "REST.GET.OBJECT")
+                & F.col("http_status").isin("200", "206"))
+         .select(F.lit("s3").alias("cloud"), "time", F.col("bytes_sent").alias("bytes"),
+                 F.col("remote_ip").alias("ip")))
+    located = geolocate_collapsed(g.unionByName(a), "ip", geo, {"country": "country_name"},
+                                  keep_invalid=True)
+    return (located.withColumn("day", F.to_date("time"))
+            .groupBy("day", "cloud", "country")
+            .agg(F.count(F.lit(1)).alias("requests"),
+                 F.coalesce(F.sum("bytes"), zero()).alias("bytes")))

@@ -65,3 +65,38 @@ def test_heavy_objects_bounds(spark, sf001):
             assert (day, obj) not in got
         if (day, obj) in got:
             assert abs(got[(day, obj)] - n) <= 0.005 * total
+
+
+def test_api_latency_percentiles(spark, sf001):
+    exact = duckdb_result(sf001, """
+        SELECT CAST(CAST(timezone('UTC', "timestamp") AS DATE) AS VARCHAR) AS day,
+          CASE WHEN regexp_matches(u, '^/v[0-9]+/about') THEN 'about'
+               WHEN regexp_matches(u, '^/v[0-9]+/(versions|collections|analysis_results|attributes)')
+                 THEN 'dataModel'
+               WHEN regexp_matches(u, '^/v[0-9]+/cohorts') THEN 'cohorts'
+               WHEN regexp_matches(u, '^/v[0-9]+/dicomMetadata') THEN 'queries'
+               WHEN regexp_matches(u, '^/v[0-9]+/users') THEN 'users' END AS cat,
+          TRY_CAST(regexp_extract(lat, '^([0-9]+(\\.[0-9]+)?)s$', 1) AS DOUBLE) AS sec
+        FROM (SELECT *, struct_extract(httpRequest, 'requestUrl') AS u,
+                        struct_extract(httpRequest, 'latency') AS lat FROM api_log)
+        WHERE struct_extract(httpRequest, 'status') = 200 AND regexp_matches(u, '^/v[0-9]+/')
+          AND NOT regexp_matches(u, '^/v[0-9]+/swagger')""")
+    groups = {}
+    for day, cat, sec in exact.itertuples(index=False):
+        if cat is None:
+            continue
+        groups.setdefault((day, cat), []).append(sec)
+    got = {(r["day"].isoformat(), r["apiRequestCategory"]): r
+           for r in rollup_jobs.api_latency_daily(spark, sf001).collect()}
+    assert set(got) == set(groups)
+    for key, secs in groups.items():
+        timed = sorted(s for s in secs if s == s and s is not None)
+        row = got[key]
+        assert row["calls"] == len(secs) and row["timed_calls"] == len(timed)
+        for q, v in ((0.5, row["p50_seconds"]), (0.95, row["p95_seconds"])):
+            if not timed:
+                assert v is None
+                continue
+            ranks = [i + 1 for i, x in enumerate(timed) if x == v]
+            assert ranks and min(abs(k - math.ceil(q * len(timed))) for k in ranks) <= \
+                max(1, 0.01 * len(timed))
