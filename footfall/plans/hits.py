@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from footfall.functions.text import classify
 from footfall.operators.ranking import top_k
 from footfall.operators.sequences import next_across_buckets
+from footfall.session import stage
 from footfall.sources.tables import as_date
 
 CLIENT = ("property_id", "client_id")
@@ -144,10 +145,13 @@ def behavior_report(hits: DataFrame, gap_minutes: int = 30) -> DataFrame:
     session's first and last view, found by aggregation.
     """
     assigned = assign_sessions(unique_hits(hits), gap_minutes)
-    views = (assigned.where(F.col("event_name") == "page_view")
-             .select(*CLIENT, "hit_id", "hit_time", "session_start", "page_path", "page_title")
-             .withColumn("_bucket", F.date_trunc("minute", "hit_time"))
-             .withColumn("session_date", F.to_date("session_start")))
+    # The views feed three branches; writing them once keeps each branch from
+    # recomputing the sessions.
+    views = stage(assigned.where(F.col("event_name") == "page_view")
+                  .select(*CLIENT, "hit_id", "hit_time", "session_start", "page_path",
+                          "page_title")
+                  .withColumn("_bucket", F.date_trunc("minute", "hit_time"))
+                  .withColumn("session_date", F.to_date("session_start")), "page-views")
     timed = next_across_buckets(views, CLIENT, "_bucket", HIT_ORDER,
                                 ["hit_time", "session_start"], prefix="_next_")
     same = F.coalesce(F.col("_next_session_start") == F.col("session_start"), F.lit(False))
