@@ -62,20 +62,28 @@ def usable_blocks(blocks: DataFrame, columns: Sequence[str] = BLOCK_COLUMNS) ->
 
 
 def match_addresses(addresses: DataFrame, ip_col: str, blocks: DataFrame,
-                    columns: Sequence[str] = BLOCK_COLUMNS) -> DataFrame:
-    """Valid IPv4 addresses of ``addresses[ip_col]`` paired with every matching block.
-
-    Output: ``ip_col``, ``_ip_long``, ``network``, ``mask`` and ``columns``;
-    addresses without a match are absent.  Callers pass distinct addresses.
+                    columns: Sequence[str] = BLOCK_COLUMNS,
+                    keep_unmatched: bool = False) -> DataFrame:
+    """Addresses of ``addresses[ip_col]`` paired with every matching block.
+
+    Output: ``ip_col``, ``_ip_long``, ``network``, ``mask`` and ``columns``.
+    By default only valid IPv4 addresses with a match appear; with
+    ``keep_unmatched`` every input row appears, with NULL block columns when
+    it is not IPv4 or matches nothing (a left join whose condition holds the
+    prefix test, so no second pass over the addresses is needed).  Callers
+    pass distinct addresses.
     """
     ips = (addresses.select(ip_col)
            .withColumn("_ip_long", ipv4_to_long(F.col(ip_col)))
-           .where(F.col("_ip_long").isNotNull())
            .withColumn("_bucket", F.shiftright("_ip_long", BUCKET_SHIFT)))
-    expanded = usable_blocks(blocks, columns)
-    joined = ips.join(expanded, "_bucket")
-    return (joined.where(network_of(F.col("_ip_long"), F.col("mask")) == F.col("network"))
-            .select(ip_col, "_ip_long", "network", "mask", *columns))
+    expanded = usable_blocks(blocks, columns).withColumnRenamed("_bucket", "_block_bucket")
+    cond = ((ips["_bucket"] == expanded["_block_bucket"])
+            & (network_of(ips["_ip_long"], expanded["mask"]) == expanded["network"]))
+    if keep_unmatched:
+        joined = ips.join(expanded, cond, "left")
+    else:
+        joined = ips.where(F.col("_ip_long").isNotNull()).join(expanded, cond, "inner")
+    return joined.select(ip_col, "_ip_long", "network", "mask", *columns)
 
 
 def _distinct_addresses(df: DataFrame, ip_col: str) -> DataFrame:
@@ -127,8 +135,7 @@ def longest_prefix(addresses: DataFrame, ip_col: str, blocks: DataFrame,
     largest mask identifies a single block.  Unmatched addresses get NULLs.
     """
     valid = _distinct_addresses(addresses, ip_col).where(is_ipv4(F.col(ip_col)))
-    matches = match_addresses(valid, ip_col, blocks, columns)
-    best = (matches.groupBy(ip_col)
+    matches = match_addresses(valid, ip_col, blocks, columns, keep_unmatched=True)
+    return (matches.groupBy(ip_col)
             .agg(F.max_by(F.struct("network", "mask", *columns), F.col("mask")).alias("_b"))
             .select(ip_col, "_b.*"))
-    return valid.join(best, ip_col, "left")

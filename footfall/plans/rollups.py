@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.ipv4 import ipv4_to_long, network_of
+from footfall.functions.ipv4 import network_of
 from footfall.operators.geo import (BLOCK_COLUMNS, geolocate_collapsed, longest_prefix,
                                     match_addresses)
 from footfall.operators.ranking import top_k
@@ -271,10 +271,9 @@ def client_addresses(logs: Mapping[str, DataFrame]) -> DataFrame:
 
 def ip_geolocation(addresses: DataFrame, geo: DataFrame) -> DataFrame:
     """Every address with every matching block, or once with NULL block columns."""
-    matches = match_addresses(addresses, "remoteIp", geo, BLOCK_COLUMNS).drop("_ip_long")
-    return (addresses.join(matches, "remoteIp", "left")
-            .select("remoteIp", ipv4_to_long(F.col("remoteIp")).alias("ip_long"),
-                    "network", "mask", *BLOCK_COLUMNS))
+    matches = match_addresses(addresses, "remoteIp", geo, BLOCK_COLUMNS, keep_unmatched=True)
+    return matches.select("remoteIp", F.col("_ip_long").alias("ip_long"), "network", "mask",
+                          *BLOCK_COLUMNS)
 
 
 def longest_prefix_geolocation(addresses: DataFrame, geo: DataFrame) -> DataFrame:
