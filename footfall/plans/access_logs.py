@@ -161,7 +161,7 @@ def login_candidates(portal: DataFrame) -> DataFrame:
             .where(is_ipv4(F.col("remoteIp"))))
 
 
-def _logins_from_successors(rows: DataFrame, max_latency: int) -> DataFrame:
+def logins_from_successors(rows: DataFrame, max_latency: int) -> DataFrame:
     method, url = F.col("requestMethod"), F.col("requestUrl")
     nmethod, nurl = F.col("leadingRowRequestMethod"), F.col("leadingRowrequestUrl")
     is_login = (((method == "POST") & (url == LOGIN_POST))
@@ -199,7 +199,7 @@ def portal_logins(portal: DataFrame, geo: DataFrame, within_minute: bool = True,
         rows = next_in_bucket(cand, ["remoteIp"], "_minute", LOGIN_ORDER, values)
     else:
         rows = next_across_buckets(cand, ["remoteIp"], "_minute", LOGIN_ORDER, values)
-    logins = _logins_from_successors(_rename_successor(rows), max_latency).drop("_minute")
+    logins = logins_from_successors(_rename_successor(rows), max_latency).drop("_minute")
     return geolocate_collapsed(logins.distinct(), "remoteIp", geo).select(*LOGIN_COLUMNS)
 
 

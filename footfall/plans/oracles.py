@@ -257,7 +257,7 @@ FROM s JOIN dicom_files f
  AND (f.SOPInstanceUID = s.extracted_uri OR f.crdc_instance_uuid = s.extracted_uri)
 """
 
-_S3_MATCHES = f"""
+S3_MATCHES_CTE = f"""
 d AS (
   SELECT *, nullif(regexp_extract(request_uri, '(?:^|/)([^/]*\\.dcm)(?:[^0-9A-Za-z_]|$)', 1), '')
             AS dicom_file_name
@@ -271,14 +271,14 @@ m AS (
   FROM d JOIN f ON d.dicom_file_name = f.file_name)"""
 
 S3_DOWNLOADS_SQL = f"""
-WITH {_S3_MATCHES},
+WITH {S3_MATCHES_CTE},
 {_per_block('m', 'remote_ip')}
 SELECT m.*, g.country_name, g.city_name, g.postal_code
 FROM m LEFT JOIN geo_all g ON m.remote_ip = g.ip
 """
 
 COLLECTION_DOWNLOADS_DAILY_SQL = f"""
-WITH {_S3_MATCHES}
+WITH {S3_MATCHES_CTE}
 SELECT CAST("time" AS DATE) AS day, collection_id, count(*) AS downloads,
        CAST(coalesce(sum(bytes_sent), 0) AS BIGINT) AS bytes,
        count(DISTINCT remote_ip) AS distinct_ips, count(DISTINCT SeriesInstanceUID) AS series
@@ -286,7 +286,7 @@ FROM m GROUP BY ALL
 """
 
 DOWNLOAD_GEO_SUMMARY_SQL = f"""
-WITH {_S3_MATCHES},
+WITH {S3_MATCHES_CTE},
 {_collapsed('m', 'remote_ip', {'country': 'country_name'})}
 SELECT CAST(m."time" AS DATE) AS day, g.country, count(*) AS downloads,
        CAST(coalesce(sum(m.bytes_sent), 0) AS BIGINT) AS bytes

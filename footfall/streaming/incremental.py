@@ -201,7 +201,7 @@ def logins_in_minute(groups: DataFrame) -> DataFrame:
         F.col("_p.nxt.timestamp").alias("leadingRowtimestamp"),
         F.col("_p.nxt.requestUrl").alias("leadingRowrequestUrl"),
         F.col("_p.nxt.requestMethod").alias("leadingRowRequestMethod"))
-    return al._logins_from_successors(rows, 3)
+    return al.logins_from_successors(rows, 3)
 
 
 def portal_logins_stream(spark: SparkSession, root: str, lateness: str = "1 hour",

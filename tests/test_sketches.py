@@ -6,7 +6,7 @@ import math
 
 from compare import duckdb_result
 from footfall.plans import rollup_jobs
-from footfall.plans.oracles import _S3_MATCHES
+from footfall.plans.oracles import S3_MATCHES_CTE
 
 
 def test_visitors_within_two_percent(spark, sf001):
@@ -27,7 +27,7 @@ def test_visitors_within_two_percent(spark, sf001):
 
 def test_quantiles_within_one_percent_of_rank(spark, sf001):
     values = duckdb_result(sf001, f"""
-        WITH {_S3_MATCHES},
+        WITH {S3_MATCHES_CTE},
         k AS (SELECT d.* FROM d WHERE d.dicom_file_name IN (SELECT file_name FROM f))
         SELECT CAST(timezone('UTC', "time") AS DATE) AS day, bytes_sent FROM k
         WHERE bytes_sent IS NOT NULL""")
