@@ -208,6 +208,16 @@ def search_filters_pairs(spark: SparkSession, root: str, day=None) -> DataFrame:
                    SEARCH_FILTER_PAIRS)
 
 
+VIEWER_SESSIONS = ddl_schema(
+    "remoteIp string, session_start timestamp, session_end timestamp, session_date date, "
+    "hits bigint, studies bigint, duration_seconds double")
+
+
+def viewer_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Image-viewer visits per client address with hits and studies opened."""
+    return conform(al.viewer_sessions(read_table(spark, root, "viewer_log")), VIEWER_SESSIONS)
+
+
 RUN_REPORT = ddl_schema("table_name string, run_date date, rows_written bigint")
 
 

@@ -21,6 +21,7 @@ from footfall.functions.timefn import whole_seconds_between
 from footfall.operators.catalog import join_on_any
 from footfall.operators.geo import geolocate_all, geolocate_collapsed, geolocate_matched
 from footfall.operators.sequences import next_across_buckets, next_in_bucket
+from footfall.plans.hits import assign_sessions
 
 #: Default host of the image viewer; an argument of the viewer job.
 VIEWER_HOST = "https://viewer.imaging.example.org"
@@ -358,3 +359,28 @@ def s3_downloads(s3: DataFrame, catalog: DataFrame, geo: DataFrame) -> DataFrame
     located = geolocate_all(s3_catalog_matches(s3, catalog), "remote_ip", geo)
     return located.select(*S3_DOWNLOAD_COLUMNS, "country_name", "city_name", "postal_code")
 
+
+
+def viewer_sessions(viewer: DataFrame, gap_minutes: int = 30,
+                    host: str = VIEWER_HOST) -> DataFrame:
+    """Image-viewer visits per client address, split at gaps over ``gap_minutes``.
+
+    Each logged entry counts once (repeated deliveries are identical rows).
+    A visit lists how many viewer hits it had and how many distinct studies
+    (by the study id in the URL) it opened.
+    """
+    r = F.col("httpRequest")
+    hits = (viewer.where(starts_with_any(r.requestUrl, [host + p for p in VIEWER_ROUTES])
+                         & r.remoteIp.isNotNull())
+            .select("insertId", "timestamp", r.remoteIp.alias("remoteIp"),
+                    extract_or_null(r.requestUrl, STUDY_ID).alias("study"))
+            .distinct())
+    visits = assign_sessions(hits, gap_minutes, keys=["remoteIp"], time="timestamp",
+                             tie="insertId")
+    return (visits.groupBy("remoteIp", "session_start")
+            .agg(F.max("timestamp").alias("session_end"), F.count(F.lit(1)).alias("hits"),
+                 F.count_distinct("study").alias("studies"))
+            .select("remoteIp", "session_start", "session_end",
+                    F.to_date("session_start").alias("session_date"), "hits", "studies",
+                    ((F.unix_micros("session_end") - F.unix_micros("session_start"))
+                     / F.lit(1_000_000.0)).alias("duration_seconds")))

@@ -19,6 +19,7 @@ medium, country and landing page come from the session's first hit.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,31 +45,33 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / F.lit(1_000_000.0)
 
 
-def assign_sessions(hits: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Add ``session_start`` to every de-duplicated hit.
+def assign_sessions(hits: DataFrame, gap_minutes: int = 30,
+                    keys: Sequence[str] = CLIENT, time: str = "hit_time",
+                    tie: str = "hit_id") -> DataFrame:
+    """Add ``session_start`` to every de-duplicated hit of each entity ``keys``.
 
     Time is cut into slots as long as the gap.  Two hits in one slot are less
     than a gap apart, so only the first hit of a slot can start a session, and
-    it does when the last hit of the client's previous active slot is more than
+    it does when the last hit of the entity's previous active slot is more than
     a gap before it.  Both facts are per-slot aggregates (first and last hit),
-    combined on the map side however busy a client is; the ordered scan runs
-    over the small per-client slot table, and every hit takes the latest start
+    combined on the map side however busy an entity is; the ordered scan runs
+    over the small per-entity slot table, and every hit takes the latest start
     of its slot or of an earlier one through one equi-join.  No task ever sorts
-    one client's hits.
+    one entity's hits.  Ties in ``time`` are ordered by ``tie``.
     """
     slot_us = gap_minutes * 60 * 1_000_000
-    h = hits.withColumn("_slot", F.floor(F.unix_micros("hit_time") / F.lit(slot_us)))
-    slots = h.groupBy(*CLIENT, "_slot").agg(F.min(F.struct(*HIT_ORDER)).alias("_first"),
-                                            F.max("hit_time").alias("_last"))
-    w = Window.partitionBy(*CLIENT).orderBy("_slot")
+    h = hits.withColumn("_slot", F.floor(F.unix_micros(time) / F.lit(slot_us)))
+    slots = h.groupBy(*keys, "_slot").agg(F.min(F.struct(time, tie)).alias("_first"),
+                                          F.max(time).alias("_last"))
+    w = Window.partitionBy(*keys).orderBy("_slot")
     gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
     prev_last = F.lag("_last").over(w)
-    first_time = F.col("_first.hit_time")
+    first_time = F.col("_first")[time]
     slots = slots.withColumn("_start", F.when(prev_last.isNull()
                                               | (first_time > prev_last + gap), first_time))
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    starts = slots.select(*CLIENT, "_slot", F.max("_start").over(upto).alias("session_start"))
-    return h.join(starts, [*CLIENT, "_slot"])
+    starts = slots.select(*keys, "_slot", F.max("_start").over(upto).alias("session_start"))
+    return h.join(starts, [*keys, "_slot"])
 
 
 def sessions_from_assigned(assigned: DataFrame) -> DataFrame:

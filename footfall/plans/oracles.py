@@ -474,6 +474,27 @@ SELECT insertId, "timestamp", remoteIp, requestUrl, position,
 FROM p WHERE length(piece) > 0
 """
 
+VIEWER_SESSIONS_SQL = f"""
+WITH h AS (
+  SELECT DISTINCT insertId, "timestamp", {_h('remoteIp')} AS remoteIp,
+         nullif(regexp_extract({_h('requestUrl')}, '([^=a-z/]+[0-9.])', 1), '') AS study
+  FROM viewer_log
+  WHERE {_h('remoteIp')} IS NOT NULL AND (starts_with({_h('requestUrl')}, '{_HOST}/viewer/')
+     OR starts_with({_h('requestUrl')}, '{_HOST}/v3/viewer/')
+     OR starts_with({_h('requestUrl')}, '{_HOST}/slim/studies/'))),
+g AS (SELECT *, CASE WHEN epoch("timestamp") - epoch(lag("timestamp") OVER w) <= 1800
+                     THEN 0 ELSE 1 END AS s
+      FROM h WINDOW w AS (PARTITION BY remoteIp ORDER BY "timestamp", insertId)),
+n AS (SELECT *, sum(s) OVER (PARTITION BY remoteIp ORDER BY "timestamp", insertId
+                             ROWS UNBOUNDED PRECEDING) AS k FROM g)
+SELECT remoteIp, {_utc('min("timestamp")')} AS session_start,
+       {_utc('max("timestamp")')} AS session_end,
+       CAST({_utc('min("timestamp")')} AS DATE) AS session_date, count(*) AS hits,
+       count(DISTINCT study) AS studies,
+       epoch(max("timestamp")) - epoch(min("timestamp")) AS duration_seconds
+FROM n GROUP BY remoteIp, k
+"""
+
 # -------------------------------------------------------------------- hits
 
 _UNIQUE_HITS = """uh AS (SELECT * EXCLUDE (n) FROM (
@@ -634,6 +655,7 @@ _ORACLES = {
     "longest_prefix_geolocation": LONGEST_PREFIX_GEOLOCATION_SQL,
     "geo_blocks_check": GEO_BLOCKS_CHECK_SQL,
     "egress_by_country": EGRESS_BY_COUNTRY_SQL,
+    "viewer_sessions": VIEWER_SESSIONS_SQL,
     "cohort_activity_daily": COHORT_ACTIVITY_DAILY_SQL,
     "login_counts_daily": LOGIN_COUNTS_DAILY_SQL,
     "search_filter_popularity": SEARCH_FILTER_POPULARITY_SQL,
