@@ -207,9 +207,11 @@ def portal_logins(portal: DataFrame, geo: DataFrame, within_minute: bool = True,
 # ------------------------------------------------------------------------ viewer
 
 #: Study ids: the first run of two or more characters other than '=', a-z and
-#: '/' that ends in a digit or a dot.  Viewer kind: first 4-6 lower-case letters
-#: followed by '/'.  Version: first '/v<digits>/'.
-STUDY_ID = r"([^=a-z/]+[0-9.])"
+#: '/' that ends in a digit or a dot.  A match can only start where such a run
+#: starts, so the lookbehind lets the engine try each run once (linear time on
+#: long URLs) without changing the result.  Viewer kind: first 4-6 lower-case
+#: letters followed by '/'.  Version: first '/v<digits>/'.
+STUDY_ID = r"(?<![^=a-z/])([^=a-z/]+[0-9.])"
 VIEWER_KIND = r"([a-z]{4,6}/)"
 VIEWER_VERSION = r"/v([0-9]+)/"
 VIEWER_ROUTES = ("/viewer/", "/v3/viewer/", "/slim/studies/")

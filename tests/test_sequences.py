@@ -154,3 +154,17 @@ def test_cohort_ids(spark):
                    "/cohorts/0x1F/": None, "/cohorts/ 7/": None,
                    "/cohorts/99999999999999999999/": None, "/cohorts/12/x/": None,
                    "/cohorts/12": None}
+
+
+def test_study_id_on_long_urls(spark):
+    import time as _time
+    # Made-up viewer URLs, one with a 20 000-character run that has no digit.
+    host = al.VIEWER_HOST
+    urls = [host + "/viewer/1.2.840.5", host + "/v3/viewer/?StudyInstanceUIDs=2.25.77",
+            host + "/slim/studies/" + "A" * 20000 + "/x", host + "/viewer/X.", host + "/viewer/5"]
+    df = spark.createDataFrame([(u,) for u in urls], "u string")
+    start = _time.perf_counter()
+    got = [r["s"] for r in df.select(al.extract_or_null(F.col("u"), al.STUDY_ID).alias("s"))
+           .collect()]
+    assert _time.perf_counter() - start < 20
+    assert got == ["1.2.840.5", "2.25.77", None, "X.", None]
