@@ -74,7 +74,7 @@ def replace_table_counted(df: DataFrame, table: str) -> int:
     return int(seen.get["rows"])
 
 
-def run_all(tasks: Iterable[tuple[str, Callable[[], int]]], workers: int = 4) -> list[tuple[str, int]]:
+def run_all(tasks: Iterable[tuple[str, Callable[[], int]]], workers: int = 8) -> list[tuple[str, int]]:
     """Run independent write tasks concurrently; Spark schedules their jobs side by side.
 
     Each task writes its own table and returns its row count; the first failure
