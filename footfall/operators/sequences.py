@@ -74,28 +74,3 @@ def previous_across_buckets(df: DataFrame, keys: Sequence[str], bucket: str,
              .withColumns({prefix + v: F.col(f"_preceding.{v}") for v in values})
              .drop("_preceding"))
     return inner.unionByName(first)
-
-
-def carry_forward(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str],
-                  value: Column, name: str) -> DataFrame:
-    """Add ``name``: the latest non-NULL ``value`` at or before each row, per ``keys``.
-
-    A running "last known value" (such as the start of the current session)
-    computed inside each bucket, with the value carried into a bucket from
-    earlier buckets through a per-bucket table.
-    """
-    w = (Window.partitionBy(*keys, bucket).orderBy(*_cols(order))
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    rows = df.withColumn("_v", value).withColumn(
-        name, F.last("_v", ignorenulls=True).over(w))
-    per_bucket = rows.groupBy(*keys, bucket).agg(
-        F.max_by("_v", F.when(F.col("_v").isNotNull(), F.struct(*order))).alias("_last_v"))
-    wb = (Window.partitionBy(*keys).orderBy(bucket)
-          .rowsBetween(Window.unboundedPreceding, -1))
-    carried = (per_bucket.withColumn("_carry", F.last("_last_v", ignorenulls=True).over(wb))
-               .select(*keys, bucket, "_carry"))
-    known = rows.where(F.col(name).isNotNull()).drop("_v")
-    unknown = (rows.where(F.col(name).isNull()).drop("_v", name)
-               .join(carried, [*keys, bucket], "left")
-               .withColumnRenamed("_carry", name))
-    return known.unionByName(unknown)

@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 from footfall.session import prepare
 from footfall.sources.schemas import TABLES
 
-REQUEST_LOGS = ("portal_log", "viewer_log", "api_log")
-
-
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 

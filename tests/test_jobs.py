@@ -121,3 +121,24 @@ def test_extra_repositories_labelled(spark):
            for r in repos.repositories(df, dt.date(2026, 3, 2), extra=["org/a", "x/b", "x/c"],
                                        private_extra=["x/c"]).collect()}
     assert got == {"org/a": ("org", "public"), "x/b": ("x", "public"), "x/c": ("x", "private")}
+
+
+def test_readers_and_writers(spark, sf001):
+    from footfall.operators.ranking import newest_first
+    from footfall.plans.access_logs import flatten_requests
+    from footfall.sources.sinks import append_rows
+    from footfall.sources.tables import read_log_days, read_log_shard
+
+    days = read_log_days(spark, sf001, "portal_log", "2026-03-10", "2026-03-12")
+    one = read_log_shard(spark, sf001, "portal_log", "2026-03-11")
+    assert {r["log_date"] for r in days.select("log_date").distinct().collect()} == {
+        dt.date(2026, 3, 10), dt.date(2026, 3, 11), dt.date(2026, 3, 12)}
+    flat = flatten_requests(one, ["requestUrl", "remoteIp"])
+    assert flat.columns == ["insertId", "timestamp", "receiveTimestamp", "log_date",
+                            "requestUrl", "remoteIp"]
+    times = [r["timestamp"] for r in newest_first(flat, "timestamp").collect()]
+    assert times == sorted(times, reverse=True)
+    sample = flat.limit(5)
+    append_rows(sample, "append_check")
+    append_rows(sample, "append_check")
+    assert spark.read.parquet(table_dir(spark, "append_check")).count() == 10
