@@ -9,7 +9,7 @@ the pulls of the following day.
 
 from __future__ import annotations
 
-from footfall.plans.oracles import RUN_DAY
+from footfall.plans.oracles import AUDIENCE_FROM_HITS_SQL, RUN_DAY
 
 PULL_DAY = f"({RUN_DAY} + 1)"
 
@@ -347,6 +347,26 @@ SELECT website, date, 'ga4',
 FROM ({_GA4_SUMMARY_ALL_DAYS})
 """
 
+GA4_VS_HITS_RECONCILIATION_SQL = f"""
+WITH g AS (SELECT property_id, CAST(date AS DATE) AS day,
+                  sum(totalUsers) AS users, sum(newUsers) AS new_users, sum(sessions) AS sessions,
+                  sum(engagedSessions) AS engaged_sessions, sum(screenPageViews) AS page_views
+           FROM ({_GA4_ALL_DAYS}) GROUP BY ALL),
+h AS (SELECT property_id, session_date AS day,
+             sum(totalUsers) AS users, sum(newUsers) AS new_users, sum(sessions) AS sessions,
+             sum(engagedSessions) AS engaged_sessions, sum(screenPageViews) AS page_views
+      FROM ({AUDIENCE_FROM_HITS_SQL}) GROUP BY ALL),
+gl AS (UNPIVOT g ON users, new_users, sessions, engaged_sessions, page_views
+       INTO NAME metric VALUE v),
+hl AS (UNPIVOT h ON users, new_users, sessions, engaged_sessions, page_views
+       INTO NAME metric VALUE v)
+SELECT coalesce(gl.property_id, hl.property_id) AS property_id, coalesce(gl.day, hl.day) AS day,
+       coalesce(gl.metric, hl.metric) AS metric, CAST(gl.v AS DOUBLE) AS ga4_value,
+       CAST(hl.v AS DOUBLE) AS hits_value, CAST(hl.v AS DOUBLE) - CAST(gl.v AS DOUBLE) AS difference
+FROM gl FULL OUTER JOIN hl
+  ON gl.property_id = hl.property_id AND gl.day = hl.day AND gl.metric = hl.metric
+"""
+
 REPORT_PAYLOAD_REJECTS_SQL = """
 WITH r AS (
   SELECT payload_id, api, property_id, report, start_date, pulled_at,
@@ -393,4 +413,5 @@ PAYLOAD_ORACLES = {
     "ua_engagement_ratios": UA_ENGAGEMENT_RATIOS_SQL,
     "audience_continuity": AUDIENCE_CONTINUITY_SQL,
     "report_payload_rejects": REPORT_PAYLOAD_REJECTS_SQL,
+    "ga4_vs_hits_reconciliation": GA4_VS_HITS_RECONCILIATION_SQL,
 }

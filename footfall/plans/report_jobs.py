@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.plans import hits as hv
 from footfall.plans import reports as rp
 from footfall.plans.access_jobs import run_report
 from footfall.sources.sinks import conform, replace_table, run_all, write_day, write_day_counted
@@ -48,6 +49,9 @@ UA_ENGAGEMENT_RATIOS = ddl_schema(
     "exit_rate double, avg_time_on_page double")
 AUDIENCE_CONTINUITY = ddl_schema(
     "website string, date timestamp, source string, metric string, value double")
+GA4_VS_HITS_RECONCILIATION = ddl_schema(
+    "property_id string, day date, metric string, ga4_value double, hits_value double, "
+    "difference double")
 REPORT_PAYLOAD_REJECTS = ddl_schema(
     "payload_id bigint, api string, property_id string, report string, start_date date, "
     "pulled_at timestamp, reason string")
@@ -207,3 +211,10 @@ def report_payload_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine of report pages that carry no usable rows, with the reason."""
     df = conform(rp.report_rejects(_payloads(spark, root)), REPORT_PAYLOAD_REJECTS)
     return replace_table(df, "report_payload_rejects")
+
+
+def ga4_vs_hits_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """GA4 audience metrics per property and day beside the same metrics from raw hits."""
+    ga4 = rp.ga4_report(_payloads(spark, root), rp.GA4_AUDIENCE)
+    from_hits = hv.audience_report(hv.sessions(read_table(spark, root, "page_hits")))
+    return conform(rp.reconcile_audience(ga4, from_hits), GA4_VS_HITS_RECONCILIATION)

@@ -270,3 +270,30 @@ def report_rejects(payloads: DataFrame) -> DataFrame:
     return (payloads.withColumn("reason", reason).where(F.col("reason").isNotNull())
             .select("payload_id", "api", "property_id", "report", "start_date", "pulled_at",
                     "reason"))
+
+
+#: Audience metrics present in both the GA4 report and the hit-based report.
+RECONCILED_METRICS = {"users": "totalUsers", "new_users": "newUsers", "sessions": "sessions",
+                      "engaged_sessions": "engagedSessions", "page_views": "screenPageViews"}
+
+
+def reconcile_audience(ga4_rows: DataFrame, hit_rows: DataFrame) -> DataFrame:
+    """GA4 audience totals per property and day beside the same totals from raw hits.
+
+    Both sides are summed over countries the way the GA4 summaries are (a user
+    seen in two countries counts twice on both sides).  A side without data
+    for a property and day gives a NULL value and difference.
+    """
+
+    def long(df: DataFrame, day: Column, side: str) -> DataFrame:
+        sums = df.groupBy("property_id", day.alias("day")).agg(
+            *[F.sum(src).cast("double").alias(name) for name, src in RECONCILED_METRICS.items()])
+        return (sums.unpivot(["property_id", "day"], list(RECONCILED_METRICS), "metric", side))
+
+    g = long(ga4_rows, F.to_date("date"), "ga4_value").withColumn(
+        "hits_value", F.lit(None).cast("double"))
+    h = long(hit_rows, F.col("session_date"), "hits_value").withColumn(
+        "ga4_value", F.lit(None).cast("double"))
+    both = (g.unionByName(h).groupBy("property_id", "day", "metric")
+            .agg(F.sum("ga4_value").alias("ga4_value"), F.sum("hits_value").alias("hits_value")))
+    return both.withColumn("difference", F.col("hits_value") - F.col("ga4_value"))
