@@ -13,8 +13,10 @@ depth and does not grow with traffic.  The address side is not multiplied at
 all, and one bucket holds at most 256 distinct addresses, so no join key can be
 hot however skewed the traffic is.
 
-Every policy looks up *distinct* addresses first and joins the result back to
-the rows, so a busy address costs one lookup.  The join back is a plain equi
+The expanded table is broadcast only when its measured row count is under
+``MAX_BROADCAST_BUCKETS``; beyond that the join shuffles both sides on the
+bucket key.  Every policy looks up *distinct* addresses first and joins the
+result back to the rows, so a busy address costs one lookup.  The join back is a plain equi
 join on the address text; AQE broadcasts the lookup when its measured size is
 small and splits skewed partitions of the big side otherwise.
 
@@ -41,6 +43,9 @@ MAX_MASK = 32
 MAX_ADDRESS = (1 << 32) - 1
 #: Addresses share a join bucket when they agree above the low 8 bits.
 BUCKET_SHIFT = 8
+#: Largest expanded block table (rows, one per block and /24 bucket) that is
+#: broadcast; about 60 MB of rows with names.
+MAX_BROADCAST_BUCKETS = 400_000
 
 BLOCK_COLUMNS = ("country_name", "subdivision_1_name", "city_name", "postal_code")
 
@@ -61,6 +66,17 @@ def usable_blocks(blocks: DataFrame, columns: Sequence[str] = BLOCK_COLUMNS) ->
             .withColumn("_bucket", F.explode(F.sequence(first, last))))
 
 
+def expanded_size(blocks: DataFrame) -> int:
+    """Rows of :func:`usable_blocks` (one per block and /24 bucket), from one aggregate."""
+    net, mask = F.col("network"), F.col("mask")
+    ok = (mask.between(MIN_MASK, MAX_MASK) & net.between(0, MAX_ADDRESS)
+          & (network_of(net, mask) == net))
+    buckets = F.call_function("shiftleft", F.lit(1).cast("long"),
+                              F.greatest(F.lit(32 - BUCKET_SHIFT) - mask, F.lit(0)))
+    row = blocks.where(ok).agg(F.coalesce(F.sum(buckets), F.lit(0)).alias("n")).first()
+    return int(row["n"])
+
+
 def match_addresses(addresses: DataFrame, ip_col: str, blocks: DataFrame,
                     columns: Sequence[str] = BLOCK_COLUMNS,
                     keep_unmatched: bool = False) -> DataFrame:
@@ -79,6 +95,13 @@ def match_addresses(addresses: DataFrame, ip_col: str, blocks: DataFrame,
     expanded = usable_blocks(blocks, columns).withColumnRenamed("_bucket", "_block_bucket")
     cond = ((ips["_bucket"] == expanded["_block_bucket"])
             & (network_of(ips["_ip_long"], expanded["mask"]) == expanded["network"]))
+    # The planner estimates the expanded table as small as the block table, so
+    # its size is measured: broadcast only under a proven bound, otherwise a
+    # shuffle join on the bucket key.
+    if expanded_size(blocks) <= MAX_BROADCAST_BUCKETS:
+        expanded = F.broadcast(expanded)
+    else:
+        expanded = expanded.hint("merge")
     if keep_unmatched:
         joined = ips.join(expanded, cond, "left")
     else:

@@ -129,3 +129,20 @@ def test_blocks_check(spark, geo):
             (ip("10.1.0.0"), 16, "overlap"), (ip("10.1.2.0"), 24, "overlap"),
             (ip("10.1.2.7"), 32, "overlap")}
     assert got == want
+
+
+def test_large_block_tables_are_not_broadcast(spark, geo, monkeypatch):
+    import footfall.operators.geo as geo_ops
+    addrs = spark.createDataFrame([("10.1.2.7",), ("20.0.0.1",)], "ip string")
+    monkeypatch.setattr(geo_ops, "MAX_BROADCAST_BUCKETS", 10)
+    shuffled = match_addresses(addrs, "ip", geo)
+    plan = shuffled._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    monkeypatch.setattr(geo_ops, "MAX_BROADCAST_BUCKETS", 10_000_000)
+    broadcast = match_addresses(addrs, "ip", geo)
+    assert sorted(map(tuple, shuffled.collect())) == sorted(map(tuple, broadcast.collect()))
+
+
+def test_expanded_size_counts_buckets(spark, geo):
+    from footfall.operators.geo import expanded_size, usable_blocks
+    assert expanded_size(geo) == usable_blocks(geo).count() == 256 + 1 + 1 + 32768 + 1
