@@ -66,8 +66,23 @@ def usable_blocks(blocks: DataFrame, columns: Sequence[str] = BLOCK_COLUMNS) ->
             .withColumn("_bucket", F.explode(F.sequence(first, last))))
 
 
+_MEASURED: dict[tuple, int] = {}
+
+
 def expanded_size(blocks: DataFrame) -> int:
-    """Rows of :func:`usable_blocks` (one per block and /24 bucket), from one aggregate."""
+    """Rows of :func:`usable_blocks` (one per block and /24 bucket), from one aggregate.
+
+    The block table is reference data read by many jobs, so a measurement is
+    kept for the same plan over the same input files; a changed or added file
+    changes the key and is measured again.
+    """
+    key = (blocks.semanticHash(), tuple(sorted(blocks.inputFiles())))
+    if key not in _MEASURED:
+        _MEASURED[key] = _measure_expanded_size(blocks)
+    return _MEASURED[key]
+
+
+def _measure_expanded_size(blocks: DataFrame) -> int:
     net, mask = F.col("network"), F.col("mask")
     ok = (mask.between(MIN_MASK, MAX_MASK) & net.between(0, MAX_ADDRESS)
           & (network_of(net, mask) == net))
