@@ -358,6 +358,24 @@ SELECT CAST(u.t AS DATE) AS day, u.cloud, m.country, count(*) AS requests,
 FROM u LEFT JOIN geo_min m ON u.ip = m.ip GROUP BY ALL
 """
 
+API_ERRORS_DAILY_SQL = f"""
+WITH a AS (
+  SELECT CAST({_utc('"timestamp"')} AS DATE) AS day, {_h('status')} AS status,
+         {_h('remoteIp')} AS remoteIp,
+    CASE WHEN regexp_matches({_h('requestUrl')}, '^/v[0-9]+/about') THEN 'about'
+         WHEN regexp_matches({_h('requestUrl')},
+              '^/v[0-9]+/(versions|collections|analysis_results|attributes)') THEN 'dataModel'
+         WHEN regexp_matches({_h('requestUrl')}, '^/v[0-9]+/cohorts') THEN 'cohorts'
+         WHEN regexp_matches({_h('requestUrl')}, '^/v[0-9]+/dicomMetadata') THEN 'queries'
+         WHEN regexp_matches({_h('requestUrl')}, '^/v[0-9]+/users') THEN 'users'
+         ELSE 'other' END AS apiRequestCategory
+  FROM api_log
+  WHERE {_h('status')} BETWEEN 400 AND 599 AND regexp_matches({_h('requestUrl')}, '^/v[0-9]+/'))
+SELECT day, apiRequestCategory, status, count(*) AS requests,
+       count(DISTINCT remoteIp) AS distinct_ips
+FROM a GROUP BY ALL
+"""
+
 COHORTS_FIRST_SEEN_SQL = f"""
 WITH r AS (
   SELECT {_utc('"timestamp"')} AS ts, {_h('remoteIp')} AS remoteIp,
@@ -655,6 +673,7 @@ _ORACLES = {
     "longest_prefix_geolocation": LONGEST_PREFIX_GEOLOCATION_SQL,
     "geo_blocks_check": GEO_BLOCKS_CHECK_SQL,
     "egress_by_country": EGRESS_BY_COUNTRY_SQL,
+    "api_errors_daily": API_ERRORS_DAILY_SQL,
     "viewer_sessions": VIEWER_SESSIONS_SQL,
     "cohort_activity_daily": COHORT_ACTIVITY_DAILY_SQL,
     "login_counts_daily": LOGIN_COUNTS_DAILY_SQL,

@@ -58,6 +58,8 @@ GEO_BLOCKS_CHECK = ddl_schema("network bigint, mask int, problem string")
 API_LATENCY_DAILY = ddl_schema(
     "day date, apiRequestCategory string, calls bigint, timed_calls bigint, "
     "p50_seconds double, p95_seconds double")
+API_ERRORS_DAILY = ddl_schema(
+    "day date, apiRequestCategory string, status bigint, requests bigint, distinct_ips bigint")
 EGRESS_BY_COUNTRY = ddl_schema(
     "day date, cloud string, country string, requests bigint, bytes bigint")
 
@@ -217,3 +219,8 @@ def egress_by_country(spark: SparkSession, root: str) -> DataFrame:
                                      read_table(spark, root, "s3_log"),
                                      read_table(spark, root, "geoip_blocks")),
                    EGRESS_BY_COUNTRY)
+
+
+def api_errors_daily(spark: SparkSession, root: str) -> DataFrame:
+    """API requests with 4xx or 5xx status per day, route category and status."""
+    return conform(al.api_errors(read_table(spark, root, "api_log")), API_ERRORS_DAILY)
