@@ -140,8 +140,8 @@ def replace_partitions(df: DataFrame, table: str, column: str) -> str:
     """Overwrite exactly the partitions present in ``df`` (dynamic overwrite)."""
     from footfall.sources.sinks import table_dir
     path = table_dir(df.sparkSession, table)
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(column).parquet(path))
+    (df.hint("rebalance", column).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path))
     return path
 
 

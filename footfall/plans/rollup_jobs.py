@@ -172,7 +172,10 @@ def request_log_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Portal log entries without repeated deliveries, written partitioned by log_date."""
     df = conform(ru.dedup_requests(read_table(spark, root, "portal_log")), REQUEST_LOG_DEDUP)
     path = table_dir(spark, "request_log_dedup")
-    df.write.mode("overwrite").partitionBy("log_date").parquet(path)
+    # Rebalance by day before the partitioned write: each day's rows go to few
+    # files of the advisory size, and AQE splits a heavy day across tasks.
+    (df.hint("rebalance", "log_date").write.mode("overwrite")
+     .partitionBy("log_date").parquet(path))
     return spark.read.parquet(path).select(*REQUEST_LOG_DEDUP.fieldNames())
 
 
