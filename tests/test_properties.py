@@ -95,3 +95,59 @@ def test_unpivot_keeps_sums(spark, rows):
     if kept:
         assert abs(got["Users"] - sum(r[2] or 0 for r in kept)) < 1e-6
         assert abs(got["Time"] - sum(r[3] or 0.0 for r in kept)) < 1e-6
+
+
+query_chars = st.sampled_from(list("ab_Z09-=&%.,x ") + ["é"])
+
+
+def python_positional(url):
+    """Keys (letter/_ runs before '=') paired by position with values after '='."""
+    keys = re.findall(r"([a-zA-Z_]+)=", url)
+    values = re.findall(r"=([a-zA-Z0-9_\-]+)", url)
+    return sorted((k, values[i] if i < len(values) else None) for i, k in enumerate(keys))
+
+
+def python_pairs(url):
+    pieces = url[url.index("?") + 1:].split("&")
+    out = []
+    for pos, piece in enumerate(pieces, start=1):
+        if not piece:
+            continue
+        if "=" in piece:
+            key, value = piece.split("=", 1)
+            out.append((pos, key, value or None))
+        else:
+            out.append((pos, piece, None))
+    return out
+
+
+@SETTINGS
+@given(st.lists(st.text(alphabet=query_chars, max_size=30), min_size=5, max_size=20))
+def test_search_filter_readers_match_rules(spark, queries):
+    import datetime as dt
+
+    from footfall.plans import access_logs as al
+    from footfall.sources.schemas import REQUEST_LOG
+    t = dt.datetime(2026, 3, 2, 9, 0, 0)
+    urls = ["/explore/filters/?" + q for q in queries]
+    # Made-up explore-page requests, one per generated query string.
+    rows = [(f"e{i}", t, t, "INFO", ("GET", u, 200, 1, "1.1.1.1", None, None, None), t.date())
+            for i, u in enumerate(urls)]
+    log = spark.createDataFrame(rows, REQUEST_LOG)
+    pairs = {}
+    for r in al.search_filter_pairs(log).collect():
+        pairs.setdefault(r["insertId"], []).append(
+            (r["position"], r["filter_type"], r["filter_value"]))
+    for i, u in enumerate(urls):
+        assert sorted(pairs.get(f"e{i}", [])) == python_pairs(u)
+    empty = spark.createDataFrame([], GEO_SCHEMA)
+    got = {}
+    for r in al.search_filters(log, empty).collect():
+        got.setdefault(r["requestUrl"], set()).add((r["filter_type"], r["filter_value"]))
+    for u in set(urls):
+        assert sorted(got.get(u, set())) == sorted(set(python_positional(u)))
+
+
+GEO_SCHEMA = ("network bigint, mask int, country_iso_code string, country_name string, "
+              "subdivision_1_name string, city_name string, postal_code string, "
+              "latitude double, longitude double")
