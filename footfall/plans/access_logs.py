@@ -194,7 +194,13 @@ def portal_logins(portal: DataFrame, geo: DataFrame, within_minute: bool = True,
     time, URL and method.  By default it must fall in the same clock minute;
     ``within_minute=False`` lets it cross the minute boundary.
     """
-    cand = login_candidates(portal).withColumn("_minute", F.date_trunc("minute", "timestamp"))
+    return logins_from_candidates(login_candidates(portal), geo, within_minute, max_latency)
+
+
+def logins_from_candidates(cand: DataFrame, geo: DataFrame, within_minute: bool = True,
+                           max_latency: int = 3) -> DataFrame:
+    """Logins among candidate requests (see :func:`portal_logins`), located."""
+    cand = cand.withColumn("_minute", F.date_trunc("minute", "timestamp"))
     values = ["timestamp", "requestUrl", "requestMethod"]
     if within_minute:
         rows = next_in_bucket(cand, ["remoteIp"], "_minute", LOGIN_ORDER, values)

@@ -16,11 +16,13 @@ Three patterns are used:
 * watermarked de-duplication (:func:`landing_page_views_stream`): the
   de-duplication state is dropped once the watermark passes a minute, and a
   row is final the moment it is first seen;
-* per-group recomputation with versions (:func:`portal_logins_stream`,
-  :func:`daily_traffic_stream`): a grouped state (one clock minute of one
-  address, one visitor-page-day) is emitted in ``update`` mode whenever it
-  changes; the sink keeps every version with its batch id and readers take the
-  latest version of each group.  State is bounded by the lateness limit.
+* final groups (:func:`portal_logins_stream`): one clock minute of one
+  address is emitted in ``append`` mode once the watermark passes it; minutes
+  still open are computed in batch when results are read;
+* per-group recomputation with versions (:func:`daily_traffic_stream`): a
+  visitor-page-day is emitted in ``update`` mode whenever it changes; the sink
+  keeps every version with its batch id and readers take the latest version
+  of each group.  State is bounded by the lateness limit.
 """
 
 from __future__ import annotations
@@ -210,40 +212,55 @@ def portal_logins_stream(spark: SparkSession, root: str, lateness: str = "1 hour
     """Login detection over the portal log as a stream, per address and clock minute.
 
     Candidate requests are grouped per (address, minute) under a watermark of
-    ``lateness``; a group is re-emitted whenever a late request changes it and
-    readers keep the latest version of each group.
+    ``lateness``.  In ``append`` mode a minute is emitted once the watermark
+    has passed it, so it can no longer change: the sink only ever holds final
+    minutes, with one marker row per emitted group beside its logins.
+
+    The result adds the minutes the watermark has not passed yet (the tail of
+    the input so far): they are computed in batch from the source rows from
+    the last emitted minute on, leaving out groups already emitted.  That read
+    is pruned by time, and the tail is not written, so a later run still emits
+    those minutes once they are final.
     """
     geo = read_table(spark, root, "geoip_blocks")
     log = on_time(read_stream(spark, root, "portal_log"), "timestamp", "receiveTimestamp",
                   lateness)
-    cand = al.login_candidates(log)
-    groups = (cand.withWatermark("timestamp", lateness)
+    groups = (al.login_candidates(log).withWatermark("timestamp", lateness)
               .groupBy("remoteIp", F.window("timestamp", "1 minute").alias("_w"))
               .agg(F.collect_list(F.struct("timestamp", "requestUrl", "requestMethod"))
                    .alias("_reqs")))
     name = stream_name("portal_logins_stream", root)
     target = target or os.path.join(output_root(spark), name)
 
-    def detect(batch: DataFrame, batch_id: int) -> None:
+    def emit(batch: DataFrame, batch_id: int) -> None:
         g = batch.select("remoteIp", F.col("_w.start").alias("_minute"), "_reqs")
         found = logins_in_minute(g).distinct()
         logins = conform(geolocate_collapsed(found, "remoteIp", geo), PORTAL_LOGINS)
         logins = logins.withColumn("_minute", F.date_trunc("minute", "timestamp"))
-        # One marker row per emitted group, so that a new version of a group
-        # without logins hides the logins of its older versions.
+        # One marker row (NULL timestamp) per emitted group records that the
+        # minute is final, with or without logins.
         marks = g.select(*[F.col("remoteIp") if f.name == "remoteIp"
                            else F.lit(None).cast(f.dataType).alias(f.name)
                            for f in PORTAL_LOGINS.fields], "_minute")
         (logins.unionByName(marks).write.mode("overwrite")
          .parquet(os.path.join(target, f"batch_id={batch_id}")))
 
-    run_available(groups, name, detect, output_mode="update",
-                  checkpoint=checkpoint)
-    schema = T.StructType(PORTAL_LOGINS.fields + [T.StructField("_minute", T.TimestampType()),
-                                                  T.StructField("batch_id", T.IntegerType())])
-    versions = read_batches(spark, target, schema)
-    latest = latest_versions(versions, ["remoteIp", "_minute"])
-    return latest.where(F.col("timestamp").isNotNull()).select(*PORTAL_LOGINS.fieldNames())
+    run_available(groups, name, emit, output_mode="append", checkpoint=checkpoint)
+    schema = T.StructType(PORTAL_LOGINS.fields + [T.StructField("_minute", T.TimestampType())])
+    emitted = read_batches(spark, target, schema)
+    final = emitted.where(F.col("timestamp").isNotNull()).select(*PORTAL_LOGINS.fieldNames())
+    last = emitted.agg(F.max("_minute").alias("m")).first()["m"]
+    source = on_time(read_table(spark, root, "portal_log"), "timestamp", "receiveTimestamp",
+                     lateness)
+    if last is not None:
+        source = source.where(F.col("timestamp") >= F.lit(last))
+    open_groups = (al.login_candidates(source)
+                   .withColumn("_minute", F.date_trunc("minute", "timestamp"))
+                   .join(emitted.select("remoteIp", "_minute").distinct(),
+                         ["remoteIp", "_minute"], "left_anti")
+                   .drop("_minute"))
+    tail = conform(al.logins_from_candidates(open_groups, geo), PORTAL_LOGINS)
+    return final.unionByName(tail)
 
 
 def daily_traffic_stream(spark: SparkSession, root: str, lateness: str = "2 days",

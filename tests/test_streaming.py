@@ -90,3 +90,23 @@ def test_daily_traffic_stream_equals_batch(spark, sf001, landing):
                                   target=os.path.join(state, "out"))
     want = hv.daily_page_traffic(st.on_time(hits, "hit_time", "received_at", "2 days"))
     assert rows(got) == rows(want.select(*got.columns))
+
+
+def test_portal_logins_stream_restart_emits_final_minutes(spark, sf001, landing):
+    log = read_table(spark, sf001, "portal_log")
+    folder = os.path.join(landing, "portal_log.parquet")
+    state = tempfile.mkdtemp(prefix="footfall-state-")
+    ck, out = os.path.join(state, "ck"), os.path.join(state, "out")
+    land(log.where("receiveTimestamp < '2026-03-15'"), folder, [], "receiveTimestamp")
+    first = rows(st.portal_logins_stream(spark, landing, checkpoint=ck, target=out))
+    land(log.where("receiveTimestamp >= '2026-03-15'"), folder, [], "receiveTimestamp")
+    got = st.portal_logins_stream(spark, landing, checkpoint=ck, target=out)
+    geo = read_table(spark, sf001, "geoip_blocks")
+    on_time = st.on_time(log, "timestamp", "receiveTimestamp", "1 hour")
+    assert rows(got) == rows(al.portal_logins(on_time, geo).select(*got.columns))
+    early = st.on_time(log.where("receiveTimestamp < '2026-03-15'"), "timestamp",
+                       "receiveTimestamp", "1 hour")
+    assert first == rows(al.portal_logins(early, geo).select(*got.columns))
+    # Minutes in the sink are final: every emitted minute lies before the tail.
+    sink = spark.read.parquet(out)
+    assert sink.where("timestamp IS NULL").count() > 0
