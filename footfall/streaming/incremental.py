@@ -16,22 +16,20 @@ Three patterns are used:
 * watermarked de-duplication (:func:`landing_page_views_stream`): the
   de-duplication state is dropped once the watermark passes a minute, and a
   row is final the moment it is first seen;
-* final groups (:func:`portal_logins_stream`): one clock minute of one
-  address is emitted in ``append`` mode once the watermark passes it; minutes
-  still open are computed in batch when results are read;
-* per-group recomputation with versions (:func:`daily_traffic_stream`): a
-  visitor-page-day is emitted in ``update`` mode whenever it changes; the sink
-  keeps every version with its batch id and readers take the latest version
-  of each group.  State is bounded by the lateness limit.
+* final groups (:func:`portal_logins_stream`, :func:`daily_traffic_stream`):
+  one clock minute of one address, or one visitor-page-day, is emitted in
+  ``append`` mode once the watermark passes it, and its state is dropped;
+  groups still open are computed in batch when results are read, from a
+  time-pruned read of the source.  State is bounded by the lateness limit.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -105,13 +103,6 @@ def read_batches(spark: SparkSession, target: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(target).select(*schema.fieldNames())
 
 
-def latest_versions(df: DataFrame, keys: Sequence[str], version: str = "batch_id") -> DataFrame:
-    """Rows of the latest version of each group (all rows of that version)."""
-    w = Window.partitionBy(*keys)
-    return (df.withColumn("_latest", F.max(version).over(w))
-            .where(F.col(version) == F.col("_latest")).drop("_latest"))
-
-
 # --------------------------------------------------------------- row-wise jobs
 
 
@@ -268,8 +259,12 @@ def daily_traffic_stream(spark: SparkSession, root: str, lateness: str = "2 days
                          target: str | None = None) -> DataFrame:
     """Daily page views and unique visitors per property and page, as a stream.
 
-    State is one set of hit ids per (property, page, day, visitor), dropped
-    once the watermark passes the day; repeated hits count once.
+    State is one set of hit ids per (property, page, day, visitor), so repeated
+    hits count once; in ``append`` mode a visitor-day is emitted once the
+    watermark has passed the day, and its state is dropped.  The result adds the
+    days still open, computed in batch from the hits from the last emitted day
+    on (pruned by time, groups already emitted left out), and totals views and
+    visitors per property, page and day.
     """
     hits = on_time(read_stream(spark, root, "page_hits"), "hit_time", "received_at", lateness)
     per_visitor = (hits.where(F.col("event_name") == "page_view")
@@ -284,13 +279,19 @@ def daily_traffic_stream(spark: SparkSession, root: str, lateness: str = "2 days
         return batch.select("property_id", "page_path", F.to_date(F.col("_w.start")).alias("day"),
                             "client_id", F.size("_ids").cast("bigint").alias("views"))
 
-    run_available(per_visitor, name, batch_writer(target, keep),
-                  output_mode="update", checkpoint=checkpoint)
-    schema = ("property_id string, page_path string, day date, client_id string, "
-              "views bigint, batch_id int")
-    versions = read_batches(spark, target, schema)
-    latest = latest_versions(versions, ["property_id", "page_path", "day", "client_id"])
-    totals = latest.groupBy("property_id", "page_path", "day").agg(
-        F.sum("views").alias("views"), F.count(F.lit(1)).alias("unique_visitors"))
+    run_available(per_visitor, name, batch_writer(target, keep), checkpoint=checkpoint)
+    emitted = read_batches(spark, target, "property_id string, page_path string, day date, "
+                                          "client_id string, views bigint")
+    last = emitted.agg(F.max("day").alias("d")).first()["d"]
+    source = on_time(read_table(spark, root, "page_hits"), "hit_time", "received_at", lateness)
+    if last is not None:
+        source = source.where(F.col("hit_time") >= F.lit(last).cast("timestamp"))
+    key = ["property_id", "page_path", "day", "client_id"]
+    open_days = (source.where(F.col("event_name") == "page_view")
+                 .select("property_id", "page_path", F.to_date("hit_time").alias("day"),
+                         "client_id", "hit_id").distinct()
+                 .groupBy(*key).agg(F.count(F.lit(1)).alias("views"))
+                 .join(emitted.select(*key).distinct(), key, "left_anti"))
+    totals = (emitted.unionByName(open_days).groupBy("property_id", "page_path", "day")
+              .agg(F.sum("views").alias("views"), F.count(F.lit(1)).alias("unique_visitors")))
     return conform(totals, DAILY_PAGE_TRAFFIC)
-

@@ -110,3 +110,16 @@ def test_portal_logins_stream_restart_emits_final_minutes(spark, sf001, landing)
     # Minutes in the sink are final: every emitted minute lies before the tail.
     sink = spark.read.parquet(out)
     assert sink.where("timestamp IS NULL").count() > 0
+
+
+def test_daily_traffic_stream_restart(spark, sf001, landing):
+    hits = read_table(spark, sf001, "page_hits")
+    folder = os.path.join(landing, "page_hits.parquet")
+    state = tempfile.mkdtemp(prefix="footfall-state-")
+    ck, out = os.path.join(state, "ck"), os.path.join(state, "out")
+    land(hits.where("received_at < '2026-03-12'"), folder, [], "received_at")
+    st.daily_traffic_stream(spark, landing, checkpoint=ck, target=out).count()
+    land(hits.where("received_at >= '2026-03-12'"), folder, [], "received_at")
+    got = st.daily_traffic_stream(spark, landing, checkpoint=ck, target=out)
+    want = hv.daily_page_traffic(st.on_time(hits, "hit_time", "received_at", "2 days"))
+    assert rows(got) == rows(want.select(*got.columns))
