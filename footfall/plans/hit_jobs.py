@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.plans import hits as hv
-from footfall.sources.sinks import conform
+from footfall.session import staging_scope
+from footfall.sources.sinks import conform, replace_table
 from footfall.sources.tables import read_table, resolve_day
 from footfall.sources.typing import ddl_schema
 
@@ -61,8 +62,13 @@ def acquisition_from_hits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def behavior_from_hits(spark: SparkSession, root: str) -> DataFrame:
-    """Behavior report per property, day, page path and title from raw hits."""
-    return conform(hv.behavior_report(_hits(spark, root)), BEHAVIOR_FROM_HITS)
+    """Behavior report per property, day, page path and title from raw hits.
+
+    The report is written as a table before its staged page views are removed.
+    """
+    with staging_scope(spark):
+        return replace_table(conform(hv.behavior_report(_hits(spark, root)), BEHAVIOR_FROM_HITS),
+                             "behavior_from_hits")
 
 
 def top_referrers_14d(spark: SparkSession, root: str, day=None) -> DataFrame:

@@ -8,6 +8,7 @@ as in a local test session, a private folder is created for the session.
 
 from __future__ import annotations
 
+import contextlib
 import os
 import tempfile
 import uuid
@@ -85,6 +86,9 @@ def state_root(spark: SparkSession) -> str:
     return os.path.join(os.path.dirname(output_root(spark).rstrip("/")), "streams")
 
 
+_SCOPES: list[list[str]] = []
+
+
 def stage(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` once to a fresh folder in the shared area and read it back.
 
@@ -92,10 +96,38 @@ def stage(df: DataFrame, name: str = "stage") -> DataFrame:
     branches then scan the written files instead of recomputing the whole
     upstream plan, and the data survives the loss of the executors that
     computed it.  Each call writes a new folder, so concurrent jobs never
-    collide.
+    collide.  Inside :func:`staging_scope` the folder is removed when the
+    scope ends.
     """
     spark = df.sparkSession
     base = os.path.join(os.path.dirname(output_root(spark).rstrip("/")), "stages")
     path = os.path.join(base, f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
+    if _SCOPES:
+        _SCOPES[-1].append(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextlib.contextmanager
+def staging_scope(spark: SparkSession):
+    """Remove the folders :func:`stage` writes inside this block when it ends.
+
+    Only use it around work whose results are written before the block ends:
+    a DataFrame that still reads a staged folder cannot run afterwards.
+    """
+    made: list[str] = []
+    _SCOPES.append(made)
+    try:
+        yield
+    finally:
+        _SCOPES.remove(made)
+        for path in made:
+            _remove(spark, path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process staged, on whatever file system holds it."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hadoop_path, True)
