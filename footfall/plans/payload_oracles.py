@@ -141,6 +141,23 @@ SELECT x->>'full_name' AS repo, arg_max(entity, pulled_at) AS organization,
 FROM e WHERE x->>'full_name' IS NOT NULL GROUP BY x->>'full_name'
 """
 
+REPO_REFERRER_TREND_SQL = f"""
+WITH d AS (SELECT * EXCLUDE (n) FROM (
+             SELECT *, row_number() OVER (PARTITION BY entity, pulled_date
+                                          ORDER BY pulled_at DESC, payload_id DESC) AS n
+             FROM {_valid('referrers')}) WHERE n = 1),
+e AS (SELECT entity AS repo, pulled_date AS pull_date, x->>'referrer' AS referrer,
+             CAST(x->>'count' AS BIGINT) AS c
+      FROM (SELECT entity, pulled_date, unnest(json_extract(body, '$[*]')) AS x FROM d)),
+p AS (SELECT entity AS repo, pulled_date AS pull_date,
+             lag(pulled_date) OVER (PARTITION BY entity ORDER BY pulled_date) AS prev FROM d)
+SELECT e.repo, e.pull_date, e.referrer, e.c AS referrer_count_all, p.prev AS previous_pull_date,
+       CASE WHEN p.prev IS NOT NULL THEN coalesce(b.c, 0) END AS previous_count_all,
+       e.c - CASE WHEN p.prev IS NOT NULL THEN coalesce(b.c, 0) END AS change
+FROM e JOIN p ON e.repo = p.repo AND e.pull_date = p.pull_date
+LEFT JOIN e b ON b.repo = e.repo AND b.pull_date = p.prev AND b.referrer = e.referrer
+"""
+
 REPO_TRAFFIC_WEEKLY_SQL = f"""
 WITH c AS ({REPO_CLONES_BACKFILL_SQL}), v AS ({REPO_VIEWS_BACKFILL_SQL}),
 u AS (SELECT repo, CAST("timestamp" AS DATE) AS d, clone_count AS c1, unique_clone_count AS c2,
@@ -398,6 +415,7 @@ PAYLOAD_ORACLES = {
     "repo_stargazers": REPO_STARGAZERS_SQL,
     "repo_forks": REPO_FORKS_SQL,
     "repo_traffic_weekly": REPO_TRAFFIC_WEEKLY_SQL,
+    "repo_referrer_trend": REPO_REFERRER_TREND_SQL,
     "repo_star_history": REPO_STAR_HISTORY_SQL,
     "contributor_leaderboard": CONTRIBUTOR_LEADERBOARD_SQL,
     "ga4_audience": GA4_AUDIENCE_SQL,

@@ -52,6 +52,9 @@ REPO_TRAFFIC_WEEKLY = ddl_schema(
 REPO_STAR_HISTORY = ddl_schema("repo string, day date, new_stars bigint, cumulative_stars bigint")
 CONTRIBUTOR_LEADERBOARD = ddl_schema(
     "repo string, rank int, login string, commits bigint, additions bigint, deletions bigint")
+REPO_REFERRER_TREND = ddl_schema(
+    "repo string, pull_date date, referrer string, referrer_count_all bigint, "
+    "previous_pull_date date, previous_count_all bigint, change bigint")
 WEEKLY_COMMIT_ACTIVITY = ddl_schema(
     "repo string, author_login string, week date, additions bigint, deletions bigint, "
     "commits bigint")
@@ -197,6 +200,11 @@ def contributor_leaderboard(spark: SparkSession, root: str, pull_date=None) -> D
     return conform(repos.contributor_leaderboard(weeks, p), CONTRIBUTOR_LEADERBOARD)
 
 
+def repo_referrer_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Referrer counts per repository and daily snapshot, with the change since the last one."""
+    return conform(repos.referrer_trend(_payloads(spark, root)), REPO_REFERRER_TREND)
+
+
 def weekly_commit_activity(spark: SparkSession, root: str) -> DataFrame:
     """Additions, deletions and commits per repository, author and Sunday week."""
     return conform(repos.weekly_commit_activity(read_table(spark, root, "repo_commits")),

@@ -261,3 +261,33 @@ def weekly_commit_activity(commits: DataFrame) -> DataFrame:
             .groupBy("repo", "author_login", "week")
             .agg(F.sum("additions").alias("additions"), F.sum("deletions").alias("deletions"),
                  F.count(F.lit(1)).alias("commits")))
+
+
+def referrer_trend(payloads: DataFrame) -> DataFrame:
+    """Each repository's referrer counts per daily snapshot against its previous snapshot.
+
+    A snapshot is the latest valid referrers payload of a repository on a pull
+    date.  ``previous_count_all`` is the referrer's count in the repository's
+    previous snapshot: 0 when the referrer was not listed there, NULL when
+    there is no earlier snapshot.  Windows run per repository over snapshot
+    dates only, so they stay small however many referrers a repository has.
+    """
+    rows = valid_payloads(payloads, "referrers")
+    w = Window.partitionBy("entity", "pulled_date").orderBy(F.col("pulled_at").desc(),
+                                                            F.col("payload_id").desc())
+    daily = rows.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1)
+    items = daily.select(F.col("entity").alias("repo"), F.col("pulled_date").alias("pull_date"),
+                         F.inline(decode_repo_body("referrers", F.col("body"))))
+    items = items.select("repo", "pull_date", "referrer",
+                         F.col("count").alias("referrer_count_all"))
+    dates = daily.select(F.col("entity").alias("repo"), F.col("pulled_date").alias("pull_date"))
+    prev = dates.withColumn("previous_pull_date", F.lag("pull_date").over(
+        Window.partitionBy("repo").orderBy("pull_date")))
+    before = items.select("repo", F.col("pull_date").alias("previous_pull_date"), "referrer",
+                          F.col("referrer_count_all").alias("_before"))
+    joined = (items.join(prev, ["repo", "pull_date"])
+              .join(before, ["repo", "previous_pull_date", "referrer"], "left"))
+    previous = F.when(F.col("previous_pull_date").isNotNull(), F.coalesce("_before", F.lit(0)))
+    return joined.select("repo", "pull_date", "referrer", "referrer_count_all",
+                         "previous_pull_date", previous.cast("bigint").alias("previous_count_all"),
+                         (F.col("referrer_count_all") - previous).cast("bigint").alias("change"))
