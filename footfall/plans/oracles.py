@@ -358,6 +358,27 @@ SELECT CAST(u.t AS DATE) AS day, u.cloud, m.country, count(*) AS requests,
 FROM u LEFT JOIN geo_min m ON u.ip = m.ip GROUP BY ALL
 """
 
+COLLECTION_DOWNLOADS_BY_COUNTRY_SQL = f"""
+WITH g AS (
+  SELECT {_utc('s."time"')} AS t, s.c_ip AS ip, s.sc_bytes AS bytes, f.collection_id
+  FROM (SELECT *, nullif(regexp_extract(cs_object, '(?s)^[^/]*/(.*)\\.dcm', 1), '') AS k
+        FROM (SELECT DISTINCT * FROM storage_log)
+        WHERE cs_method = 'GET' AND sc_status IN (200, 206)) s
+  JOIN dicom_files f ON f.SOPInstanceUID = s.k OR f.crdc_instance_uuid = s.k),
+a AS (
+  SELECT {_utc('d."time"')} AS t, d.remote_ip AS ip, d.bytes_sent AS bytes, f.collection_id
+  FROM (SELECT *, nullif(regexp_extract(request_uri,
+                  '(?:^|/)([^/]*\\.dcm)(?:[^0-9A-Za-z_]|$)', 1), '') AS n
+        FROM (SELECT DISTINCT * FROM s3_log)
+        WHERE operation = 'REST.GET.OBJECT' AND http_status IN ('200', '206')) d
+  JOIN dicom_files f ON d.n = regexp_extract(f.aws_url, '[^/]*$')),
+u AS (SELECT * FROM g UNION ALL SELECT * FROM a),
+{_collapsed('u', 'ip', {'country': 'country_name'})}
+SELECT CAST(u.t AS DATE) AS day, u.collection_id, m.country, count(*) AS downloads,
+       CAST(coalesce(sum(u.bytes), 0) AS BIGINT) AS bytes
+FROM u LEFT JOIN geo_min m ON u.ip = m.ip GROUP BY ALL
+"""
+
 API_ERRORS_DAILY_SQL = f"""
 WITH a AS (
   SELECT CAST({_utc('"timestamp"')} AS DATE) AS day, {_h('status')} AS status,
@@ -674,6 +695,7 @@ _ORACLES = {
     "geo_blocks_check": GEO_BLOCKS_CHECK_SQL,
     "egress_by_country": EGRESS_BY_COUNTRY_SQL,
     "api_errors_daily": API_ERRORS_DAILY_SQL,
+    "collection_downloads_by_country": COLLECTION_DOWNLOADS_BY_COUNTRY_SQL,
     "viewer_sessions": VIEWER_SESSIONS_SQL,
     "cohort_activity_daily": COHORT_ACTIVITY_DAILY_SQL,
     "login_counts_daily": LOGIN_COUNTS_DAILY_SQL,

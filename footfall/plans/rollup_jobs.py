@@ -60,6 +60,8 @@ API_LATENCY_DAILY = ddl_schema(
     "p50_seconds double, p95_seconds double")
 API_ERRORS_DAILY = ddl_schema(
     "day date, apiRequestCategory string, status bigint, requests bigint, distinct_ips bigint")
+COLLECTION_DOWNLOADS_BY_COUNTRY = ddl_schema(
+    "day date, collection_id string, country string, downloads bigint, bytes bigint")
 EGRESS_BY_COUNTRY = ddl_schema(
     "day date, cloud string, country string, requests bigint, bytes bigint")
 
@@ -227,3 +229,12 @@ def egress_by_country(spark: SparkSession, root: str) -> DataFrame:
 def api_errors_daily(spark: SparkSession, root: str) -> DataFrame:
     """API requests with 4xx or 5xx status per day, route category and status."""
     return conform(al.api_errors(read_table(spark, root, "api_log")), API_ERRORS_DAILY)
+
+
+def collection_downloads_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Downloads and bytes per day, catalog collection and country across both clouds."""
+    return conform(ru.collection_downloads_country(read_table(spark, root, "storage_log"),
+                                                   read_table(spark, root, "s3_log"),
+                                                   read_table(spark, root, "dicom_files"),
+                                                   read_table(spark, root, "geoip_blocks")),
+                   COLLECTION_DOWNLOADS_BY_COUNTRY)

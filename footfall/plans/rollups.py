@@ -17,7 +17,9 @@ from footfall.functions.ipv4 import network_of
 from footfall.operators.geo import (BLOCK_COLUMNS, geolocate_collapsed, longest_prefix,
                                     match_addresses)
 from footfall.operators.ranking import top_k
-from footfall.plans.access_logs import cohort_page_id
+from footfall.functions.text import extract_or_null
+from footfall.operators.catalog import join_on_any
+from footfall.plans.access_logs import STORAGE_OBJECT_KEY, cohort_page_id, s3_catalog_matches
 
 def zero() -> Column:
     return F.lit(0).cast("bigint")
@@ -367,3 +369,30 @@ def egress_country(storage: DataFrame, s3: DataFrame, geo: DataFrame) -> DataFra
             .groupBy("day", "cloud", "country")
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.coalesce(F.sum("bytes"), zero()).alias("bytes")))
+
+
+def collection_downloads_country(storage: DataFrame, s3: DataFrame, catalog: DataFrame,
+                                 geo: DataFrame) -> DataFrame:
+    """Downloads and bytes per day, catalog collection and country across both clouds.
+
+    Cloud Storage: successful GETs whose object names a catalog instance by
+    either id (as in bucket access); S3: successful object downloads matched by
+    file name (as in S3 downloads).  Each request counts once; the country is
+    the smallest matching block name, NULL when not IPv4 or unmatched.
+    """
+    g = (gcs_downloads(storage)
+         .withColumn("_key", extract_or_null(F.col("cs_object"), STORAGE_OBJECT_KEY))
+         .where(F.col("_key").isNotNull())
+         .select("time", F.col("c_ip").alias("ip"), F.col("sc_bytes").alias("bytes"), "_key"))
+    files = catalog.select("collection_id", "SOPInstanceUID", "crdc_instance_uuid")
+    g = join_on_any(g, "_key", files, ["SOPInstanceUID", "crdc_instance_uuid"]).select(
+        "time", "ip", "bytes", "collection_id")
+    a = s3_catalog_matches(s3.distinct(), catalog).select(
+        "time", F.col("remote_ip").alias("ip"), F.col("bytes_sent").alias("bytes"),
+        "collection_id")
+    located = geolocate_collapsed(g.unionByName(a), "ip", geo, {"country": "country_name"},
+                                  keep_invalid=True)
+    return (located.withColumn("day", F.to_date("time"))
+            .groupBy("day", "collection_id", "country")
+            .agg(F.count(F.lit(1)).alias("downloads"),
+                 F.coalesce(F.sum("bytes"), zero()).alias("bytes")))
