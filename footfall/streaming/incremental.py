@@ -224,7 +224,16 @@ def portal_logins_stream(spark: SparkSession, root: str, lateness: str = "1 hour
     target = target or os.path.join(output_root(spark), name)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        g = batch.select("remoteIp", F.col("_w.start").alias("_minute"), "_reqs")
+        # The emitted groups are computed once; a batch that closes no minute
+        # (the first one of a run, for instance) writes nothing.
+        g = batch.select("remoteIp", F.col("_w.start").alias("_minute"), "_reqs").persist()
+        try:
+            if not g.isEmpty():
+                write_minutes(g, batch_id)
+        finally:
+            g.unpersist()
+
+    def write_minutes(g: DataFrame, batch_id: int) -> None:
         found = logins_in_minute(g).distinct()
         logins = conform(geolocate_collapsed(found, "remoteIp", geo), PORTAL_LOGINS)
         logins = logins.withColumn("_minute", F.date_trunc("minute", "timestamp"))
