@@ -2,13 +2,14 @@
 
 Jobs never pick machine-local folders on a cluster: output tables and stream
 progress live under the folder the cluster names in ``spark.checkpoint.dir``
-(or under ``footfall.output.dir`` when that is set).  Only when neither is set,
-as in a local test session, a private folder is created for the session.
+(or under ``footfall.output.dir`` when that is set).  Where neither is set, a
+local session gets a private folder and a cluster session an error.
 """
 
 from __future__ import annotations
 
 import contextlib
+import contextvars
 import os
 import tempfile
 import uuid
@@ -53,13 +54,15 @@ def prepare(spark: SparkSession) -> None:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder; a private one only when the session has none."""
+    """The shared checkpoint folder; a private one only in a local session without it."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if sc.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         configured = tempfile.mkdtemp(prefix="footfall-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -86,7 +89,14 @@ def state_root(spark: SparkSession) -> str:
     return os.path.join(os.path.dirname(output_root(spark).rstrip("/")), "streams")
 
 
-_SCOPES: list[list[str]] = []
+#: Folders staged in the current scope; each thread has its own.
+_STAGED: contextvars.ContextVar[list[str] | None] = contextvars.ContextVar("staged", default=None)
+
+
+def fresh_folder(spark: SparkSession, name: str) -> str:
+    """A path in the shared area that no other call gets; nothing is created yet."""
+    base = os.path.join(os.path.dirname(output_root(spark).rstrip("/")), "stages")
+    return os.path.join(base, f"{name}-{uuid.uuid4().hex}")
 
 
 def stage(df: DataFrame, name: str = "stage") -> DataFrame:
@@ -100,11 +110,11 @@ def stage(df: DataFrame, name: str = "stage") -> DataFrame:
     scope ends.
     """
     spark = df.sparkSession
-    base = os.path.join(os.path.dirname(output_root(spark).rstrip("/")), "stages")
-    path = os.path.join(base, f"{name}-{uuid.uuid4().hex}")
+    path = fresh_folder(spark, name)
     df.write.parquet(path)
-    if _SCOPES:
-        _SCOPES[-1].append(path)
+    staged = _STAGED.get()
+    if staged is not None:
+        staged.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -116,11 +126,11 @@ def staging_scope(spark: SparkSession):
     a DataFrame that still reads a staged folder cannot run afterwards.
     """
     made: list[str] = []
-    _SCOPES.append(made)
+    token = _STAGED.set(made)
     try:
         yield
     finally:
-        _SCOPES.remove(made)
+        _STAGED.reset(token)
         for path in made:
             _remove(spark, path)
 
