@@ -103,11 +103,11 @@ def _signatures(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Rec
 
 def _candidates(signed: DataFrame) -> DataFrame:
     """Links that join all documents meeting in a table, without writing all pairs."""
-    halves = signed.select("doc_id", "right", F.explode("left").alias("half"))
+    halves = signed.select("doc_id", F.explode("left").alias("half"))
     # Only where a left group is shared can one of its tables be.
     shared = halves.groupBy("half").count().where("count > 1").select("half")
-    places = stage(halves.join(shared, "half").select(
-        "doc_id", F.col("half"), F.explode("right").alias("other")).select(
+    places = stage(halves.join(shared, "half").join(signed.select("doc_id", "right"), "doc_id").select(
+        "doc_id", "half", F.explode("right").alias("other")).select(
         "doc_id", F.xxhash64("half", "other").alias("place")), "places")
     met = stage(places.groupBy("place").agg(
         F.count("*").alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
@@ -129,7 +129,8 @@ def _linked(docs: DataFrame, families: DataFrame, size: int, percent: int) -> Da
         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).select(
         "doc_id", F.xxhash64("component", F.least("own", "other"),
                              F.greatest("own", "other")).alias("unit")), "units")
-    return docs.join(units, "doc_id").repartition("unit").sortWithinPartitions("unit").mapInArrow(
+    # The members of families grow with the corpus: the join is the same at every size.
+    return docs.hint("merge").join(units, "doc_id").repartition("unit").sortWithinPartitions("unit").mapInArrow(
         lambda batches: _compare(batches, size, percent), "high long, low long")
 
 
