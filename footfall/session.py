@@ -89,6 +89,8 @@ def state_root(spark: SparkSession) -> str:
     return os.path.join(os.path.dirname(output_root(spark).rstrip("/")), "streams")
 
 
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 #: Folders staged in the current scope; each thread has its own.
 _STAGED: contextvars.ContextVar[list[str] | None] = contextvars.ContextVar("staged", default=None)
 
@@ -107,11 +109,17 @@ def stage(df: DataFrame, name: str = "stage") -> DataFrame:
     upstream plan, and the data survives the loss of the executors that
     computed it.  Each call writes a new folder, so concurrent jobs never
     collide.  Inside :func:`staging_scope` the folder is removed when the
-    scope ends.
+    scope ends.  The write's shuffle files go as soon as it ends, so a long
+    chain of stages needs the disk of its largest one.
     """
     spark = df.sparkSession
     path = fresh_folder(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(_DROP_SHUFFLES)
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_DROP_SHUFFLES, before)
     staged = _STAGED.get()
     if staged is not None:
         staged.append(path)
