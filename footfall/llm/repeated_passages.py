@@ -48,7 +48,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
     originals = stage(copies.select("id").distinct(), "originals")
     halves = stage(docs.select("id", "text").mapInArrow(
         lambda batches: _stand_ins(batches, length), "id long, at int, n int, half long"), "halves")
-    again = halves.groupBy("half").count().where("count > 1").select("half")
+    again = stage(halves.groupBy("half").count().where("count > 1").select("half"), "again")
     extended = stage(halves.join(again, "half").groupBy("id").agg(
         F.collect_list(F.struct("at", "n")).alias("runs")).join(originals, "id"), "extended")
     # The text side is the larger one at every size, so neither side is sent to all tasks.
