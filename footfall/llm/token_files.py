@@ -167,7 +167,8 @@ def read_tokens(parts: DataFrame) -> DataFrame:
                     ["doc_id", "start", "n_tokens", "ids"])
                 done = stop
 
-    return parts.select("files", "width", "base").repartition("files").mapInArrow(
+    # One task for each part; a number that is given keeps small rows from being merged.
+    return parts.select("files", "width", "base").repartition(max(1, parts.count())).mapInArrow(
         read, "doc_id long, start long, n_tokens long, ids binary")
 
 
