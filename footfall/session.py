@@ -11,6 +11,7 @@ from __future__ import annotations
 import contextlib
 import contextvars
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -51,6 +52,21 @@ def prepare(spark: SparkSession) -> None:
     """Apply the settings a job needs to an existing session."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     checkpoint_dir(spark)
+    _send_package(spark)
+
+
+_SENT: set[str] = set()
+
+
+def _send_package(spark: SparkSession) -> None:
+    """Send this package to the session's tasks once, so that they can import it."""
+    sc = spark.sparkContext
+    if sc.applicationId not in _SENT:
+        package = os.path.dirname(os.path.abspath(__file__))
+        archive = os.path.join(tempfile.mkdtemp(prefix="footfall-package-"), "footfall")
+        sc.addPyFile(shutil.make_archive(archive, "zip", os.path.dirname(package),
+                                         os.path.basename(package)))
+        _SENT.add(sc.applicationId)
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
