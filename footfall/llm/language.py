@@ -109,7 +109,10 @@ def train(labelled: DataFrame, sample: int = 1000) -> LanguageModel:
     rarity = np.log((1 + total) / (1 + frequency)) + 1
     rarity[-1] = 0
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
-    chosen = labelled.withColumn("rank", rank).where(F.col("rank") <= sample).select("text", "lang")
+    # Twice the sample by hash, whatever a language's size, goes to the ranking.
+    share = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1 << 30)) / (1 << 30) * F.col("count")
+    chosen = labelled.join(labelled.groupBy("lang").count(), "lang").where(
+        share < 2 * sample).withColumn("rank", rank).where(F.col("rank") <= sample).select("text", "lang")
     rows = chosen.mapInArrow(_counted, "lang string, mark long, run array<int>, n array<int>").toArrow()
     return _fit(sorted(zip(rows["mark"].to_pylist(), rows["lang"].to_pylist(), (
         (np.array(run), np.array(n) / sum(n) * rarity[run])
