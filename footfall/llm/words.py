@@ -41,6 +41,11 @@ _BYTE = mix(np.arange(1, 257, dtype=np.uint64) * _ODD)
 _BYTE[_SPACE] = 0
 _BYTE_LOWER = _BYTE.copy()
 _BYTE_LOWER[ord("A"):ord("Z") + 1] = _BYTE[ord("a"):ord("z") + 1]
+#: Everything in ASCII but letters and digits, for words without punctuation.
+_MARKS = np.zeros(256, bool)
+_MARKS[[code for code in range(128) if not chr(code).isalnum()]] = True
+_BYTE_PLAIN = _BYTE_LOWER.copy()
+_BYTE_PLAIN[_MARKS] = 0
 _BASE = 0xD6E8FEB86659FD93
 _POWERS: dict[int, np.ndarray] = {}
 
@@ -80,10 +85,13 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def words_of(column: pa.Array | pa.ChunkedArray, lower: bool = False) -> Words:
-    """Find and hash the words of a text column; ``lower`` folds A-Z to a-z."""
+def words_of(column: pa.Array | pa.ChunkedArray, lower: bool = False, plain: bool = False) -> Words:
+    """Find and hash the words of a text column; ``lower`` folds A-Z to a-z.
+
+    With ``plain``, ASCII punctuation separates words too, and A-Z are folded.
+    """
     data, offsets = text_bytes(column)
-    inside = ~_SPACE[data]
+    inside = ~(_MARKS if plain else _SPACE)[data]
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
@@ -91,12 +99,12 @@ def words_of(column: pa.Array | pa.ChunkedArray, lower: bool = False) -> Words:
     begins[at] = inside[at]
     ends[at[1:] - 1] = inside[at[1:] - 1]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    return Words(data, offsets, start, end, _hash(data, start, end, lower),
+    return Words(data, offsets, start, end, _hash(data, start, end, _BYTE_PLAIN if plain else _BYTE_LOWER if lower else _BYTE),
                  np.searchsorted(start, offsets))
 
 
-def _hash(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bool) -> np.ndarray:
-    table, out, done = _BYTE_LOWER if lower else _BYTE, np.empty(len(start), np.uint64), 0
+def _hash(data: np.ndarray, start: np.ndarray, end: np.ndarray, table: np.ndarray) -> np.ndarray:
+    out, done = np.empty(len(start), np.uint64), 0
     while done < len(start):
         stop = max(done + 1, int(np.searchsorted(start, start[done] + CHUNK_BYTES)))
         low, high = start[done], end[stop - 1]
