@@ -109,14 +109,19 @@ def train(labelled: DataFrame, sample: int = 1000) -> LanguageModel:
     rarity = np.log((1 + total) / (1 + frequency)) + 1
     rarity[-1] = 0
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
-    # Twice the sample by hash, whatever a language's size, goes to the ranking.
+    # Twice the sample by hash, whatever a language's size, goes to the ranking.  The
+    # counts have a row for each language, as the model has, so tasks can hold them.
     share = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1 << 30)) / (1 << 30) * F.col("count")
-    chosen = labelled.join(labelled.groupBy("lang").count(), "lang").where(
+    chosen = labelled.join(F.broadcast(labelled.groupBy("lang").count()), "lang").where(
         share < 2 * sample).withColumn("rank", rank).where(F.col("rank") <= sample).select("text", "lang")
     rows = chosen.mapInArrow(_counted, "lang string, mark long, run array<int>, n array<int>").toArrow()
-    return _fit(sorted(zip(rows["mark"].to_pylist(), rows["lang"].to_pylist(), (
-        (np.array(run), np.array(n) / sum(n) * rarity[run])
-        for run, n in zip(rows["run"].to_pylist(), rows["n"].to_pylist()))), key=lambda r: r[:2]), rarity)
+    texts = []
+    for batch in rows.to_batches():
+        for row in range(batch.num_rows):
+            run, n = (batch[name][row].values.to_numpy() for name in ("run", "n"))
+            texts.append((batch["mark"][row].as_py(), batch["lang"][row].as_py(),
+                          (run, (n / n.sum() * rarity[run]).astype(np.float32))))
+    return _fit(sorted(texts, key=lambda text: text[:2]), rarity)
 
 
 def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,13 +165,16 @@ def _fit(rows: list, rarity: np.ndarray, rounds: int = 3, rate: float = 1.0, spa
         z, n = lead[:, at], power[:, at]
         return -np.sign(z) * np.maximum(np.abs(z) - sparse, 0) / ((1 + np.sqrt(n)) / rate + smooth)
 
-    texts = [(np.append(run, width - 1), np.append(10 * value, 1.0), languages.index(lang))
-             for _, lang, (run, value) in rows]
-    aside = texts[::5]
+    def text(row: tuple) -> tuple:
+        _, lang, (run, value) = row
+        return np.append(run, width - 1), np.append(10 * value, 1.0), languages.index(lang)
+
+    aside = rows[::5]
     for _ in range(rounds):
-        for place, (at, value, label) in enumerate(texts):
+        for place, row in enumerate(rows):
             if place % 5 == 0:
                 continue
+            at, value, label = text(row)
             now = weights(at)
             wrong = softmax(now @ value)
             wrong[label] -= 1
@@ -177,7 +185,7 @@ def _fit(rows: list, rarity: np.ndarray, rounds: int = 3, rate: float = 1.0, spa
     final = weights(slice(None))
     temperature = 1.0
     if aside:
-        margins = [(final[:, at] @ value, label) for at, value, label in aside]
+        margins = [(final[:, at] @ value, label) for at, value, label in map(text, aside)]
         temperature = min(np.geomspace(0.05, 20, 121), key=lambda t: -sum(
             np.log(max(softmax(m / t)[label], 1e-300)) for m, label in margins))
     bias = final[:, -1].copy()
