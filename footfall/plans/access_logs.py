@@ -299,14 +299,15 @@ def api_requests(api: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
 def api_errors(api: DataFrame) -> DataFrame:
     """API requests answered with a 4xx or 5xx status, per day, route category and status.
 
-    Routes under ``/v<n>/`` take the category rules of the successful calls;
-    routes no rule names (swagger included) fall in ``other``.
+    Routes under ``/v<n>/`` take the category rules of the successful calls; all
+    other requests, those without a URL included, fall in ``other``.
     """
     r = F.col("httpRequest")
-    rows = (api.where(r.status.between(400, 599) & r.requestUrl.rlike(API_ROUTE))
+    rows = (api.where(r.status.between(400, 599))
             .select("timestamp", r.status.alias("status"), r.requestUrl.alias("requestUrl"),
                     r.remoteIp.alias("remoteIp")))
-    return (rows.withColumn("apiRequestCategory", F.coalesce(api_category(), F.lit("other")))
+    category = F.when(F.col("requestUrl").rlike(API_ROUTE), api_category())
+    return (rows.withColumn("apiRequestCategory", F.coalesce(category, F.lit("other")))
             .withColumn("day", F.to_date("timestamp"))
             .groupBy("day", "apiRequestCategory", "status")
             .agg(F.count(F.lit(1)).alias("requests"),

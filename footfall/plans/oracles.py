@@ -391,7 +391,7 @@ WITH a AS (
          WHEN regexp_matches({_h('requestUrl')}, '^/v[0-9]+/users') THEN 'users'
          ELSE 'other' END AS apiRequestCategory
   FROM api_log
-  WHERE {_h('status')} BETWEEN 400 AND 599 AND regexp_matches({_h('requestUrl')}, '^/v[0-9]+/'))
+  WHERE {_h('status')} BETWEEN 400 AND 599)
 SELECT day, apiRequestCategory, status, count(*) AS requests,
        count(DISTINCT remoteIp) AS distinct_ips
 FROM a GROUP BY ALL

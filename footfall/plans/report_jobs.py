@@ -7,12 +7,16 @@ the latest full-history pull.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.plans import hits as hv
 from footfall.plans import reports as rp
 from footfall.plans.access_jobs import run_report
-from footfall.sources.sinks import conform, replace_table, run_all, write_day, write_day_counted
+from footfall.sources.sinks import (
+    conform, replace_table, run_all, table_dir, write_day, write_day_counted)
 from footfall.sources.tables import as_date, read_table, resolve_day
 from footfall.sources.typing import ddl_schema
 
@@ -118,8 +122,9 @@ def ga4_behavior_summary(spark: SparkSession, root: str, day=None) -> DataFrame:
 def ga4_audience_backfill(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     """GA4 audience rows for every day of ``[start, end]``, each day replaced.
 
-    Defaults to the whole span of landed GA4 audience pages.  Each day is
-    written to its own partition, so overlapping reruns keep one copy.
+    Defaults to the whole span of landed GA4 audience pages.  Every day is run
+    as the daily job runs it, so a day whose latest pull has no rows ends empty
+    and overlapping reruns keep one copy.
     """
     payloads = _payloads(spark, root)
     if start is None or end is None:
@@ -129,20 +134,15 @@ def ga4_audience_backfill(spark: SparkSession, root: str, start=None, end=None)
         end = span["b"] if end is None else end
     if start is None:
         return spark.createDataFrame([], GA4_AUDIENCE)
-    rows = compute_ga4_audience(spark, root, start, end)
-    out = rows.withColumn("day", rows["date"].cast("date"))
-    path = replace_partitions(out, "ga4_audience", "day")
-    return spark.read.schema(GA4_AUDIENCE).parquet(path).where(
-        f"day BETWEEN DATE'{as_date(start)}' AND DATE'{as_date(end)}'").drop("day")
-
-
-def replace_partitions(df: DataFrame, table: str, column: str) -> str:
-    """Overwrite exactly the partitions present in ``df`` (dynamic overwrite)."""
-    from footfall.sources.sinks import table_dir
-    path = table_dir(df.sparkSession, table)
-    (df.hint("rebalance", column).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path))
-    return path
+    start, end = as_date(start), as_date(end)
+    days = [start + dt.timedelta(days=n) for n in range((end - start).days + 1)]
+
+    def job(day: dt.date):
+        return lambda: write_day(compute_ga4_audience(spark, root, day), "ga4_audience", day)
+
+    run_all((day.isoformat(), job(day)) for day in days)
+    return spark.read.schema(GA4_AUDIENCE).parquet(table_dir(spark, "ga4_audience")).where(
+        F.col("day").between(F.lit(start), F.lit(end))).drop("day")
 
 
 def ga4_daily_run(spark: SparkSession, root: str, day=None) -> DataFrame:

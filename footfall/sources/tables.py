@@ -54,24 +54,25 @@ def read_log_days(spark: SparkSession, root: str, name: str, start, end) -> Data
         F.col("log_date").between(F.lit(as_date(start)), F.lit(as_date(end))))
 
 
-_LATEST_DAY: dict[tuple, dt.date] = {}
+#: Log entries land within this many days of their request.
+LANDING_DAYS = 7
 
 
 def latest_traffic_day(spark: SparkSession, root: str) -> dt.date:
     """The most recent UTC day with portal traffic: the default run date.
 
     Daily jobs measure "yesterday"; on landed data that is the last day that
-    has requests.  This is one partial aggregate over a single column, kept
-    for the same log files: a new or changed file is measured again.
+    has requests.  Only the newest shards are read: an entry cannot land before
+    its request, nor more than :data:`LANDING_DAYS` after it.
     """
     log = read_table(spark, root, "portal_log")
-    key = (log.semanticHash(), tuple(sorted(log.inputFiles())))
-    if key not in _LATEST_DAY:
-        row = log.agg(F.max(F.to_date("timestamp")).alias("d")).first()
-        if row is None or row["d"] is None:
-            raise ValueError(f"no portal traffic under {root}")
-        _LATEST_DAY[key] = row["d"]
-    return _LATEST_DAY[key]
+    newest = log.agg(F.max("log_date")).first()[0]
+    if newest is not None:
+        log = log.where(F.col("log_date") >= F.lit(newest - dt.timedelta(days=LANDING_DAYS)))
+    day = log.agg(F.max(F.to_date("timestamp"))).first()[0]
+    if day is None:
+        raise ValueError(f"no portal traffic under {root}")
+    return day
 
 
 def resolve_day(spark: SparkSession, root: str, day) -> dt.date:

@@ -162,7 +162,8 @@ def landing_page_views_stream(spark: SparkSession, root: str, lateness: str = "1
              .select(F.date_trunc("minute", "timestamp").alias("rounded_to_minute"),
                      r.remoteIp.alias("remoteIp"), r.requestUrl.alias("requestUrl"))
              .where(is_ipv4(F.col("remoteIp")))
-             .withWatermark("rounded_to_minute", lateness)
+             # A minute starts up to a minute before its requests.
+             .withWatermark("rounded_to_minute", f"{lateness} 1 minute")
              .dropDuplicates(["rounded_to_minute", "remoteIp", "requestUrl"]))
     name = stream_name("landing_page_views_stream", root)
     target = target or os.path.join(output_root(spark), name)
