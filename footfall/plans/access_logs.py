@@ -75,13 +75,17 @@ def cohorts_created(portal: DataFrame, geo: DataFrame) -> DataFrame:
 MANIFEST_ID_PATTERNS = (r"(?s)^.+?ids=([0-9]+)", r"(?s)^[^/]*/[^/]*/.*?/([0-9]+)")
 
 
+def is_manifest_download(url):
+    """The URL asks for a cohort's manifest."""
+    return (url.contains("/cohorts/") & (F.size(F.split(url, "/")) >= 4)
+            & (segment(url, 2) == "download_manifest"))
+
+
 def cohorts_downloaded(portal: DataFrame, geo: DataFrame) -> DataFrame:
     """Cohort manifest downloads with the cohort id and location."""
     r = F.col("httpRequest")
     url = r.requestUrl
-    is_manifest = (url.contains("/cohorts/") & (F.size(F.split(url, "/")) >= 4)
-                   & (segment(url, 2) == "download_manifest"))
-    rows = (portal.where(is_manifest)
+    rows = (portal.where(is_manifest_download(url))
             .select("timestamp", r.remoteIp.alias("remoteIp"), url.alias("requestUrl"),
                     r.responseSize.alias("responseSize"))
             .distinct()
@@ -148,8 +152,11 @@ LOGIN_CALLBACK = "/accounts/google/login/callback/"
 LANDING_AFTER_LOGIN = ("/cohorts/", "/users/")
 
 
-def login_candidates(portal: DataFrame) -> DataFrame:
-    """Requests that take part in a login sequence, from valid IPv4 addresses."""
+def login_candidates(portal: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Requests that take part in a login sequence, from valid IPv4 addresses.
+
+    ``extra`` names further columns of ``portal`` to carry along.
+    """
     r = F.col("httpRequest")
     url, method = r.requestUrl, r.requestMethod
     is_get = method == "GET"
@@ -158,7 +165,7 @@ def login_candidates(portal: DataFrame) -> DataFrame:
             | ((method == "POST") & (url == LOGIN_POST)))
     return (portal.where(cond)
             .select("timestamp", r.remoteIp.alias("remoteIp"),
-                    r.requestMethod.alias("requestMethod"), r.requestUrl.alias("requestUrl"))
+                    r.requestMethod.alias("requestMethod"), r.requestUrl.alias("requestUrl"), *extra)
             .where(is_ipv4(F.col("remoteIp"))))
 
 
@@ -200,14 +207,18 @@ def portal_logins(portal: DataFrame, geo: DataFrame, within_minute: bool = True,
 def logins_from_candidates(cand: DataFrame, geo: DataFrame, within_minute: bool = True,
                            max_latency: int = 3) -> DataFrame:
     """Logins among candidate requests (see :func:`portal_logins`), located."""
+    logins = unlocated_logins(cand, within_minute, max_latency)
+    return geolocate_collapsed(logins.distinct(), "remoteIp", geo).select(*LOGIN_COLUMNS)
+
+
+def unlocated_logins(cand: DataFrame, within_minute: bool = True, max_latency: int = 3,
+                     keys: Sequence[str] = ("remoteIp",)) -> DataFrame:
+    """Logins among candidate requests; a follow-up has the same ``keys``."""
     cand = cand.withColumn("_minute", F.date_trunc("minute", "timestamp"))
     values = ["timestamp", "requestUrl", "requestMethod"]
-    if within_minute:
-        rows = next_in_bucket(cand, ["remoteIp"], "_minute", LOGIN_ORDER, values)
-    else:
-        rows = next_across_buckets(cand, ["remoteIp"], "_minute", LOGIN_ORDER, values)
-    logins = logins_from_successors(_rename_successor(rows), max_latency).drop("_minute")
-    return geolocate_collapsed(logins.distinct(), "remoteIp", geo).select(*LOGIN_COLUMNS)
+    successor = next_in_bucket if within_minute else next_across_buckets
+    rows = successor(cand, keys, "_minute", LOGIN_ORDER, values)
+    return logins_from_successors(_rename_successor(rows), max_latency).drop("_minute")
 
 
 # ------------------------------------------------------------------------ viewer

@@ -6,7 +6,7 @@ import datetime as dt
 import json
 import os
 
-from footfall.plans import access_jobs, repos
+from footfall.plans import access_jobs, repos, usage_jobs
 from footfall.plans import reports as rp
 from footfall.sources.schemas import REPO_PAYLOADS, REPORT_PAYLOADS
 from footfall.sources.sinks import table_dir
@@ -142,3 +142,13 @@ def test_readers_and_writers(spark, sf001):
     append_rows(sample, "append_check")
     append_rows(sample, "append_check")
     assert spark.read.parquet(table_dir(spark, "append_check")).count() == 10
+
+
+def test_cohort_funnel_counts_the_addresses_of_the_daily_jobs(spark, sf001):
+    day = "2026-03-27"
+    opened, downloaded, logged_in = (
+        {r.remoteIp for r in job(spark, sf001, day).select("remoteIp").collect()}
+        for job in (access_jobs.cohorts_created, access_jobs.cohorts_downloaded, access_jobs.portal_logins))
+    row = usage_jobs.cohort_funnel_daily(spark, sf001).where(f"day = '{day}'").first()
+    assert tuple(row)[1:] == (len(opened), len(opened & downloaded), len(opened & downloaded & logged_in),
+                              len(downloaded), len(logged_in))
