@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from footfall.operators.ranking import newest_first_within_files
 from footfall.plans import access_logs as al
 from footfall.sources.sinks import conform, replace_table, run_all, write_day, write_day_counted
-from footfall.sources.tables import (day_range, read_log_shard, read_table, resolve_day)
+from footfall.sources.tables import as_date, day_range, read_log_shard, read_table, resolve_day
 from footfall.sources.typing import ddl_schema
 
 LANDING_PAGE_VIEWS = ddl_schema(
@@ -99,7 +99,9 @@ def compute_viewer_hits(spark, root, day, host: str = al.VIEWER_HOST) -> DataFra
 
 
 def compute_api_calls(spark, root, day) -> DataFrame:
-    api = read_table(spark, root, "api_log").where(day_range(F.col("timestamp"), day))
+    # An entry cannot land before its request, so older shards are not opened.
+    api = read_table(spark, root, "api_log").where(
+        day_range(F.col("timestamp"), day) & (F.col("log_date") >= F.lit(as_date(day))))
     return conform(al.api_calls(api, _geo(spark, root)), API_CALLS)
 
 
@@ -236,6 +238,32 @@ def access_logs_daily_run(spark: SparkSession, root: str, day=None) -> DataFrame
     return run_report(spark, [(name, day, rows) for name, rows in written])
 
 
+def access_logs_backfill(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Run the eight daily access-log jobs for every day from ``start`` to ``end``.
+
+    Defaults to the days that the request logs landed on.  Each day is run as the
+    daily job runs it and replaced, also where it has no rows now; other days stay
+    as they are.  Reports the rows written per day and table.
+    """
+    if start is None or end is None:
+        landed = [read_table(spark, root, name).agg(F.min("log_date"), F.max("log_date")).first()
+                  for name in ("portal_log", "viewer_log", "api_log")]
+        start = start or min((low for low, _ in landed if low), default=None)
+        end = end or max((high for _, high in landed if high), default=None)
+    if start is None:
+        return run_report(spark, []).select("run_date", "table_name", "rows_written")
+    first, last = as_date(start), as_date(end)
+    days = [first + dt.timedelta(days=n) for n in range((last - first).days + 1)]
+
+    def job(name: str, day: dt.date):
+        return lambda: write_day_counted(_compute_sorted(name, spark, root, day), name, day)
+
+    runs = [(name, day) for day in days for name in DAILY_COMPUTE]
+    written = run_all((name, job(name, day)) for name, day in runs)
+    return run_report(spark, [(name, day, rows) for (name, day), (_, rows) in zip(runs, written)]).select(
+        "run_date", "table_name", "rows_written")
+
+
 def run_report(spark: SparkSession, counts: list[tuple[str, dt.date, int]]) -> DataFrame:
     """The per-table row counts of a run, as a small DataFrame."""
     return spark.createDataFrame(counts, RUN_REPORT)

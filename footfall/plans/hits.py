@@ -35,10 +35,18 @@ HIT_ORDER = ("hit_time", "hit_id")
 SESSION = ("property_id", "client_id", "session_start")
 
 
-def unique_hits(hits: DataFrame) -> DataFrame:
-    """Each hit once.  Repeated deliveries are identical rows sharing ``hit_id``,
-    so a hash-aggregated ``distinct`` removes them."""
-    return hits.distinct()
+#: What sessions need of a hit.
+SESSION_COLUMNS = (*CLIENT, "hit_time", "event_name", "page_path", "traffic_source",
+                   "traffic_medium", "country")
+
+
+def unique_hits(hits: DataFrame, columns: Sequence[str] = SESSION_COLUMNS) -> DataFrame:
+    """Each hit once, with ``hit_id`` and ``columns``.
+
+    Repeated deliveries are identical rows sharing ``hit_id``, so a hash-aggregated
+    ``distinct`` removes them; only the columns named are read and shuffled.
+    """
+    return hits.select("hit_id", *columns).distinct()
 
 
 def seconds_between(start: Column, end: Column) -> Column:
@@ -147,7 +155,8 @@ def behavior_report(hits: DataFrame, gap_minutes: int = 30) -> DataFrame:
     the last view adds 0.  Entrances, exits and bounces come from each
     session's first and last view, found by aggregation.
     """
-    assigned = assign_sessions(unique_hits(hits), gap_minutes)
+    columns = (*CLIENT, "hit_time", "event_name", "page_path", "page_title")
+    assigned = assign_sessions(unique_hits(hits, columns), gap_minutes)
     # The views feed three branches; writing them once keeps each branch from
     # recomputing the sessions.
     views = stage(assigned.where(F.col("event_name") == "page_view")
@@ -190,8 +199,9 @@ def behavior_report(hits: DataFrame, gap_minutes: int = 30) -> DataFrame:
             .agg(*[F.sum(m).alias(m) for m in metrics]))
 
 
-def page_views(hits: DataFrame) -> DataFrame:
-    return unique_hits(hits).where(F.col("event_name") == "page_view")
+def page_views(hits: DataFrame, item: str = "page_path") -> DataFrame:
+    """Page views with visitor, time and ``item``, each hit once."""
+    return unique_hits(hits.where(F.col("event_name") == "page_view"), (*CLIENT, "hit_time", item))
 
 
 def daily_page_traffic(hits: DataFrame) -> DataFrame:
@@ -206,7 +216,7 @@ def trailing_top(hits: DataFrame, item: str, day, days: int = 14, k: int = 10) -
     """Top ``k`` items per property over the ``days`` days ending on ``day``."""
     end = as_date(day) + dt.timedelta(days=1)
     start = end - dt.timedelta(days=days)
-    window = page_views(hits).where(
+    window = page_views(hits, item).where(
         (F.col("hit_time") >= F.lit(start).cast("timestamp"))
         & (F.col("hit_time") < F.lit(end).cast("timestamp"))
         & F.col(item).isNotNull())

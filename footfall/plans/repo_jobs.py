@@ -55,6 +55,10 @@ CONTRIBUTOR_LEADERBOARD = ddl_schema(
 REPO_REFERRER_TREND = ddl_schema(
     "repo string, pull_date date, referrer string, referrer_count_all bigint, "
     "previous_pull_date date, previous_count_all bigint, change bigint")
+REPO_NEW_STARS_FORKS = ddl_schema("repo string, kind string, name string, happened_at timestamp")
+REPO_OVERVIEW = ddl_schema(
+    "repo string, privacy string, last_listed date, stars bigint, forks bigint, "
+    "contributors bigint, commits bigint, clones bigint, views bigint")
 WEEKLY_COMMIT_ACTIVITY = ddl_schema(
     "repo string, author_login string, week date, additions bigint, deletions bigint, "
     "commits bigint")
@@ -200,6 +204,31 @@ def contributor_leaderboard(spark: SparkSession, root: str, pull_date=None) -> D
     return conform(repos.contributor_leaderboard(weeks, p), CONTRIBUTOR_LEADERBOARD)
 
 
+def _last_pull(payloads: DataFrame) -> dt.date | None:
+    return payloads.agg(F.max(F.to_date("pulled_at"))).first()[0]
+
+
+def repo_new_stars_forks(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """Stars of the previous day and forks of the previous full week, added to their histories."""
+    payloads = _payloads(spark, root)
+    run_date = run_date or _last_pull(payloads.where(F.col("endpoint").isin("stargazers", "forks")))
+    if run_date is None:
+        return spark.createDataFrame([], REPO_NEW_STARS_FORKS)
+    run_date = as_date(run_date)
+    stars, forks = (conform(rows, REPO_NEW_STARS_FORKS) for rows in repos.new_followers(payloads, run_date))
+    monday = run_date - dt.timedelta(days=run_date.weekday() + 7)
+    return write_day(stars, "repo_new_stars", run_date - dt.timedelta(days=1)).unionByName(
+        write_day(forks, "repo_new_forks", monday, partition="week"))
+
+
+def repo_overview(spark: SparkSession, root: str, extra: Sequence[str] = ()) -> DataFrame:
+    """Privacy, followers, commits and traffic of every known repository; the table is replaced."""
+    payloads = _payloads(spark, root)
+    # Without any pull the date does not matter.
+    rows = repos.overview(payloads, _last_pull(payloads) or dt.date.min, extra)
+    return replace_table(conform(rows, REPO_OVERVIEW), "repo_overview")
+
+
 def repo_referrer_trend(spark: SparkSession, root: str) -> DataFrame:
     """Referrer counts per repository and daily snapshot, with the change since the last one."""
     return conform(repos.referrer_trend(_payloads(spark, root)), REPO_REFERRER_TREND)

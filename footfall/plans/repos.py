@@ -239,6 +239,58 @@ def star_history(stars: DataFrame) -> DataFrame:
     return daily.withColumn("cumulative_stars", F.sum("new_stars").over(w))
 
 
+def new_followers(payloads: DataFrame, run_date) -> tuple[DataFrame, DataFrame]:
+    """Stars of the day before ``run_date`` and forks of the last full week (from Monday)."""
+    run_date = as_date(run_date)
+    monday = run_date - dt.timedelta(days=run_date.weekday())
+
+    def between(rows: DataFrame, kind: str, name: str, text: str, start, end) -> DataFrame:
+        happened = parse_iso_instant(F.col(text))
+        return (rows.select("repo", F.lit(kind).alias("kind"), F.col(name).alias("name"),
+                            happened.alias("happened_at"))
+                .where((F.col("happened_at") >= F.lit(start).cast("timestamp"))
+                       & (F.col("happened_at") < F.lit(end).cast("timestamp"))).distinct())
+
+    return (between(stargazers(payloads, run_date), "star", "user_login", "starred_at",
+                    run_date - dt.timedelta(days=1), run_date),
+            between(forks(payloads, run_date), "fork", "full_name", "created_at",
+                    monday - dt.timedelta(days=7), monday))
+
+
+def overview(payloads: DataFrame, pull_date, extra: Sequence[str] = ()) -> DataFrame:
+    """One row per repository that was listed, pulled or named in ``extra``.
+
+    A repository that no listing has is public if named in ``extra``, else private.
+    """
+    listed = (valid_payloads(payloads, "repositories")
+              .select("pulled_at", F.inline(decode_repo_body("repositories", F.col("body"))))
+              .where(F.col("full_name").isNotNull()).groupBy(F.col("full_name").alias("repo"))
+              .agg(F.max(F.to_date("pulled_at")).alias("last_listed"),
+                   F.max_by(F.coalesce("private", F.lit(False)), "pulled_at").alias("private")))
+    pulled = payloads.where("endpoint <> 'repositories' AND http_status = 200").select(
+        F.col("entity").alias("repo")).distinct()
+    named = payloads.sparkSession.createDataFrame([(name, True) for name in extra], "repo string, named boolean")
+    weeks = contributor_weeks(payloads, pull_date).groupBy("repo").agg(
+        F.count_distinct(F.when(F.col("c") > 0, F.col("login"))).alias("contributors"),
+        F.sum("c").alias("commits"))
+
+    def history(endpoint: str) -> DataFrame:
+        return traffic_history(payloads, endpoint, endpoint, "uniques").groupBy("repo").agg(
+            F.sum(endpoint).alias(endpoint))
+
+    rows = listed
+    for part in (pulled, named, weeks, history("clones"), history("views"),
+                 stargazers(payloads, pull_date).groupBy("repo").agg(F.count(F.lit(1)).alias("stars")),
+                 forks(payloads, pull_date).groupBy("repo").agg(F.count(F.lit(1)).alias("forks"))):
+        rows = rows.unionByName(part, allowMissingColumns=True)
+    private = F.coalesce(F.max("private"), F.max("named").isNull())
+    return rows.groupBy("repo").agg(
+        F.when(private, "private").otherwise("public").alias("privacy"),
+        F.max("last_listed").alias("last_listed"),
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c)
+          for c in ("stars", "forks", "contributors", "commits", "clones", "views")])
+
+
 def contributor_leaderboard(weeks: DataFrame, pull_date, days: int = 84,
                             k: int = 5) -> DataFrame:
     """Top contributors per repository by commits over the weeks before a date."""
@@ -256,7 +308,8 @@ def contributor_leaderboard(weeks: DataFrame, pull_date, days: int = 84,
 
 def weekly_commit_activity(commits: DataFrame) -> DataFrame:
     """Additions, deletions and commits per repository, author and Sunday week."""
-    once = commits.distinct()
+    once = commits.select("sha", "repo", "author_login", "committed_at", "additions",
+                          "deletions").distinct()
     return (once.withColumn("week", week_start_sunday(F.to_date("committed_at")))
             .groupBy("repo", "author_login", "week")
             .agg(F.sum("additions").alias("additions"), F.sum("deletions").alias("deletions"),

@@ -19,7 +19,8 @@ from footfall.operators.geo import (BLOCK_COLUMNS, geolocate_collapsed, longest_
 from footfall.operators.ranking import top_k
 from footfall.functions.text import extract_or_null
 from footfall.operators.catalog import join_on_any
-from footfall.plans.access_logs import STORAGE_OBJECT_KEY, cohort_page_id, s3_catalog_matches
+from footfall.plans.access_logs import (S3_DOWNLOAD_OPERATION, S3_OK_STATUS, STORAGE_OBJECT_KEY,
+                                        cohort_page_id, s3_catalog_matches)
 
 def zero() -> Column:
     return F.lit(0).cast("bigint")
@@ -111,8 +112,15 @@ def bucket_collections(access: DataFrame) -> DataFrame:
 
 def gcs_downloads(storage: DataFrame) -> DataFrame:
     """Successful GET requests of the Cloud Storage log, each request once."""
-    return (storage.distinct()
-            .where((F.col("cs_method") == "GET") & F.col("sc_status").isin(200, 206)))
+    return (storage.where((F.col("cs_method") == "GET") & F.col("sc_status").isin(200, 206))
+            .select("s_request_id", "time", "c_ip", "cs_bucket", "cs_object", "sc_bytes").distinct())
+
+
+def s3_requests(s3: DataFrame) -> DataFrame:
+    """Successful object downloads of the S3 log, each request once."""
+    return (s3.where((F.col("operation") == S3_DOWNLOAD_OPERATION)
+                     & F.col("http_status").isin(*S3_OK_STATUS))
+            .select("request_id", "time", "bucket", "remote_ip", "bytes_sent").distinct())
 
 
 def egress(storage: DataFrame, s3: DataFrame) -> DataFrame:
@@ -121,9 +129,7 @@ def egress(storage: DataFrame, s3: DataFrame) -> DataFrame:
                                       F.col("cs_bucket").alias("bucket"), "time",
                                       F.col("sc_bytes").alias("bytes"),
                                       F.col("c_ip").alias("ip"))
-    a = (s3.distinct()
-         .where((F.col("operation") == "REST.GET.OBJECT")
-                & F.col("http_status").isin("200", "206"))
+    a = (s3_requests(s3)
          .select(F.lit("s3").alias("cloud"), "bucket", "time",
                  F.col("bytes_sent").alias("bytes"), F.col("remote_ip").alias("ip")))
     return (g.unionByName(a).withColumn("day", F.to_date("time"))
@@ -358,9 +364,7 @@ def egress_country(storage: DataFrame, s3: DataFrame, geo: DataFrame) -> DataFra
     """
     g = gcs_downloads(storage).select(F.lit("gcs").alias("cloud"), "time",
                                       F.col("sc_bytes").alias("bytes"), F.col("c_ip").alias("ip"))
-    a = (s3.distinct()
-         .where((F.col("operation") == "REST.GET.OBJECT")
-                & F.col("http_status").isin("200", "206"))
+    a = (s3_requests(s3)
          .select(F.lit("s3").alias("cloud"), "time", F.col("bytes_sent").alias("bytes"),
                  F.col("remote_ip").alias("ip")))
     located = geolocate_collapsed(g.unionByName(a), "ip", geo, {"country": "country_name"},
@@ -387,7 +391,9 @@ def collection_downloads_country(storage: DataFrame, s3: DataFrame, catalog: Dat
     files = catalog.select("collection_id", "SOPInstanceUID", "crdc_instance_uuid")
     g = join_on_any(g, "_key", files, ["SOPInstanceUID", "crdc_instance_uuid"]).select(
         "time", "ip", "bytes", "collection_id")
-    a = s3_catalog_matches(s3.distinct(), catalog).select(
+    a = s3_catalog_matches(s3.select(
+        "request_id", "time", "bucket", "remote_ip", "http_status", "operation", "object_size",
+        "bytes_sent", "request_uri").distinct(), catalog).select(
         "time", F.col("remote_ip").alias("ip"), F.col("bytes_sent").alias("bytes"),
         "collection_id")
     located = geolocate_collapsed(g.unionByName(a), "ip", geo, {"country": "country_name"},
