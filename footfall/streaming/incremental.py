@@ -64,7 +64,9 @@ def read_stream(spark: SparkSession, root: str, name: str,
 
 def stream_name(name: str, root: str) -> str:
     """Name of a stream's progress and sink folders, specific to its source folder."""
-    digest = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
+    # A URI names the same folder from everywhere; a local path may be relative.
+    source = root.rstrip("/") if "://" in root else os.path.abspath(root)
+    digest = hashlib.sha1(source.encode()).hexdigest()[:12]
     return f"{name}-{digest}"
 
 

@@ -123,3 +123,9 @@ def test_daily_traffic_stream_restart(spark, sf001, landing):
     got = st.daily_traffic_stream(spark, landing, checkpoint=ck, target=out)
     want = hv.daily_page_traffic(st.on_time(hits, "hit_time", "received_at", "2 days"))
     assert rows(got) == rows(want.select(*got.columns))
+
+
+def test_progress_of_a_remote_source_does_not_depend_on_the_working_directory(tmp_path, monkeypatch):
+    here = st.stream_name("hits", "s3a://landed/logs")
+    monkeypatch.chdir(tmp_path)
+    assert st.stream_name("hits", "s3a://landed/logs/") == here
