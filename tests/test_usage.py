@@ -44,3 +44,16 @@ def test_service_reach(spark):
     assert sorted(map(tuple, got)) == [
         (one, "all", 1, 1, 1, 1), (one, "portal", 1, 1, 1, 1), (two, "all", 3, 1, 0, 1),
         (two, "portal", 2, 1, 0, 1), (two, "s3", 1, 1, 1, 1)]
+
+
+def test_new_followers_are_those_of_the_day_and_week_before(spark, sf001):
+    run = repo_jobs._last_pull(repo_jobs._payloads(spark, sf001).where("endpoint IN ('stargazers', 'forks')"))
+    monday = run - dt.timedelta(days=run.weekday())
+    day, week = str(run - dt.timedelta(days=1)), str(monday - dt.timedelta(days=7))
+    want = {(r.repo, "star", r.user_login) for r in repo_jobs.repo_stargazers(spark, sf001, run).collect()
+            if r.starred_at[:10] == day}
+    want |= {(r.repo, "fork", r.full_name) for r in repo_jobs.repo_forks(spark, sf001, run).collect()
+             if week <= r.created_at[:10] < str(monday)}
+    for _ in range(2):  # a rerun replaces the same day and week
+        got = [tuple(r)[:3] for r in repo_jobs.repo_new_stars_forks(spark, sf001).collect()]
+        assert want and sorted(got) == sorted(want)
