@@ -149,7 +149,7 @@ def _compute_sorted(name: str, spark: SparkSession, root: str, day) -> DataFrame
 
 def _daily(name: str, spark: SparkSession, root: str, day) -> DataFrame:
     day = resolve_day(spark, root, day)
-    return write_day(_compute_sorted(name, spark, root, day), name, day)
+    return write_day(_compute_sorted(name, spark, root, day), root, name, day)
 
 
 def landing_page_views(spark: SparkSession, root: str, day=None) -> DataFrame:
@@ -194,7 +194,7 @@ def bucket_access(spark: SparkSession, root: str, day=None) -> DataFrame:
 
 def s3_downloads(spark: SparkSession, root: str) -> DataFrame:
     """All-history S3 downloads of catalog files, located; the table is rebuilt."""
-    return replace_table(compute_s3_downloads(spark, root), "s3_downloads")
+    return replace_table(compute_s3_downloads(spark, root), root, "s3_downloads")
 
 
 def portal_logins_unbucketed(spark: SparkSession, root: str, day=None) -> DataFrame:
@@ -232,7 +232,7 @@ def access_logs_daily_run(spark: SparkSession, root: str, day=None) -> DataFrame
     day = resolve_day(spark, root, day)
 
     def job(name: str):
-        return lambda: write_day_counted(_compute_sorted(name, spark, root, day), name, day)
+        return lambda: write_day_counted(_compute_sorted(name, spark, root, day), root, name, day)
 
     written = run_all((name, job(name)) for name in DAILY_COMPUTE)
     return run_report(spark, [(name, day, rows) for name, rows in written])
@@ -256,7 +256,7 @@ def access_logs_backfill(spark: SparkSession, root: str, start=None, end=None) -
     days = [first + dt.timedelta(days=n) for n in range((last - first).days + 1)]
 
     def job(name: str, day: dt.date):
-        return lambda: write_day_counted(_compute_sorted(name, spark, root, day), name, day)
+        return lambda: write_day_counted(_compute_sorted(name, spark, root, day), root, name, day)
 
     runs = [(name, day) for day in days for name in DAILY_COMPUTE]
     written = run_all((name, job(name, day)) for name, day in runs)

@@ -68,7 +68,7 @@ def behavior_from_hits(spark: SparkSession, root: str) -> DataFrame:
     """
     with staging_scope(spark):
         return replace_table(conform(hv.behavior_report(_hits(spark, root)), BEHAVIOR_FROM_HITS),
-                             "behavior_from_hits")
+                             root, "behavior_from_hits")
 
 
 def top_referrers_14d(spark: SparkSession, root: str, day=None) -> DataFrame:

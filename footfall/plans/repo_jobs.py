@@ -11,11 +11,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from footfall.plans import repos
 from footfall.plans.access_jobs import run_report
-from footfall.sources.sinks import (conform, replace_table, replace_table_counted, run_all,
-                                    write_day, write_day_counted)
+from footfall.sources.sinks import (conform, read_output, replace_table, replace_table_counted,
+                                    run_all, write_day, write_day_counted)
 from footfall.sources.tables import as_date, read_table, resolve_day
 from footfall.sources.typing import ddl_schema
 
@@ -74,8 +75,10 @@ def _pull_date(spark: SparkSession, root: str, pull_date) -> dt.date:
     return resolve_day(spark, root, None) + dt.timedelta(days=1)
 
 
-def compute_repositories(spark, root, pull_date, extra: Sequence[str] = ()) -> DataFrame:
-    return conform(repos.repositories(_payloads(spark, root), pull_date, extra), REPOSITORIES)
+def compute_repositories(spark, root, pull_date, extra: Sequence[str] = (),
+                         private_extra: Sequence[str] = ()) -> DataFrame:
+    return conform(repos.repositories(_payloads(spark, root), pull_date, extra, private_extra),
+                   REPOSITORIES)
 
 
 def compute_repo_clones(spark, root, day) -> DataFrame:
@@ -109,77 +112,88 @@ def compute_rejects(spark, root, pulled_on=None) -> DataFrame:
 
 
 def repositories(spark: SparkSession, root: str, pull_date=None,
-                 extra: Sequence[str] = ()) -> DataFrame:
-    """Repository dimension with organization and privacy; the table is replaced."""
+                 extra: Sequence[str] = (), private_extra: Sequence[str] = ()) -> DataFrame:
+    """Repository dimension with organization and privacy; the table is replaced.
+
+    ``extra`` adds repositories (``org/name``) that no listing has; those also in
+    ``private_extra`` are private.
+    """
     p = _pull_date(spark, root, pull_date)
-    return replace_table(compute_repositories(spark, root, p, extra), "repositories")
+    return replace_table(compute_repositories(spark, root, p, extra, private_extra), root,
+                         "repositories")
 
 
 def repo_clones(spark: SparkSession, root: str, day=None) -> DataFrame:
     """Clone counts of a day per repository, from the next day's pull."""
     day = resolve_day(spark, root, day)
-    return write_day(compute_repo_clones(spark, root, day), "repo_clones", day)
+    return write_day(compute_repo_clones(spark, root, day), root, "repo_clones", day)
 
 
 def repo_views(spark: SparkSession, root: str, day=None) -> DataFrame:
     """View counts of a day per repository, from the next day's pull."""
     day = resolve_day(spark, root, day)
-    return write_day(compute_repo_views(spark, root, day), "repo_views", day)
+    return write_day(compute_repo_views(spark, root, day), root, "repo_views", day)
+
+
+def _merge_history(spark: SparkSession, root: str, found: DataFrame, table: str,
+                   schema: StructType) -> DataFrame:
+    stored = read_output(spark, root, table, schema)
+    return replace_table(repos.merged_history(stored, conform(found, schema)), root, table)
 
 
 def repo_clones_backfill(spark: SparkSession, root: str) -> DataFrame:
-    """Full clone history from every landed pull, latest complete figure per day.
+    """Clone history: the latest complete figure of every repository and day.
 
-    Recomputing from all landed pulls and replacing the table is the upsert:
-    every (repository, day) keeps the figure of its latest complete pull.
+    All landed pulls are merged into the stored history, so days whose pulls
+    are no longer there stay.
     """
-    df = repos.traffic_history(_payloads(spark, root), "clones", "clone_count",
-                               "unique_clone_count")
-    return replace_table(conform(df, REPO_CLONES), "repo_clones_history")
+    found = repos.traffic_history(_payloads(spark, root), "clones", "clone_count",
+                                  "unique_clone_count")
+    return _merge_history(spark, root, found, "repo_clones_history", REPO_CLONES)
 
 
 def repo_views_backfill(spark: SparkSession, root: str) -> DataFrame:
-    """Full view history from every landed pull, latest complete figure per day."""
-    df = repos.traffic_history(_payloads(spark, root), "views", "views_count",
-                               "unique_view_count")
-    return replace_table(conform(df, REPO_VIEWS), "repo_views_history")
+    """View history, kept in the way of :func:`repo_clones_backfill`."""
+    found = repos.traffic_history(_payloads(spark, root), "views", "views_count",
+                                  "unique_view_count")
+    return _merge_history(spark, root, found, "repo_views_history", REPO_VIEWS)
 
 
 def repo_top_referrers(spark: SparkSession, root: str, pull_date=None) -> DataFrame:
     """Snapshot of each repository's top referrers from one day's pull."""
     p = _pull_date(spark, root, pull_date)
-    return write_day(compute_top_referrers(spark, root, p), "repo_top_referrers", p)
+    return write_day(compute_top_referrers(spark, root, p), root, "repo_top_referrers", p)
 
 
 def repo_top_paths(spark: SparkSession, root: str, pull_date=None) -> DataFrame:
     """Snapshot of each repository's top paths from one day's pull."""
     p = _pull_date(spark, root, pull_date)
-    return write_day(compute_top_paths(spark, root, p), "repo_top_paths", p)
+    return write_day(compute_top_paths(spark, root, p), root, "repo_top_paths", p)
 
 
 def repo_contributor_weeks(spark: SparkSession, root: str, pull_date=None) -> DataFrame:
     """Weekly contributor statistics from the latest pull; the table is replaced."""
     p = _pull_date(spark, root, pull_date)
-    return replace_table(compute_contributor_weeks(spark, root, p), "repo_contributor_weeks")
+    return replace_table(compute_contributor_weeks(spark, root, p), root, "repo_contributor_weeks")
 
 
 def repo_stargazers(spark: SparkSession, root: str, pull_date=None) -> DataFrame:
     """Who starred each repository and when, from every page of the latest pull."""
     p = _pull_date(spark, root, pull_date)
     df = conform(repos.stargazers(_payloads(spark, root), p), REPO_STARGAZERS)
-    return write_day(df, "repo_stargazers", p, partition="pulled")
+    return write_day(df, root, "repo_stargazers", p, partition="pulled")
 
 
 def repo_forks(spark: SparkSession, root: str, pull_date=None) -> DataFrame:
     """Direct forks with their owners, from every page of the latest pull."""
     p = _pull_date(spark, root, pull_date)
     df = conform(repos.forks(_payloads(spark, root), p), REPO_FORKS)
-    return write_day(df, "repo_forks", p, partition="pulled")
+    return write_day(df, root, "repo_forks", p, partition="pulled")
 
 
 def repo_payload_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine of every landed response that cannot be used, with the reason."""
-    return replace_table(compute_rejects(spark, root), "repo_payload_rejects")
+    return replace_table(compute_rejects(spark, root), root, "repo_payload_rejects")
 
 
 def repo_traffic_weekly(spark: SparkSession, root: str) -> DataFrame:
@@ -217,8 +231,8 @@ def repo_new_stars_forks(spark: SparkSession, root: str, run_date=None) -> DataF
     run_date = as_date(run_date)
     stars, forks = (conform(rows, REPO_NEW_STARS_FORKS) for rows in repos.new_followers(payloads, run_date))
     monday = run_date - dt.timedelta(days=run_date.weekday() + 7)
-    return write_day(stars, "repo_new_stars", run_date - dt.timedelta(days=1)).unionByName(
-        write_day(forks, "repo_new_forks", monday, partition="week"))
+    return write_day(stars, root, "repo_new_stars", run_date - dt.timedelta(days=1)).unionByName(
+        write_day(forks, root, "repo_new_forks", monday, partition="week"))
 
 
 def repo_overview(spark: SparkSession, root: str, extra: Sequence[str] = ()) -> DataFrame:
@@ -226,7 +240,7 @@ def repo_overview(spark: SparkSession, root: str, extra: Sequence[str] = ()) ->
     payloads = _payloads(spark, root)
     # Without any pull the date does not matter.
     rows = repos.overview(payloads, _last_pull(payloads) or dt.date.min, extra)
-    return replace_table(conform(rows, REPO_OVERVIEW), "repo_overview")
+    return replace_table(conform(rows, REPO_OVERVIEW), root, "repo_overview")
 
 
 def repo_referrer_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -250,19 +264,19 @@ def repo_activity_daily_run(spark: SparkSession, root: str, day=None) -> DataFra
     pull = day + dt.timedelta(days=1)
     tasks = [
         ("repositories", lambda: replace_table_counted(
-            compute_repositories(spark, root, pull), "repositories")),
+            compute_repositories(spark, root, pull), root, "repositories")),
         ("repo_clones", lambda: write_day_counted(
-            compute_repo_clones(spark, root, day), "repo_clones", day)),
+            compute_repo_clones(spark, root, day), root, "repo_clones", day)),
         ("repo_views", lambda: write_day_counted(
-            compute_repo_views(spark, root, day), "repo_views", day)),
+            compute_repo_views(spark, root, day), root, "repo_views", day)),
         ("repo_top_referrers", lambda: write_day_counted(
-            compute_top_referrers(spark, root, pull), "repo_top_referrers", pull)),
+            compute_top_referrers(spark, root, pull), root, "repo_top_referrers", pull)),
         ("repo_top_paths", lambda: write_day_counted(
-            compute_top_paths(spark, root, pull), "repo_top_paths", pull)),
+            compute_top_paths(spark, root, pull), root, "repo_top_paths", pull)),
         ("repo_contributor_weeks", lambda: replace_table_counted(
-            compute_contributor_weeks(spark, root, pull), "repo_contributor_weeks")),
+            compute_contributor_weeks(spark, root, pull), root, "repo_contributor_weeks")),
         ("repo_payload_rejects", lambda: write_day_counted(
-            compute_rejects(spark, root, pull), "repo_payload_rejects_daily", pull,
+            compute_rejects(spark, root, pull), root, "repo_payload_rejects_daily", pull,
             partition="pulled")),
     ]
     written = run_all(tasks)

@@ -10,13 +10,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from footfall.plans import hits as hv
 from footfall.plans import reports as rp
 from footfall.plans.access_jobs import run_report
 from footfall.sources.sinks import (
-    conform, replace_table, run_all, table_dir, write_day, write_day_counted)
+    conform, new_run, replace_table, run_all, write_day, write_day_counted)
 from footfall.sources.tables import as_date, read_table, resolve_day
 from footfall.sources.typing import ddl_schema
 
@@ -96,7 +95,7 @@ GA4_DAILY = {
 
 def _ga4_daily(name: str, spark: SparkSession, root: str, day) -> DataFrame:
     day = resolve_day(spark, root, day)
-    return write_day(GA4_DAILY[name](spark, root, day), name, day)
+    return write_day(GA4_DAILY[name](spark, root, day), root, name, day)
 
 
 def ga4_audience(spark: SparkSession, root: str, day=None) -> DataFrame:
@@ -138,11 +137,14 @@ def ga4_audience_backfill(spark: SparkSession, root: str, start=None, end=None)
     days = [start + dt.timedelta(days=n) for n in range((end - start).days + 1)]
 
     def job(day: dt.date):
-        return lambda: write_day(compute_ga4_audience(spark, root, day), "ga4_audience", day)
+        def write() -> str:
+            path = new_run(spark, root, "ga4_audience", day)
+            compute_ga4_audience(spark, root, day).write.parquet(path)
+            return path
+        return write
 
-    run_all((day.isoformat(), job(day)) for day in days)
-    return spark.read.schema(GA4_AUDIENCE).parquet(table_dir(spark, "ga4_audience")).where(
-        F.col("day").between(F.lit(start), F.lit(end))).drop("day")
+    written = run_all((day.isoformat(), job(day)) for day in days)
+    return spark.read.schema(GA4_AUDIENCE).parquet(*[path for _, path in written])
 
 
 def ga4_daily_run(spark: SparkSession, root: str, day=None) -> DataFrame:
@@ -150,7 +152,7 @@ def ga4_daily_run(spark: SparkSession, root: str, day=None) -> DataFrame:
     day = resolve_day(spark, root, day)
 
     def job(name: str):
-        return lambda: write_day_counted(GA4_DAILY[name](spark, root, day), name, day)
+        return lambda: write_day_counted(GA4_DAILY[name](spark, root, day), root, name, day)
 
     written = run_all((name, job(name)) for name in GA4_DAILY)
     return run_report(spark, [(name, day, rows) for name, rows in written])
@@ -162,35 +164,35 @@ def _ua(spark, root, spec, schema) -> DataFrame:
 
 def ua_audience(spark: SparkSession, root: str) -> DataFrame:
     """Full-history legacy audience rows per website and view; table replaced."""
-    return replace_table(_ua(spark, root, rp.UA_AUDIENCE, UA_AUDIENCE), "ua_audience")
+    return replace_table(_ua(spark, root, rp.UA_AUDIENCE, UA_AUDIENCE), root, "ua_audience")
 
 
 def ua_acquisition(spark: SparkSession, root: str) -> DataFrame:
     """Full-history legacy acquisition rows per website and view; table replaced."""
-    return replace_table(_ua(spark, root, rp.UA_ACQUISITION, UA_ACQUISITION), "ua_acquisition")
+    return replace_table(_ua(spark, root, rp.UA_ACQUISITION, UA_ACQUISITION), root, "ua_acquisition")
 
 
 def ua_behavior(spark: SparkSession, root: str) -> DataFrame:
     """Full-history legacy behavior rows per website and view; table replaced."""
-    return replace_table(_ua(spark, root, rp.UA_BEHAVIOR, UA_BEHAVIOR), "ua_behavior")
+    return replace_table(_ua(spark, root, rp.UA_BEHAVIOR, UA_BEHAVIOR), root, "ua_behavior")
 
 
 def ua_audience_summary(spark: SparkSession, root: str) -> DataFrame:
     """Legacy audience metrics per website and day, long form; table replaced."""
     df = rp.ua_audience_summary(_ua(spark, root, rp.UA_AUDIENCE, UA_AUDIENCE))
-    return replace_table(conform(df, UA_AUDIENCE_SUMMARY), "ua_audience_summary")
+    return replace_table(conform(df, UA_AUDIENCE_SUMMARY), root, "ua_audience_summary")
 
 
 def ua_acquisition_summary(spark: SparkSession, root: str) -> DataFrame:
     """Legacy acquisition metrics per channel, source and medium, with KPI family."""
     df = rp.ua_acquisition_summary(_ua(spark, root, rp.UA_ACQUISITION, UA_ACQUISITION))
-    return replace_table(conform(df, UA_ACQUISITION_SUMMARY), "ua_acquisition_summary")
+    return replace_table(conform(df, UA_ACQUISITION_SUMMARY), root, "ua_acquisition_summary")
 
 
 def ua_behavior_summary(spark: SparkSession, root: str) -> DataFrame:
     """Legacy behavior metrics per page path and title, long form; table replaced."""
     df = rp.ua_behavior_summary(_ua(spark, root, rp.UA_BEHAVIOR, UA_BEHAVIOR))
-    return replace_table(conform(df, UA_BEHAVIOR_SUMMARY), "ua_behavior_summary")
+    return replace_table(conform(df, UA_BEHAVIOR_SUMMARY), root, "ua_behavior_summary")
 
 
 def ua_engagement_ratios(spark: SparkSession, root: str) -> DataFrame:
@@ -210,7 +212,7 @@ def audience_continuity(spark: SparkSession, root: str) -> DataFrame:
 def report_payload_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine of report pages that carry no usable rows, with the reason."""
     df = conform(rp.report_rejects(_payloads(spark, root)), REPORT_PAYLOAD_REJECTS)
-    return replace_table(df, "report_payload_rejects")
+    return replace_table(df, root, "report_payload_rejects")
 
 
 def ga4_vs_hits_reconciliation(spark: SparkSession, root: str) -> DataFrame:

@@ -114,6 +114,14 @@ def traffic_history(payloads: DataFrame, endpoint: str, count_col: str,
                        F.col("_b.pulled_at").alias("timestamp_data_pulled"))
 
 
+def merged_history(stored: DataFrame, found: DataFrame) -> DataFrame:
+    """Stored and newly found days of each repository; the later pull of a day wins."""
+    both = stored.withColumn("_new", F.lit(False)).unionByName(found.withColumn("_new", F.lit(True)))
+    return both.groupBy("repo", "timestamp").agg(
+        F.max_by(F.struct(*found.columns), F.struct("timestamp_data_pulled", "_new")).alias("_b")
+    ).select("_b.*")
+
+
 def top_snapshot(payloads: DataFrame, endpoint: str, pull_date,
                  fields: Sequence[tuple[str, str]]) -> DataFrame:
     """Elements of each repository's latest valid ``endpoint`` payload on a date."""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.plans import access_jobs as aj
 from footfall.plans import access_logs as al
 from footfall.plans import rollups as ru
-from footfall.sources.sinks import conform, table_dir
+from footfall.sources.sinks import conform, new_run
 from footfall.sources.tables import read_table, resolve_day
 from footfall.sources.typing import ddl_schema
 
@@ -173,11 +173,10 @@ def approx_top_objects(spark: SparkSession, root: str) -> DataFrame:
 def request_log_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Portal log entries without repeated deliveries, written partitioned by log_date."""
     df = conform(ru.dedup_requests(read_table(spark, root, "portal_log")), REQUEST_LOG_DEDUP)
-    path = table_dir(spark, "request_log_dedup")
+    path = new_run(spark, root, "request_log_dedup")
     # Rebalance by day before the partitioned write: each day's rows go to few
     # files of the advisory size, and AQE splits a heavy day across tasks.
-    (df.hint("rebalance", "log_date").write.mode("overwrite")
-     .partitionBy("log_date").parquet(path))
+    df.hint("rebalance", "log_date").write.partitionBy("log_date").parquet(path)
     return spark.read.parquet(path).select(*REQUEST_LOG_DEDUP.fieldNames())
 
 

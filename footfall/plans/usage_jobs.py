@@ -45,7 +45,7 @@ def collection_usage(spark: SparkSession, root: str) -> DataFrame:
         report = usage.collection_usage(
             stage(_downloads(spark, root), "downloads"), read_table(spark, root, "viewer_log"),
             read_table(spark, root, "dicom_files"))
-        return replace_table(conform(report, COLLECTION_USAGE), "collection_usage")
+        return replace_table(conform(report, COLLECTION_USAGE), root, "collection_usage")
 
 
 def related_collections(spark: SparkSession, root: str) -> DataFrame:
@@ -90,4 +90,4 @@ def service_reach_weekly(spark: SparkSession, root: str) -> DataFrame:
         report = usage.service_reach(logs, read_table(spark, root, "storage_log"),
                                      read_table(spark, root, "s3_log"),
                                      read_table(spark, root, "geoip_blocks"))
-        return replace_table(conform(report, SERVICE_REACH_WEEKLY), "service_reach_weekly")
+        return replace_table(conform(report, SERVICE_REACH_WEEKLY), root, "service_reach_weekly")

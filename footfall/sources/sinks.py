@@ -1,30 +1,67 @@
 """Writers for output tables.
 
-Output tables are Parquet folders under ``footfall.session.output_root``.  Daily
-tables are partitioned by a ``day=`` folder; a run writes its day's folder in
-``overwrite`` mode, so rerunning or restarting a day replaces that day and never
-duplicates it, even when the new result is empty.  Whole-table jobs overwrite
-the table folder.  The columns are cast and ordered to the declared output
-before writing, so readers always see the same schema.
+Output tables are Parquet folders under ``footfall.session.output_root``, apart
+for each input folder.  Every run writes a folder of its own,
+``<table>/run=<time>`` or, for one day of a daily table,
+``<table>/day=<day>/run=<time>``, so a result that somebody still reads stays as
+it is.  The newest finished run is the one that counts: :func:`read_output` reads
+it per day, so rerunning or restarting a day replaces that day and never
+duplicates it, even when the new result is empty.  Older runs are left to the
+retention rules of the shared folder.  The columns are cast and ordered to the
+declared output before writing, so readers always see the same schema.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import uuid
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from footfall.session import output_root
-from footfall.sources.tables import as_date
+from footfall.sources.tables import as_date, source_id
 
 
-def table_dir(spark: SparkSession, table: str) -> str:
-    return os.path.join(output_root(spark), table)
+def table_dir(spark: SparkSession, root: str, table: str) -> str:
+    """Folder of the output table made from the input tables under ``root``."""
+    return os.path.join(output_root(spark), source_id(root), table)
+
+
+def new_run(spark: SparkSession, root: str, table: str, day=None, partition: str = "day") -> str:
+    """Path for a new run of a table, or of one of its days; nothing is created yet."""
+    folder = table_dir(spark, root, table)
+    if day is not None:
+        folder = os.path.join(folder, f"{partition}={as_date(day).isoformat()}")
+    now = dt.datetime.now(dt.timezone.utc)
+    return os.path.join(folder, f"run={now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}")
+
+
+def newest_runs(spark: SparkSession, root: str, table: str) -> list[str]:
+    """The newest finished run of a table, or of each of its days."""
+    folder = table_dir(spark, root, table)
+    jvm = spark.sparkContext._jvm
+    newest: dict[str, str] = {}
+    for pattern in ("run=*/_SUCCESS", "*=*/run=*/_SUCCESS"):
+        path = jvm.org.apache.hadoop.fs.Path(f"{folder}/{pattern}")
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        for found in fs.globStatus(path) or ():
+            run = found.getPath().getParent()
+            kept = run.getParent().toString()
+            newest[kept] = max(newest.get(kept, ""), run.toString())
+    return sorted(newest.values())
+
+
+def read_output(spark: SparkSession, root: str, table: str, schema: T.StructType) -> DataFrame:
+    """An output table as its newest runs left it; no rows if it was never written."""
+    runs = newest_runs(spark, root, table)
+    return spark.read.schema(schema).parquet(*runs) if runs else spark.createDataFrame([], schema)
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -32,52 +69,47 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def write_day(df: DataFrame, table: str, day, partition: str = "day") -> DataFrame:
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _counted(df: DataFrame, path: str) -> int:
+    """Write and return the number of rows, observed during the write itself."""
+    seen = Observation("rows_written")
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    return int(seen.get["rows"])
+
+
+def write_day(df: DataFrame, root: str, table: str, day, partition: str = "day") -> DataFrame:
     """Replace one day of a daily table and return that day as written."""
-    spark = df.sparkSession
-    path = os.path.join(table_dir(spark, table), f"{partition}={as_date(day).isoformat()}")
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _written(df, new_run(df.sparkSession, root, table, day, partition))
 
 
-def replace_table(df: DataFrame, table: str) -> DataFrame:
+def replace_table(df: DataFrame, root: str, table: str) -> DataFrame:
     """Rebuild a whole table and return it as written."""
-    spark = df.sparkSession
-    path = table_dir(spark, table)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _written(df, new_run(df.sparkSession, root, table))
 
 
-def append_rows(df: DataFrame, table: str) -> None:
+def append_rows(df: DataFrame, root: str, table: str) -> None:
     """Plain append, for callers that manage their own keys."""
-    df.write.mode("append").parquet(table_dir(df.sparkSession, table))
+    df.write.mode("append").parquet(table_dir(df.sparkSession, root, table))
 
 
-def write_day_counted(df: DataFrame, table: str, day, partition: str = "day") -> int:
-    """Replace one day of a daily table and return the number of rows written.
-
-    The count is an observed metric of the write itself, so the written data is
-    not scanned again.
-    """
-    spark = df.sparkSession
-    path = os.path.join(table_dir(spark, table), f"{partition}={as_date(day).isoformat()}")
-    seen = Observation(f"rows_{table}")
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    return int(seen.get["rows"])
+def write_day_counted(df: DataFrame, root: str, table: str, day, partition: str = "day") -> int:
+    """Replace one day of a daily table and return the number of rows written."""
+    return _counted(df, new_run(df.sparkSession, root, table, day, partition))
 
 
-def replace_table_counted(df: DataFrame, table: str) -> int:
+def replace_table_counted(df: DataFrame, root: str, table: str) -> int:
     """Rebuild a whole table and return the number of rows written."""
-    seen = Observation(f"rows_{table}")
-    (df.observe(seen, F.count(F.lit(1)).alias("rows"))
-     .write.mode("overwrite").parquet(table_dir(df.sparkSession, table)))
-    return int(seen.get["rows"])
+    return _counted(df, new_run(df.sparkSession, root, table))
 
 
-def run_all(tasks: Iterable[tuple[str, Callable[[], int]]], workers: int = 8) -> list[tuple[str, int]]:
+def run_all(tasks: Iterable[tuple[str, Callable[[], Any]]], workers: int = 8) -> list[tuple[str, Any]]:
     """Run independent write tasks concurrently; Spark schedules their jobs side by side.
 
-    Each task writes its own table and returns its row count; the first failure
+    Each task writes its own table and returns its row count or path; the first failure
     is raised after the others finish, and rerunning replaces what was written.
     """
     tasks = list(tasks)

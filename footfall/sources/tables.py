@@ -8,6 +8,8 @@ projections that callers add afterwards are pushed into the scan by Catalyst.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +17,18 @@ from pyspark.sql import functions as F
 from footfall.session import prepare
 from footfall.sources.schemas import TABLES
 
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def source_id(root: str) -> str:
+    """Short name of an input folder, for what is kept apart per input folder."""
+    # A URI names the same folder from everywhere; a local path may be relative.
+    source = root.rstrip("/") if "://" in root else os.path.abspath(root)
+    return hashlib.sha1(source.encode()).hexdigest()[:12]
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one input table with its declared schema.
 

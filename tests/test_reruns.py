@@ -5,7 +5,7 @@ import json
 
 import pytest
 
-from footfall.plans import report_jobs
+from footfall.plans import repo_jobs, report_jobs
 from footfall.plans.access_logs import api_errors
 from footfall.sources.schemas import TABLES
 from footfall.sources.tables import latest_traffic_day
@@ -52,3 +52,31 @@ def test_errors_outside_the_api_are_counted(spark, url):
     log = rows_of(spark, "api_log", [{"timestamp": dt.datetime(2026, 3, 1), "httpRequest": {
         "status": 404, "requestUrl": url}}])
     assert [(r.apiRequestCategory, r.requests) for r in api_errors(log).collect()] == [("other", 1)]
+
+
+def clone_pulls(spark, root, pulls):
+    """Land pulls of one repository: (pull day, clones of the day before)."""
+    rows_of(spark, "repo_payloads", [{
+        "payload_id": day, "entity": "o/r", "endpoint": "clones", "page": 1, "http_status": 200,
+        "pulled_at": dt.datetime(2026, 3, day, 7), "body": json.dumps({"count": n, "uniques": 1, "clones": [
+            {"timestamp": f"2026-03-{day - 1:02}T00:00:00Z", "count": n, "uniques": 1}]})} for day, n in pulls]
+            ).write.mode("overwrite").parquet(f"{root}/repo_payloads.parquet")
+
+
+def test_clone_history_outlives_its_pulls(spark, tmp_path):
+    def history():
+        return {r.timestamp.day: r.clone_count
+                for r in repo_jobs.repo_clones_backfill(spark, str(tmp_path)).collect()}
+
+    clone_pulls(spark, tmp_path, [(2, 5), (3, 6)])
+    assert history() == {1: 5, 2: 6}
+    clone_pulls(spark, tmp_path, [(3, 7), (4, 8)])
+    assert history() == {1: 5, 2: 7, 3: 8}
+
+
+def test_results_of_other_inputs_and_earlier_runs_stay_readable(spark, tmp_path):
+    results = []
+    for name, pulls in (("a", [(2, 5)]), ("b", [(2, 6)]), ("a", [(2, 7)])):
+        clone_pulls(spark, tmp_path / name, pulls)
+        results.append(repo_jobs.repo_clones(spark, str(tmp_path / name), "2026-03-01"))
+    assert [r.first().clone_count for r in results] == [5, 6, 7]
