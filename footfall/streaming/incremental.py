@@ -21,11 +21,16 @@ Three patterns are used:
   ``append`` mode once the watermark passes it, and its state is dropped;
   groups still open are computed in batch when results are read, from a
   time-pruned read of the source.  State is bounded by the lateness limit.
+
+A first run meets the whole backlog.  Row-wise jobs take it in batches of
+``FILES_PER_BATCH`` files.  The stateful jobs take ``max_files`` per batch, by
+default all: set it where files land in the order of their events, each covering
+less time than the lateness limit.  Otherwise the first file of a landing would
+move the watermark past the rows of the next.
 """
 
 from __future__ import annotations
 
-import hashlib
 import os
 from collections.abc import Callable
 
@@ -41,7 +46,11 @@ from footfall.plans.hit_jobs import DAILY_PAGE_TRAFFIC
 from footfall.sources.sinks import conform
 from footfall.session import output_root, state_root
 from footfall.sources.schemas import TABLES
-from footfall.sources.tables import read_table, table_path
+from footfall.sources.tables import read_table, source_id, table_path
+
+
+#: Files that a row-wise job enriches in one batch.
+FILES_PER_BATCH = 1000
 
 
 def read_stream(spark: SparkSession, root: str, name: str,
@@ -64,10 +73,7 @@ def read_stream(spark: SparkSession, root: str, name: str,
 
 def stream_name(name: str, root: str) -> str:
     """Name of a stream's progress and sink folders, specific to its source folder."""
-    # A URI names the same folder from everywhere; a local path may be relative.
-    source = root.rstrip("/") if "://" in root else os.path.abspath(root)
-    digest = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return f"{name}-{digest}"
+    return f"{name}-{source_id(root)}"
 
 
 def batch_writer(target: str, transform: Callable[[DataFrame], DataFrame]
@@ -110,12 +116,13 @@ def read_batches(spark: SparkSession, target: str, schema) -> DataFrame:
 
 def enrich_incrementally(spark: SparkSession, root: str, source: str, table: str,
                          transform: Callable[[DataFrame], DataFrame],
-                         checkpoint: str | None = None, target: str | None = None) -> str:
+                         checkpoint: str | None = None, target: str | None = None,
+                         max_files: int = FILES_PER_BATCH) -> str:
     """Run a row-wise enrichment over newly landed rows of ``source``; returns the table path."""
     name = stream_name(table, root)
     target = target or os.path.join(output_root(spark), name)
-    run_available(read_stream(spark, root, source), name, batch_writer(target, transform),
-                  checkpoint=checkpoint)
+    run_available(read_stream(spark, root, source, max_files), name,
+                  batch_writer(target, transform), checkpoint=checkpoint)
     return target
 
 
@@ -150,15 +157,16 @@ def on_time(df: DataFrame, event: str, arrival: str, lateness: str) -> DataFrame
 
 def landing_page_views_stream(spark: SparkSession, root: str, lateness: str = "1 hour",
                               checkpoint: str | None = None,
-                              target: str | None = None) -> DataFrame:
+                              target: str | None = None,
+                              max_files: int | None = None) -> DataFrame:
     """Landing-page views de-duplicated per minute, address and URL, as a stream.
 
     Rows arriving more than ``lateness`` after their timestamp are dropped; the
     de-duplication state of a minute is released once the watermark passes it.
     """
     geo = read_table(spark, root, "geoip_blocks")
-    log = on_time(read_stream(spark, root, "portal_log"), "timestamp", "receiveTimestamp",
-                  lateness)
+    log = on_time(read_stream(spark, root, "portal_log", max_files), "timestamp",
+                  "receiveTimestamp", lateness)
     r = F.col("httpRequest")
     views = (log.where((r.requestUrl == "/") & (r.requestMethod == "GET"))
              .select(F.date_trunc("minute", "timestamp").alias("rounded_to_minute"),
@@ -202,7 +210,7 @@ def logins_in_minute(groups: DataFrame) -> DataFrame:
 
 def portal_logins_stream(spark: SparkSession, root: str, lateness: str = "1 hour",
                          checkpoint: str | None = None,
-                         target: str | None = None) -> DataFrame:
+                         target: str | None = None, max_files: int | None = None) -> DataFrame:
     """Login detection over the portal log as a stream, per address and clock minute.
 
     Candidate requests are grouped per (address, minute) under a watermark of
@@ -217,8 +225,8 @@ def portal_logins_stream(spark: SparkSession, root: str, lateness: str = "1 hour
     those minutes once they are final.
     """
     geo = read_table(spark, root, "geoip_blocks")
-    log = on_time(read_stream(spark, root, "portal_log"), "timestamp", "receiveTimestamp",
-                  lateness)
+    log = on_time(read_stream(spark, root, "portal_log", max_files), "timestamp",
+                  "receiveTimestamp", lateness)
     groups = (al.login_candidates(log).withWatermark("timestamp", lateness)
               .groupBy("remoteIp", F.window("timestamp", "1 minute").alias("_w"))
               .agg(F.collect_list(F.struct("timestamp", "requestUrl", "requestMethod"))
@@ -256,7 +264,10 @@ def portal_logins_stream(spark: SparkSession, root: str, lateness: str = "1 hour
     source = on_time(read_table(spark, root, "portal_log"), "timestamp", "receiveTimestamp",
                      lateness)
     if last is not None:
-        source = source.where(F.col("timestamp") >= F.lit(last))
+        # Earlier minutes are all final.  An entry cannot land before its request.
+        source = source.where((F.col("timestamp") >= F.lit(last))
+                              & (F.col("log_date") >= F.lit(last.date())))
+        emitted = emitted.where(F.col("_minute") >= F.lit(last))
     open_groups = (al.login_candidates(source)
                    .withColumn("_minute", F.date_trunc("minute", "timestamp"))
                    .join(emitted.select("remoteIp", "_minute").distinct(),
@@ -268,28 +279,32 @@ def portal_logins_stream(spark: SparkSession, root: str, lateness: str = "1 hour
 
 def daily_traffic_stream(spark: SparkSession, root: str, lateness: str = "2 days",
                          checkpoint: str | None = None,
-                         target: str | None = None) -> DataFrame:
+                         target: str | None = None, max_files: int | None = None) -> DataFrame:
     """Daily page views and unique visitors per property and page, as a stream.
 
-    State is one set of hit ids per (property, page, day, visitor), so repeated
-    hits count once; in ``append`` mode a visitor-day is emitted once the
-    watermark has passed the day, and its state is dropped.  The result adds the
+    Repeated hits are dropped by id until the watermark passes them, and the rest
+    are counted per (property, page, day, visitor); in ``append`` mode a
+    visitor-day is emitted once the watermark has passed the day, and its state
+    is dropped.  The result adds the
     days still open, computed in batch from the hits from the last emitted day
     on (pruned by time, groups already emitted left out), and totals views and
     visitors per property, page and day.
     """
-    hits = on_time(read_stream(spark, root, "page_hits"), "hit_time", "received_at", lateness)
+    hits = on_time(read_stream(spark, root, "page_hits", max_files), "hit_time", "received_at",
+                   lateness)
     per_visitor = (hits.where(F.col("event_name") == "page_view")
+                   .select("property_id", "page_path", "client_id", "hit_id", "hit_time")
                    .withWatermark("hit_time", lateness)
+                   .dropDuplicates(["hit_id", "hit_time"])
                    .groupBy("property_id", "page_path", F.window("hit_time", "1 day").alias("_w"),
                             "client_id")
-                   .agg(F.collect_set("hit_id").alias("_ids")))
+                   .agg(F.count(F.lit(1)).alias("views")))
     name = stream_name("daily_traffic_stream", root)
     target = target or os.path.join(output_root(spark), name)
 
     def keep(batch: DataFrame) -> DataFrame:
         return batch.select("property_id", "page_path", F.to_date(F.col("_w.start")).alias("day"),
-                            "client_id", F.size("_ids").cast("bigint").alias("views"))
+                            "client_id", "views")
 
     run_available(per_visitor, name, batch_writer(target, keep), checkpoint=checkpoint)
     emitted = read_batches(spark, target, "property_id string, page_path string, day date, "
@@ -298,12 +313,13 @@ def daily_traffic_stream(spark: SparkSession, root: str, lateness: str = "2 days
     source = on_time(read_table(spark, root, "page_hits"), "hit_time", "received_at", lateness)
     if last is not None:
         source = source.where(F.col("hit_time") >= F.lit(last).cast("timestamp"))
+    at_risk = emitted if last is None else emitted.where(F.col("day") >= F.lit(last))
     key = ["property_id", "page_path", "day", "client_id"]
     open_days = (source.where(F.col("event_name") == "page_view")
                  .select("property_id", "page_path", F.to_date("hit_time").alias("day"),
                          "client_id", "hit_id").distinct()
                  .groupBy(*key).agg(F.count(F.lit(1)).alias("views"))
-                 .join(emitted.select(*key).distinct(), key, "left_anti"))
+                 .join(at_risk.select(*key).distinct(), key, "left_anti"))
     totals = (emitted.unionByName(open_days).groupBy("property_id", "page_path", "day")
               .agg(F.sum("views").alias("views"), F.count(F.lit(1)).alias("unique_visitors")))
     return conform(totals, DAILY_PAGE_TRAFFIC)

@@ -57,16 +57,18 @@ def test_api_calls_incremental_restart(spark, sf001, landing):
     assert rows(final) == rows(batch.select(*final.columns))
 
 
-def test_landing_page_views_stream_equals_batch(spark, sf001, landing):
+@pytest.mark.parametrize("max_files", [None, 1])
+def test_landing_page_views_stream_equals_batch(spark, sf001, landing, max_files):
     log = read_table(spark, sf001, "portal_log")
     folder = os.path.join(landing, "portal_log.parquet")
     land(log, folder, ["2026-03-08", "2026-03-15", "2026-03-22"], "receiveTimestamp")
     state = tempfile.mkdtemp(prefix="footfall-state-")
     got = st.landing_page_views_stream(spark, landing, checkpoint=os.path.join(state, "ck"),
-                                       target=os.path.join(state, "out"))
+                                       target=os.path.join(state, "out"), max_files=max_files)
     on_time = st.on_time(log, "timestamp", "receiveTimestamp", "1 hour")
     want = al.landing_page_views(on_time, read_table(spark, sf001, "geoip_blocks"))
     assert rows(got) == rows(want.select(*got.columns))
+    assert len([f for f in os.listdir(os.path.join(state, "out")) if "batch_id" in f]) >= (max_files and 4 or 1)
 
 
 def test_portal_logins_stream_equals_batch(spark, sf001, landing):
@@ -81,13 +83,14 @@ def test_portal_logins_stream_equals_batch(spark, sf001, landing):
     assert rows(got) == rows(want.select(*got.columns))
 
 
-def test_daily_traffic_stream_equals_batch(spark, sf001, landing):
+@pytest.mark.parametrize("max_files", [None, 1])
+def test_daily_traffic_stream_equals_batch(spark, sf001, landing, max_files):
     hits = read_table(spark, sf001, "page_hits")
     folder = os.path.join(landing, "page_hits.parquet")
     land(hits, folder, ["2026-03-10", "2026-03-20"], "received_at")
     state = tempfile.mkdtemp(prefix="footfall-state-")
     got = st.daily_traffic_stream(spark, landing, checkpoint=os.path.join(state, "ck"),
-                                  target=os.path.join(state, "out"))
+                                  target=os.path.join(state, "out"), max_files=max_files)
     want = hv.daily_page_traffic(st.on_time(hits, "hit_time", "received_at", "2 days"))
     assert rows(got) == rows(want.select(*got.columns))
 
