@@ -16,9 +16,12 @@ hot however skewed the traffic is.
 The expanded table is broadcast only when its measured row count is under
 ``MAX_BROADCAST_BUCKETS``; beyond that the join shuffles both sides on the
 bucket key.  Every policy looks up *distinct* addresses first and joins the
-result back to the rows, so a busy address costs one lookup.  The join back is a plain equi
-join on the address text; AQE broadcasts the lookup when its measured size is
-small and splits skewed partitions of the big side otherwise.
+result back to the rows, so a busy address costs one lookup.  Rows that come out
+of a join or window would be computed twice for this; callers then pass the
+input of that step as ``among``, and its addresses are looked up instead.  The
+join back is a plain equi join on the address text; AQE broadcasts the lookup
+when its measured size is small and splits skewed partitions of the big side
+otherwise.
 
 Three policies keep the row semantics the jobs need:
 
@@ -89,9 +92,11 @@ def match_addresses(addresses: DataFrame, ip_col: str, blocks: DataFrame,
     prefix test, so no second pass over the addresses is needed).  Callers
     pass distinct addresses.
     """
+    # Other texts have no bucket; negative ones, which no block has, spread them.
+    spread = -1 - F.pmod(F.xxhash64(ip_col), F.lit(1 << 20))
     ips = (addresses.select(ip_col)
            .withColumn("_ip_long", ipv4_to_long(F.col(ip_col)))
-           .withColumn("_bucket", F.shiftright("_ip_long", BUCKET_SHIFT)))
+           .withColumn("_bucket", F.coalesce(F.shiftright("_ip_long", BUCKET_SHIFT), spread)))
     expanded = usable_blocks(blocks, columns).withColumnRenamed("_bucket", "_block_bucket")
     cond = ((ips["_bucket"] == expanded["_block_bucket"])
             & (network_of(ips["_ip_long"], expanded["mask"]) == expanded["network"]))
@@ -114,16 +119,17 @@ def _distinct_addresses(df: DataFrame, ip_col: str) -> DataFrame:
 
 
 def geolocate_all(df: DataFrame, ip_col: str, blocks: DataFrame,
-                  columns: Sequence[str] = ("country_name", "city_name", "postal_code")
-                  ) -> DataFrame:
+                  columns: Sequence[str] = ("country_name", "city_name", "postal_code"),
+                  among: DataFrame | None = None) -> DataFrame:
     """Keep every row; one copy per matching block, or one with NULL location."""
-    lookup = match_addresses(_distinct_addresses(df, ip_col), ip_col, blocks, columns)
+    source = df if among is None else among
+    lookup = match_addresses(_distinct_addresses(source, ip_col), ip_col, blocks, columns)
     return df.join(lookup.select(ip_col, *columns), ip_col, "left")
 
 
 def geolocate_collapsed(df: DataFrame, ip_col: str, blocks: DataFrame,
                         names: Mapping[str, str] | None = None,
-                        keep_invalid: bool = False) -> DataFrame:
+                        keep_invalid: bool = False, among: DataFrame | None = None) -> DataFrame:
     """Drop non-IPv4 rows; add the smallest non-NULL name per column over matches.
 
     ``names`` maps output column to block column, by default country, state and
@@ -134,7 +140,8 @@ def geolocate_collapsed(df: DataFrame, ip_col: str, blocks: DataFrame,
     names = dict(names or {"country": "country_name", "state": "subdivision_1_name",
                            "city": "city_name"})
     valid = df if keep_invalid else df.where(is_ipv4(F.col(ip_col)))
-    matches = match_addresses(_distinct_addresses(valid, ip_col), ip_col, blocks,
+    source = valid if among is None else among
+    matches = match_addresses(_distinct_addresses(source, ip_col), ip_col, blocks,
                               sorted(set(names.values())))
     lookup = matches.groupBy(ip_col).agg(
         *[F.min(src).alias(out) for out, src in names.items()])
@@ -142,11 +149,12 @@ def geolocate_collapsed(df: DataFrame, ip_col: str, blocks: DataFrame,
 
 
 def geolocate_matched(df: DataFrame, ip_col: str, blocks: DataFrame,
-                      columns: Sequence[str] = ("country_name", "city_name", "postal_code")
-                      ) -> DataFrame:
+                      columns: Sequence[str] = ("country_name", "city_name", "postal_code"),
+                      among: DataFrame | None = None) -> DataFrame:
     """Only rows whose address matches a block, once per matching block."""
     valid = df.where(is_ipv4(F.col(ip_col)))
-    lookup = match_addresses(_distinct_addresses(valid, ip_col), ip_col, blocks, columns)
+    source = valid if among is None else among
+    lookup = match_addresses(_distinct_addresses(source, ip_col), ip_col, blocks, columns)
     return valid.join(lookup.select(ip_col, *columns), ip_col, "inner")
 
 

@@ -33,6 +33,24 @@ def next_in_bucket(df: DataFrame, keys: Sequence[str], bucket: str, order: Seque
     return df.withColumns({prefix + v: F.lead(v).over(w) for v in values})
 
 
+def next_within(df: DataFrame, keys: Sequence[str], time: str, order: Sequence[str],
+                values: Sequence[str], seconds: int, prefix: str = "next_") -> DataFrame:
+    """Add ``prefix + v``: ``v`` of the next row of the same ``keys``, if it is close.
+
+    ``order`` starts with ``time``.  The next row is found wherever it follows
+    within ``seconds`` whole seconds; a later one may be given as NULL.  Rows are
+    dealt out by time slots of a minute or more, and those at the start of a slot
+    are also shown to the slot before, so one pass and one window suffice.
+    """
+    length = max(60, seconds + 1)
+    second = F.unix_seconds(F.col(time))
+    copies = F.when(F.pmod(second, F.lit(length)) <= seconds, F.array(F.lit(0), F.lit(1)))
+    shown = df.select("*", F.explode(F.coalesce(copies, F.array(F.lit(0)))).alias("_ahead"))
+    shown = shown.withColumn("_slot", F.floor(second / length) - F.col("_ahead"))
+    return (next_in_bucket(shown, keys, "_slot", order, values, prefix)
+            .where(F.col("_ahead") == 0).drop("_ahead", "_slot"))
+
+
 def next_across_buckets(df: DataFrame, keys: Sequence[str], bucket: str,
                         order: Sequence[str], values: Sequence[str],
                         prefix: str = "next_") -> DataFrame:

@@ -20,7 +20,7 @@ from footfall.functions.text import (char_count, classify, extract_or_null, firs
 from footfall.functions.timefn import whole_seconds_between
 from footfall.operators.catalog import join_on_any
 from footfall.operators.geo import geolocate_all, geolocate_collapsed, geolocate_matched
-from footfall.operators.sequences import next_across_buckets, next_in_bucket
+from footfall.operators.sequences import next_in_bucket, next_within
 from footfall.plans.hits import assign_sessions
 
 #: Default host of the image viewer; an argument of the viewer job.
@@ -208,17 +208,19 @@ def logins_from_candidates(cand: DataFrame, geo: DataFrame, within_minute: bool
                            max_latency: int = 3) -> DataFrame:
     """Logins among candidate requests (see :func:`portal_logins`), located."""
     logins = unlocated_logins(cand, within_minute, max_latency)
-    return geolocate_collapsed(logins.distinct(), "remoteIp", geo).select(*LOGIN_COLUMNS)
+    return geolocate_collapsed(logins.distinct(), "remoteIp", geo, among=cand).select(*LOGIN_COLUMNS)
 
 
 def unlocated_logins(cand: DataFrame, within_minute: bool = True, max_latency: int = 3,
                      keys: Sequence[str] = ("remoteIp",)) -> DataFrame:
     """Logins among candidate requests; a follow-up has the same ``keys``."""
-    cand = cand.withColumn("_minute", F.date_trunc("minute", "timestamp"))
     values = ["timestamp", "requestUrl", "requestMethod"]
-    successor = next_in_bucket if within_minute else next_across_buckets
-    rows = successor(cand, keys, "_minute", LOGIN_ORDER, values)
-    return logins_from_successors(_rename_successor(rows), max_latency).drop("_minute")
+    if within_minute:
+        cand = cand.withColumn("_minute", F.date_trunc("minute", "timestamp"))
+        rows = next_in_bucket(cand, keys, "_minute", LOGIN_ORDER, values).drop("_minute")
+    else:
+        rows = next_within(cand, keys, "timestamp", LOGIN_ORDER, values, max_latency)
+    return logins_from_successors(_rename_successor(rows), max_latency)
 
 
 # ------------------------------------------------------------------------ viewer
@@ -262,7 +264,7 @@ def viewer_hits(viewer: DataFrame, studies: DataFrame, geo: DataFrame,
             "generated_study_url", "status", "collection_name", "StudyInstanceUID",
             "submitter_case_id", "remoteIp", "viewer_with_version"]
     once = known.select(*cols, "referer").distinct().drop("referer")
-    located = geolocate_matched(once, "remoteIp", geo)
+    located = geolocate_matched(once, "remoteIp", geo, among=hits)
     return located.select(*cols[:10], "country_name", "city_name", "postal_code",
                           "viewer_with_version")
 
@@ -393,7 +395,8 @@ def s3_catalog_matches(s3: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def s3_downloads(s3: DataFrame, catalog: DataFrame, geo: DataFrame) -> DataFrame:
     """All-history S3 downloads of catalog files, with location."""
-    located = geolocate_all(s3_catalog_matches(s3, catalog), "remote_ip", geo)
+    located = geolocate_all(s3_catalog_matches(s3, catalog), "remote_ip", geo,
+                            among=s3_download_requests(s3))
     return located.select(*S3_DOWNLOAD_COLUMNS, "country_name", "city_name", "postal_code")
 
 

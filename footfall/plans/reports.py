@@ -263,11 +263,12 @@ def report_rejects(payloads: DataFrame) -> DataFrame:
     key = ["api", "property_id", "report", "start_date", "end_date", "page"]
     w = Window.partitionBy(*key)
     body = F.col("body")
+    fault = F.when(~is_json(body), "unparsable").when(~has_rows(F.col("api"), body), "no_rows")
+    # Bodies are large: they are judged before the window and do not pass through it.
+    flagged = payloads.select("payload_id", *key, "pulled_at", fault.alias("_fault"))
     superseded = F.max("pulled_at").over(w) > F.col("pulled_at")
-    reason = (F.when(~is_json(body), "unparsable")
-              .when(~has_rows(F.col("api"), body), "no_rows")
-              .when(superseded, "superseded"))
-    return (payloads.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    reason = F.coalesce("_fault", F.when(superseded, "superseded"))
+    return (flagged.withColumn("reason", reason).where(F.col("reason").isNotNull())
             .select("payload_id", "api", "property_id", "report", "start_date", "pulled_at",
                     "reason"))
 

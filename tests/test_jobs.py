@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import os
 
 from footfall.plans import access_jobs, repos, usage_jobs
 from footfall.plans import reports as rp
 from footfall.sources.schemas import REPO_PAYLOADS, REPORT_PAYLOADS
-from footfall.sources.sinks import table_dir
+from footfall.sources.sinks import newest_runs, table_dir
 
 
 def plan_text(df) -> str:
@@ -21,8 +20,8 @@ def plan_text(df) -> str:
 def test_rerun_replaces_the_day(spark, sf001):
     once = access_jobs.landing_page_views(spark, sf001, day="2026-03-15").count()
     access_jobs.landing_page_views(spark, sf001, day="2026-03-15")
-    path = os.path.join(table_dir(spark, "landing_page_views"), "day=2026-03-15")
-    assert spark.read.parquet(path).count() == once > 0
+    days = [run for run in newest_runs(spark, sf001, "landing_page_views") if "day=2026-03-15" in run]
+    assert len(days) == 1 and spark.read.parquet(*days).count() == once > 0
 
 
 def test_daily_run_reports_rows(spark, sf001):
@@ -48,6 +47,17 @@ def test_plans_stay_in_the_jvm_and_push_filters(spark, sf001):
     assert "EqualTo(httpRequest.requestUrl,/)" in text
 
 
+def test_addresses_are_looked_up_before_joins_and_windows(spark, sf001):
+    def scans(df, column):
+        # Each scan is a leaf of the optimised plan, with the columns it offers.
+        files = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+        return sum(column in str(files.apply(i).output()) for i in range(files.size()))
+
+    day = dt.date(2026, 3, 15)
+    assert scans(access_jobs.compute_s3_downloads(spark, sf001), "aws_url") == 1
+    assert scans(access_jobs.compute_portal_logins(spark, sf001, day, within_minute=False), "httpRequest") == 2
+
+
 def test_repo_payload_validity(spark):
     t = dt.datetime(2026, 3, 2, 7, 0, 0)
     # Made-up landed responses covering every rejection reason.
@@ -139,9 +149,9 @@ def test_readers_and_writers(spark, sf001):
     times = [r["timestamp"] for r in newest_first(flat, "timestamp").collect()]
     assert times == sorted(times, reverse=True)
     sample = flat.limit(5)
-    append_rows(sample, "append_check")
-    append_rows(sample, "append_check")
-    assert spark.read.parquet(table_dir(spark, "append_check")).count() == 10
+    append_rows(sample, sf001, "append_check")
+    append_rows(sample, sf001, "append_check")
+    assert spark.read.parquet(table_dir(spark, sf001, "append_check")).count() == 10
 
 
 def test_cohort_funnel_counts_the_addresses_of_the_daily_jobs(spark, sf001):

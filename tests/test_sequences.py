@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from footfall.operators.sequences import next_across_buckets, previous_across_buckets
+from footfall.operators.sequences import next_across_buckets, next_within, previous_across_buckets
 from footfall.plans import access_logs as al
 from footfall.plans import hits as hv
 from footfall.sources.schemas import PAGE_HITS, REQUEST_LOG
@@ -38,6 +38,22 @@ def test_neighbours_across_buckets(spark):
     assert {r["id"]: r["prev_id"] for r in prv} == want_prev
 
 
+def test_close_successors(spark):
+    rng = random.Random(5)
+    moments = sorted(rng.sample(range(0, 600_000, 250), 500))
+    rows = [(f"k{rng.randrange(2)}", i, T0 + dt.timedelta(milliseconds=ms)) for i, ms in enumerate(moments)]
+    df = spark.createDataFrame(rows, "k string, id int, t timestamp")
+    for seconds in (3, 90):
+        got = {r.id: r.next_id for r in next_within(df, ["k"], "t", ["t", "id"], ["t", "id"], seconds).collect()}
+        assert len(got) == len(rows)
+        for n, (key, i, t) in enumerate(rows):
+            later = next(((j, u) for k, j, u in rows[n + 1:] if k == key), (None, None))
+            if later[0] is not None and later[1] - t < dt.timedelta(seconds=seconds + 1):
+                assert got[i] == later[0]
+            else:
+                assert got[i] in (None, later[0])
+
+
 def brute_sessions(hits, gap=dt.timedelta(minutes=30)):
     """Session start of every hit id, by a plain scan per client."""
     unique = {h[0]: h for h in hits}
