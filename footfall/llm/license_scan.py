@@ -4,22 +4,25 @@ Words that occur once in both a text and a template are anchors.  The longest
 run of anchors that keeps its order in both is aligned, and the gaps between
 them are aligned in the same way.  The share of the template's words that find a
 partner is its coverage.
+
+Related licences differ in a word or two of many.  So the version and the words
+that qualify a name ("Lesser", "NonCommercial") have to agree as well.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Set
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm.license_texts import LICENSES
+from footfall.llm.license_texts import FILLERS, LICENSES, QUALIFIERS
 from footfall.llm.tables import read_corpus
-from footfall.llm.words import chunks, words_of
+from footfall.llm.words import Words, chunks, words_of
 
 
 def aligned(text: list, template: list) -> list[tuple[int, int]]:
@@ -59,6 +62,37 @@ def increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out[::-1]
 
 
+def word(words: Words, at: int) -> str:
+    return words.data[words.start[at]:words.end[at]].tobytes().decode(errors="replace").lower()
+
+
+def telling(words: Words, low: int, high: int) -> list[int]:
+    """Places between ``low`` and ``high`` of versions and of the word "General"."""
+    return [at for at in range(low, high) if (name := word(words, at)) == "general" or (
+        name.removeprefix("v").isdecimal() and (
+            name[0] == "v" or _minor(words, at, high) or at > low and word(words, at - 1) in ("version", "v")))]
+
+
+def trait(words: Words, at: int, low: int, high: int, known: Set[int]) -> tuple:
+    """A version or the word "General", with the qualifiers before it.
+
+    Words that are not ``known`` from any template, such as comment signs, are
+    passed over.  ``low`` and ``high`` bound the words to look at.
+    """
+    name, minor, kinds = word(words, at), _minor(words, at, high), set()
+    while at > low and ((before := word(words, at - 1)) in QUALIFIERS or before in FILLERS
+                        or int(words.hash[at - 1]) not in known):
+        kinds.add(QUALIFIERS.get(before))
+        at -= 1
+    return name, minor or "0", frozenset(kinds - {None})
+
+
+def _minor(words: Words, at: int, high: int) -> str:
+    """The number that follows a version after a point, or nothing."""
+    joined = at + 1 < high and words.data[words.end[at]:words.start[at + 1]].tobytes() == b"."
+    return after if joined and (after := word(words, at + 1)).isdecimal() else ""
+
+
 def find_licenses(docs: DataFrame, templates: Mapping[str, str] = LICENSES, percent: int = 80) -> DataFrame:
     """Licences that each document holds with a coverage of ``percent`` hundredths.
 
@@ -66,21 +100,27 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, str] = LICENSES, perc
     a row for each row and template found: ``doc_id``, ``license``,
     ``coverage``, ``start`` and ``stop`` (characters of the best place).
 
-    Case and ASCII punctuation do not count.  A template is looked for where a
+    Case and ASCII punctuation do not count.  Versions and qualifiers that the
+    template names have to be the same in the document.  A template is looked for where a
     stretch of one and a half times its length has enough words that it has
     too.  Null and empty texts hold none.
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = words_of(pa.array(templates.values(), pa.string()), plain=True)
         known = [wanted.hash[a:b] for a, b in zip(wanted.first[:-1], wanted.first[1:])]
+        every = set(wanted.hash.tolist())
+        traits = [{at - a: trait(wanted, at, a, b, every) for at in telling(wanted, a, b)}
+                  for a, b in zip(wanted.first[:-1], wanted.first[1:])]
         for batch in chunks(batches):
             words, found = words_of(batch["text"], plain=True), []
             starts = np.concatenate(([0], np.cumsum((words.data & 0xC0) != 0x80)))
-            for name, template in zip(templates, known):
+            places = _places(words.hash, wanted.hash, np.arange(len(words.hash)))
+            for name, template, told in zip(templates, known, traits):
                 need, reach = -(-percent * len(template) // 100), 3 * len(template) // 2 + 1
-                for row, low, high in _dense(words, template, need, reach):
+                for row, low, high in _dense(words, places, template, need, reach):
                     pairs = aligned(words.hash[low:high].tolist(), template.tolist())
-                    if len(pairs) >= need:
+                    if len(pairs) >= need and set(told.values()) <= {
+                            trait(words, low + a, low, high, every) for a, c in pairs if c in told}:
                         begin = starts[words.offsets[row]]
                         found.append((row, name, len(pairs) / len(template),
                                       int(starts[words.start[low + pairs[0][0]]] - begin),
@@ -98,12 +138,21 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, str] = LICENSES, perc
         scan, "doc_id long, license string, coverage double, start long, stop long")
 
 
-def _dense(words, template: np.ndarray, need: int, reach: int) -> Iterator[tuple[int, int, int]]:
-    """Row, first and last word of stretches with enough words of the template."""
+def _places(hashes: np.ndarray, wanted: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Those of the places that hold a wanted word."""
     maybe = np.zeros(1 << 16, bool)
-    maybe[template & np.uint64(0xFFFF)] = True
-    places = np.flatnonzero(maybe[words.hash & np.uint64(0xFFFF)])
-    places = places[np.isin(words.hash[places], template)]
+    maybe[wanted & np.uint64(0xFFFF)] = True
+    places = places[maybe[hashes[places] & np.uint64(0xFFFF)]]
+    return places[np.isin(hashes[places], wanted)]
+
+
+def _dense(words: Words, places: np.ndarray, template: np.ndarray, need: int,
+           reach: int) -> Iterator[tuple[int, int, int]]:
+    """Row, first and last word of stretches with enough words of the template.
+
+    ``places`` are those of the words that any template has.
+    """
+    places = _places(words.hash, template, places)
     if len(places) < need:
         return
     # Places that begin `need` of the template's words within reach, in one row.

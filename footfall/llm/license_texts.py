@@ -4,11 +4,7 @@
 LICENSES = {
     "MIT-notice": "Released under the MIT License.",
     "Apache-2.0-notice": "Licensed under the Apache License, Version 2.0.",
-    "GPL-3.0-notice": "Licensed under the GNU General Public License v3.0.",
     "BSD-3-Clause-notice": "Use of this source code is governed by a BSD-style license.",
-    "CC-BY-4.0-notice": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "CC-BY-SA-4.0-notice": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 "
-                           "International License.",
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software
 and associated documentation files (the "Software"), to deal in the Software without restriction, including
 without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies
@@ -28,9 +24,37 @@ except in compliance with the License. You may obtain a copy of the License at
 http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, software
 distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND,
 either express or implied.""",
-    "GPL-3.0": """This program is free software: you can redistribute it and/or modify it under the terms of the
-GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or
-(at your option) any later version.""",
     "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy
 of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
 }
+
+#: Licences of the GNU project: identifier, word before "General", version.
+_GNU = [("GPL-1.0", "", "1"), ("GPL-2.0", "", "2"), ("GPL-3.0", "", "3"), ("LGPL-2.0", "Library ", "2"),
+        ("LGPL-2.1", "Lesser ", "2.1"), ("LGPL-3.0", "Lesser ", "3"), ("AGPL-3.0", "Affero ", "3")]
+for _name, _kind, _version in _GNU:
+    _full = _version if "." in _version else f"{_version}.0"
+    LICENSES[f"{_name}-notice"] = f"Licensed under the GNU {_kind}General Public License v{_full}."
+    LICENSES[_name] = f"""This program is free software: you can redistribute it and/or modify it under the terms of
+the GNU {_kind}General Public License as published by the Free Software Foundation, either version {_version} of the
+License, or (at your option) any later version."""
+
+#: Creative Commons licences: short and long name, and what follows each version.
+_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+            "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+            "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+_EDITIONS = {"4.0": "International", "3.0": "Unported", "2.5": "Generic", "2.0": "Generic", "1.0": "Generic"}
+for _version, _edition in _EDITIONS.items():
+    for _name, _kind in _COMMONS.items():
+        LICENSES[f"CC-{_name}-{_version}-notice"] = (
+            f"This work is licensed under a Creative Commons {_kind} {_version} {_edition} License.")
+
+#: Words before "General" or a version that set related licences apart, and what they stand for.
+QUALIFIERS = {
+    "lesser": "L", "library": "L", "affero": "A",
+    "noncommercial": "NC", "commercial": "NC", "nc": "NC",
+    "noderivatives": "ND", "noderivs": "ND", "derivatives": "ND", "derivative": "ND", "derivs": "ND", "nd": "ND",
+    "sharealike": "SA", "alike": "SA", "sa": "SA",
+}
+#: Words that may stand between or after those.
+FILLERS = {"non", "no", "works", "share", "public", "license", "licence", "version", "v", "international",
+           "unported", "generic"}

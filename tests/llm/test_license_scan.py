@@ -38,6 +38,31 @@ def test_lines_in_table(spark, sf001):
         assert want and want <= got
 
 
+def test_related_licenses(spark):
+    gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} "
+           "as published by the Free Software Foundation; either version {} of the License, or (at your option) "
+           "any later version.")
+    commons = "This work is licensed under a Creative Commons {} License."
+    texts = {
+        gnu.format("General Public License", "3"): "GPL-3.0",
+        gnu.format("General Public License", "2"): "GPL-2.0",
+        gnu.format("General Public License", "2").replace("program", "library"): "GPL-2.0",
+        gnu.format("Library General Public License", "2"): "LGPL-2.0",
+        gnu.format("Lesser General Public License", "2.1"): "LGPL-2.1",
+        gnu.format("Lesser General Public License", "3"): "LGPL-3.0",
+        gnu.format("Affero General Public License", "3"): "AGPL-3.0",
+        commons.format("Attribution 4.0 International"): "CC-BY-4.0-notice",
+        commons.format("Attribution 3.0 Unported"): "CC-BY-3.0-notice",
+        commons.format("Attribution-NonCommercial 4.0 International"): "CC-BY-NC-4.0-notice",
+        commons.format("Attribution-NoDerivatives 4.0 International"): "CC-BY-ND-4.0-notice",
+        commons.format("Attribution-Share Alike 3.0 Unported"): "CC-BY-SA-3.0-notice",
+        commons.format("Attribution-NonCommercial-NoDerivs 2.5 Generic"): "CC-BY-NC-ND-2.5-notice",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.license) for r in find_licenses(docs).collect() if not r.license.endswith("-short")}
+    assert found == set(enumerate(texts.values()))
+
+
 def test_odd_rows(spark):
     notice = LICENSES["MIT-notice"]
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "!!!"), (None, notice), (4, notice), (4, notice),
