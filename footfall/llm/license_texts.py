@@ -34,6 +34,7 @@ _GNU = [("GPL-1.0", "", "1"), ("GPL-2.0", "", "2"), ("GPL-3.0", "", "3"), ("LGPL
 for _name, _kind, _version in _GNU:
     _full = _version if "." in _version else f"{_version}.0"
     LICENSES[f"{_name}-notice"] = f"Licensed under the GNU {_kind}General Public License v{_full}."
+    LICENSES[f"{_name}-short"] = f"Licensed under the GNU {_kind}General Public License, version {_version}."
     LICENSES[_name] = f"""This program is free software: you can redistribute it and/or modify it under the terms of
 the GNU {_kind}General Public License as published by the Free Software Foundation, either version {_version} of the
 License, or (at your option) any later version."""
@@ -47,6 +48,7 @@ for _version, _edition in _EDITIONS.items():
     for _name, _kind in _COMMONS.items():
         LICENSES[f"CC-{_name}-{_version}-notice"] = (
             f"This work is licensed under a Creative Commons {_kind} {_version} {_edition} License.")
+        LICENSES[f"CC-{_name}-{_version}-short"] = f"Licensed under CC {_name} {_version}."
 
 #: Words before "General" or a version that set related licences apart, and what they stand for.
 QUALIFIERS = {

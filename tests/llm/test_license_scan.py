@@ -38,6 +38,24 @@ def test_lines_in_table(spark, sf001):
         assert want and want <= got
 
 
+def test_every_line_in_table(spark, sf001):
+    lines = {"Released under the MIT License.": "MIT-notice",
+             "Licensed under the Apache License, Version 2.0": "Apache-2.0-notice",
+             "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0-short",
+             "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0-short"}
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    want = {(r.doc_id, name) for line, name in lines.items() for r in docs.where(docs.text.contains(line)).collect()}
+    got = {(r.doc_id, r.license) for r in document_licenses(spark, sf001).collect()}
+    assert {name for _, name in want} == set(lines.values()) and want == got
+
+
+def test_short_forms(spark):
+    texts = {f"Text. Licensed under CC {kind} {version}. More text.": f"CC-{kind}-{version}-short"
+             for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND") for version in ("4.0", "3.0", "2.5")}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r.doc_id, r.license) for r in find_licenses(docs).collect()} == set(enumerate(texts.values()))
+
+
 def test_related_licenses(spark):
     gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} "
            "as published by the Free Software Foundation; either version {} of the License, or (at your option) "
