@@ -9,7 +9,10 @@ of the item's words (inserted, left out or replaced).  Three steps find that:
    words writes out its current word at each step and moves on if a random
    function of step and word says so.  Windows and items that agree in a few
    sampled places of the walk are candidates.  This is repeated with other
-   random functions, as often as the wanted recall needs.
+   random functions, as often as items of that length need for the wanted recall.
+   Long items would need too many repetitions.  Enough of their runs stay intact
+   to tell by their number, so candidates are the places where as many runs
+   agree as the allowed edits must leave.
 3. The edit distance of each candidate is computed.
 
 Items are sent to the tasks in blocks of fixed size, each with a pass of its own.
@@ -33,6 +36,9 @@ from footfall.llm.words import chunks, in_rows, mix, window_hashes, words_of
 BLOCK = 10_000
 #: Shorter items would match by chance.
 LEAST_WORDS = 5
+#: Items from this length on, and those that more repetitions would not find, are found by counting runs.
+LONG_WORDS = 128
+MOST_REPETITIONS = 200
 #: Places of a walk that have to agree.
 SAMPLED = 3
 _PADDING = np.uint64(0)
@@ -75,6 +81,8 @@ class Items:
         self.sizes = np.array([len(w) for w in self.words], np.int64)
         self.edits = np.array([allowed_edits(n, percent) for n in self.sizes], np.int64)
         runs = -(-(self.sizes - self.edits) // (self.edits + 1))
+        #: Runs that the allowed edits leave intact, as each breaks no more than its length.
+        self.intact = self.sizes + 1 - runs * (self.edits + 1)
         self.runs = {}
         for run in map(int, np.unique(runs)):
             at = [(h, item, place) for item in np.flatnonzero(runs == run)
@@ -84,31 +92,40 @@ class Items:
             maybe = np.zeros(1 << 20, bool)
             maybe[hashes & np.uint64(0xFFFFF)] = True
             self.runs[run] = maybe, hashes, np.array([(i, p) for _, i, p in at], np.int64)
-        self.width = int(self.sizes.max(initial=0)) + 1
+        #: Walks for each item; none where runs are counted.
+        self.repetitions = np.zeros(len(found), np.int64)
+        lengths = np.frexp(self.sizes)[1]  # a class for each doubling
+        for length in np.unique(lengths[self.sizes < LONG_WORDS]):
+            alike = np.flatnonzero(lengths == length)
+            self.repetitions[alike] = self._needed(alike, recall)
+        walked = np.where(self.repetitions > 0, self.sizes, 0)
+        self.width = int(walked.max(initial=0)) + 1
         self.padded = np.full((len(found), self.width), _PADDING)
-        for row, w in enumerate(self.words):
-            self.padded[row, :len(w)] = w
-        self.repetitions = self._needed(recall) if found else 0
-        self.marks = [walk_marks(self.padded, self.sizes, r) for r in range(self.repetitions)]
+        for row in np.flatnonzero(walked):
+            self.padded[row, :walked[row]] = self.words[row]
+        self.marks = [walk_marks(self.padded, walked, r) for r in range(self.repetitions.max(initial=0))]
 
-    def _needed(self, recall: float) -> int:
-        """Repetitions that find items with all allowed edits at the wanted recall."""
+    def _needed(self, alike: np.ndarray, recall: float) -> int:
+        """Repetitions that find these items with all allowed edits at the wanted recall; 0 if too many."""
         chance = np.random.default_rng(0)
-        some = chance.choice(len(self.words), 300)
-        edited = np.full((len(some), self.width), _PADDING)
+        some = chance.choice(alike, 300)
+        sizes = self.sizes[some]
+        plain = np.full((len(some), int(sizes.max()) + 1), _PADDING)
+        edited = plain.copy()
         for row, item in enumerate(some):
             words = self.words[item].tolist()
+            plain[row, :len(words)] = words
             for _ in range(self.edits[item]):
                 at, kind = int(chance.integers(len(words))), int(chance.integers(3))
                 words[at:at + (kind > 0)] = [int(chance.integers(1 << 62))] if kind < 2 else []
             words = words[:self.sizes[item]]
             edited[row, :len(words)] = words
-        found, tries = np.zeros(len(some), bool), 0
-        while found.mean() < recall and tries < 200:
-            found |= (walk_marks(edited, self.sizes[some], tries)
-                      == walk_marks(self.padded[some], self.sizes[some], tries))
-            tries += 1
-        return tries
+        found = np.zeros(len(some), bool)
+        for tries in range(MOST_REPETITIONS):
+            found |= walk_marks(edited, sizes, tries) == walk_marks(plain, sizes, tries)
+            if found.mean() >= recall:
+                return tries + 1
+        return 0
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 80, recall: float = 0.99) -> DataFrame:
@@ -119,7 +136,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 80, recall:
     ``edits`` (words to change) and ``n_words`` (of the item), a row for each
     row of ``docs`` and item found in it.  Words are compared without regard to
     the case of A-Z.  ``recall`` is that of step 2 for passages with all edits
-    allowed; exact copies are always found.
+    allowed; exact copies and items of :data:`LONG_WORDS` or more are always found.
 
     Null, empty and blank texts match nothing, and items of fewer than
     :data:`LEAST_WORDS` words are not looked for.
@@ -141,12 +158,12 @@ def _search(shared):
         for batch in chunks(batches):
             words = words_of(batch["text"], lower=True)
             found = {}
-            for row, item, start in _candidates(words, items):
+            for row, item, low, high in _candidates(words, items):
                 best = found.get((row, item), items.edits[item] + 1)
                 if best:
                     spare = items.edits[item]
-                    text = words.hash[max(words.first[row], start - spare):
-                                      min(words.first[row + 1], start + items.sizes[item] + spare)]
+                    text = words.hash[max(words.first[row], low - spare):
+                                      min(words.first[row + 1], high + items.sizes[item] + spare)]
                     found[row, item] = min(best, passage_edits(items.words[item], text))
             yield pa.RecordBatch.from_pylist(
                 [{"doc_id": batch["doc_id"][row].as_py(), "item_id": items.ids[item], "edits": int(edits),
@@ -156,9 +173,9 @@ def _search(shared):
     return search
 
 
-def _candidates(words, items: Items) -> Iterator[tuple[int, int, int]]:
-    """Row, item and first word of the windows that agree with an item in some repetition."""
-    placed = [np.zeros((0, 3), np.int64)]
+def _candidates(words, items: Items) -> Iterator[tuple[int, int, int, int]]:
+    """Row, item, and between which words a passage like the item may begin."""
+    placed, counted = [np.zeros((0, 3), np.int64)], [np.zeros((0, 3), np.int64)]
     for run, (maybe, hashes, where) in items.runs.items():
         starts = in_rows(words.first, run)
         own = window_hashes(words.hash, run)[starts]
@@ -169,8 +186,11 @@ def _candidates(words, items: Items) -> Iterator[tuple[int, int, int]]:
         start = np.repeat(starts[hit], count)
         row = np.searchsorted(words.first, start, "right") - 1
         item, place = where[at].reshape(-1, 2).T
+        walked = items.repetitions[item] > 0
+        counted.append(np.stack((row, item, start - place), axis=1)[~walked])
         # A window may begin before its text where words are missing.
-        placed.append(np.stack((row, item, np.maximum(start - place, words.first[row])), axis=1))
+        placed.append(np.stack((row, item, np.maximum(start - place, words.first[row])), axis=1)[walked])
+    yield from _crowded(np.concatenate(counted), items)
     placed = np.unique(np.concatenate(placed), axis=0)
     for low in range(0, len(placed), 20_000):
         row, item, start = placed[low:low + 20_000].T
@@ -179,9 +199,30 @@ def _candidates(words, items: Items) -> Iterator[tuple[int, int, int]]:
         windows = np.where(inside, words.hash[np.minimum(reach, len(words.hash) - 1)], _PADDING)
         agree = np.zeros(len(row), bool)
         for repetition, marks in enumerate(items.marks):
-            left = np.flatnonzero(~agree)
+            left = np.flatnonzero(~agree & (items.repetitions[item] > repetition))
             agree[left] = walk_marks(windows[left], items.sizes[item[left]], repetition) == marks[item[left]]
-        yield from zip(row[agree].tolist(), item[agree].tolist(), start[agree].tolist())
+        start = start[agree].tolist()
+        yield from zip(row[agree].tolist(), item[agree].tolist(), start, start)
+
+
+def _crowded(placed: np.ndarray, items: Items) -> Iterator[tuple[int, int, int, int]]:
+    """Candidates where enough runs of an item place it within the allowed edits."""
+    row, item, start = placed[np.lexsort(placed.T[::-1])].T
+    last = np.arange(len(row)) + items.intact[item] - 1
+    inside = np.flatnonzero(last < len(row))
+    last = last[inside]
+    full = inside[(row[last] == row[inside]) & (item[last] == item[inside])
+                  & (start[last] - start[inside] <= items.edits[item[inside]])]
+    begin = None
+    for at in zip(row[full].tolist(), item[full].tolist(), start[full].tolist()):
+        if begin and at[:2] == begin[:2] and at[2] <= begin[2] + items.sizes[at[1]]:
+            end = at[2]
+            continue
+        if begin:
+            yield *begin, end
+        begin, end = at, at[2]
+    if begin:
+        yield *begin, end
 
 
 def passage_edits(item: np.ndarray, text: np.ndarray) -> int:

@@ -54,6 +54,22 @@ def test_planted_passages(spark):
     assert all(got[k] >= want[k] for k in got) and all(k in got for k, edits in want.items() if not edits)
 
 
+def test_long_items_with_all_edits(spark):
+    rng = random.Random(7)
+    items = [[f"w{rng.randrange(4000)}" for _ in range(n)] for n in [20] * 300 + [100, 300, 1000] * 10]
+    docs = []
+    for number, item in enumerate(items[300:], 300):
+        words = list(item)
+        for at in sorted(rng.sample(range(len(item)), len(item) // 5), reverse=True):
+            words[at:at + rng.randrange(2)] = rng.choice([[], ["changed"]])
+        docs.append((number, " ".join(["before"] * 50 + words + ["after"] * 50), 0))
+    benchmark = spark.createDataFrame([(i, " ".join(w), 0) for i, w in enumerate(items)], ITEMS)
+    found = {(r.doc_id, r.item_id) for r in find_leaks(spark.createDataFrame(docs, DOCS), benchmark).collect()}
+    assert found <= {(d, d) for d, _, _ in docs}
+    assert {d for d, _ in found if len(items[d]) >= 300} == {d for d, _, _ in docs if len(items[d]) >= 300}
+    assert len(found) >= 29
+
+
 def test_odd_rows(spark):
     text = "one two three four five six"
     items = spark.createDataFrame([(1, text, 0), (2, None, 0), (3, "", 0), (4, "the", 0), (None, text, 0)], ITEMS)
