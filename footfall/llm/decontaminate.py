@@ -34,7 +34,7 @@ from footfall.llm.words import chunks, in_rows, mix, window_hashes, words_of
 
 #: Items that tasks hold at a time.
 BLOCK = 10_000
-#: Shorter items would match by chance.
+#: Shorter items match by chance; they are looked for on request, as exact copies.
 LEAST_WORDS = 5
 #: Items from this length on, and those that more repetitions would not find, are found by counting runs.
 LONG_WORDS = 128
@@ -73,13 +73,14 @@ def walk_marks(windows: np.ndarray, sizes: np.ndarray, repetition: int) -> np.nd
 class Items:
     """A block of benchmark items, ready to be looked for."""
 
-    def __init__(self, ids: list, texts: list[str], percent: int, recall: float):
+    def __init__(self, ids: list, texts: list[str], percent: int, recall: float,
+                 least_words: int = LEAST_WORDS):
         words = words_of(pa.array(texts, pa.string()), lower=True)
         found = [(i, words.hash[a:b]) for i, a, b in zip(ids, words.first[:-1], words.first[1:])
-                 if b - a >= LEAST_WORDS]
+                 if b - a >= max(least_words, 1)]
         self.ids, self.words = [i for i, _ in found], [w for _, w in found]
         self.sizes = np.array([len(w) for w in self.words], np.int64)
-        self.edits = np.array([allowed_edits(n, percent) for n in self.sizes], np.int64)
+        self.edits = np.array([allowed_edits(n, percent) if n >= LEAST_WORDS else 0 for n in self.sizes], np.int64)
         runs = -(-(self.sizes - self.edits) // (self.edits + 1))
         #: Runs that the allowed edits leave intact, as each breaks no more than its length.
         self.intact = self.sizes + 1 - runs * (self.edits + 1)
@@ -128,7 +129,8 @@ class Items:
         return 0
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 80, recall: float = 0.99) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 80, recall: float = 0.99,
+               least_words: int = LEAST_WORDS) -> DataFrame:
     """Documents that contain benchmark items, with the closest passage for each item.
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and
@@ -139,14 +141,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 80, recall:
     allowed; exact copies and items of :data:`LONG_WORDS` or more are always found.
 
     Null, empty and blank texts match nothing, and items of fewer than
-    :data:`LEAST_WORDS` words are not looked for.
+    ``least_words`` words are not looked for.  Of those with fewer than
+    :data:`LEAST_WORDS`, only exact copies count.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     blocks = []
     for block in batched(benchmark.select(F.col("item_id").cast("long"), "text").where(
             "text is not null").toLocalIterator(), BLOCK):
         items = docs.sparkSession.sparkContext.broadcast(
-            Items([r.item_id for r in block], [r.text for r in block], percent, recall))
+            Items([r.item_id for r in block], [r.text for r in block], percent, recall, least_words))
         blocks.append(docs.mapInArrow(_search(items), "doc_id long, item_id long, edits long, n_words long"))
     nothing = docs.where("false").selectExpr("doc_id", "doc_id item_id", "doc_id edits", "doc_id n_words")
     return reduce(DataFrame.union, blocks) if blocks else nothing
@@ -238,11 +241,14 @@ def passage_edits(item: np.ndarray, text: np.ndarray) -> int:
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` without those whose ``doc_id`` has a leak; others stay."""
+    """The rows of ``docs`` without those whose ``doc_id`` has a leak; others stay.
+
+    Items of fewer than ``least_words`` words (see :func:`find_leaks`) remove none.
+    """
     leaks = find_leaks(docs, benchmark, **options).select("doc_id").distinct()
     return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
 
 
 def document_leaks(spark: SparkSession, root: str) -> DataFrame:
-    """Items of ``benchmark`` in the whole ``documents`` table."""
-    return find_leaks(read_corpus(spark, root, "documents"), read_corpus(spark, root, "benchmark"))
+    """Items of ``benchmark`` in the whole ``documents`` table, short ones too."""
+    return find_leaks(read_corpus(spark, root, "documents"), read_corpus(spark, root, "benchmark"), least_words=1)

@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from footfall.llm.decontaminate import drop_leaks, find_leaks, passage_edits
+from footfall.llm.decontaminate import document_leaks, drop_leaks, find_leaks, passage_edits
 
 DOCS, ITEMS = "doc_id long, text string, item_id int", "item_id long, text string, doc_id int"
 
@@ -70,6 +70,16 @@ def test_long_items_with_all_edits(spark):
     assert len(found) >= 29
 
 
+def test_short_items(spark, tmp_path):
+    spark.createDataFrame([(1, "Why now?", 0), (2, "name four big rivers", 0), (3, "", 0)], ITEMS).write.parquet(
+        f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "he asked why now? twice", 0), (2, "name four rivers", 0),
+                                  (3, "name four big rivers", 0), (4, "why not now?", 0)], DOCS)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert {(r.doc_id, r.item_id) for r in document_leaks(spark, str(tmp_path)).collect()} == {(1, 1), (3, 2)}
+    assert drop_leaks(docs, spark.read.parquet(f"{tmp_path}/benchmark.parquet")).count() == 4
+
+
 def test_odd_rows(spark):
     text = "one two three four five six"
     items = spark.createDataFrame([(1, text, 0), (2, None, 0), (3, "", 0), (4, "the", 0), (None, text, 0)], ITEMS)
