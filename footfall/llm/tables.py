@@ -11,10 +11,11 @@ SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "pages": "page_id long, url string, html string",
     "benchmark": "item_id long, text string",
+    "embeddings": "vec_id long, embedding array<float>",
 }
 
 
 def read_corpus(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan ``documents``, ``pages`` or ``benchmark`` with its declared schema."""
+    """Scan ``documents``, ``pages``, ``benchmark`` or ``embeddings`` with its declared schema."""
     prepare(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
