@@ -32,6 +32,8 @@ from footfall.session import stage
 
 #: Text whose suffixes are sorted at once, in bytes.
 SHARD_BYTES = 2 << 20
+#: Bytes that a task hashes at once; longer texts take several turns.
+HASHED_BYTES = 1 << 20
 #: Different pieces of one stem that a shard takes.
 PIECES = 2000
 #: A byte that UTF-8 never has.
@@ -119,25 +121,28 @@ def _runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordB
     place in the corpus needs no comparison.
     """
     part = max(1, length // 4)
-    for batch in chunks(batches):
-        data, offsets = text_bytes(batch["text"])
-        start, row = _starts(offsets, length)
-        if not len(start):
-            continue
-        hashes = _hashes(data, part, _BASES[0])
-        bits = np.uint64(max(24, len(hashes).bit_length()))
-        placed = hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64)
-        place = (sliding_min(placed, length - part + 1) & ((np.uint64(1) << bits) - np.uint64(1)))[start]
-        stem = hashes[place.astype(np.int64)]
-        cut = np.flatnonzero(np.concatenate(([True], (stem[1:] != stem[:-1]) | (row[1:] != row[:-1]))))
-        places = np.add.reduceat(np.concatenate(([1], place[1:] != place[:-1])), cut, dtype=np.int32)
-        places[1:] += place[cut[1:]] == place[cut[1:] - 1]
-        row = row[cut]
-        yield pa.RecordBatch.from_arrays(
-            [batch["id"].take(pa.array(row)), batch["print"].take(pa.array(row)),
-             pa.array((start[cut] - offsets[row]).astype(np.int32)),
-             pa.array(np.diff(np.append(cut, len(start))).astype(np.int32)), pa.array(stem[cut].view(np.int64)),
-             pa.array(places)], ["id", "print", "at", "n", "stem", "places"])
+    for batch in chunks(batches, most=HASHED_BYTES):
+        whole, offsets = text_bytes(batch["text"])
+        for low in range(0, len(whole), HASHED_BYTES):
+            data = whole[low:low + HASHED_BYTES + length - 1]
+            start, row = _starts(np.clip(offsets - low, 0, len(data)), length)
+            if not len(start):
+                continue
+            hashes = _hashes(data, part, _BASES[0])
+            bits = np.uint64(max(24, len(hashes).bit_length()))
+            placed = hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64)
+            place = (sliding_min(placed, length - part + 1) & ((np.uint64(1) << bits) - np.uint64(1)))[start]
+            stem = hashes[place.astype(np.int64)]
+            cut = np.flatnonzero(np.concatenate(([True], (stem[1:] != stem[:-1]) | (row[1:] != row[:-1]))))
+            places = np.add.reduceat(np.concatenate(([1], place[1:] != place[:-1])), cut, dtype=np.int32)
+            places[1:] += place[cut[1:]] == place[cut[1:] - 1]
+            row = row[cut]
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"].take(pa.array(row)), batch["print"].take(pa.array(row)),
+                 pa.array((start[cut] + low - offsets[row]).astype(np.int32)),
+                 pa.array(np.diff(np.append(cut, len(start))).astype(np.int32)),
+                 pa.array(stem[cut].view(np.int64)), pa.array(places)],
+                ["id", "print", "at", "n", "stem", "places"])
 
 
 def _flat(batch: pa.RecordBatch, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.StructArray]:
@@ -197,7 +202,7 @@ def _sorted_repeats(pieces: pa.Table, length: int) -> pa.RecordBatch:
 
 def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Two hashes of every window of the pieces."""
-    for batch in chunks(batches, "piece"):
+    for batch in chunks(batches, "piece", HASHED_BYTES):
         texts = batch["piece"].to_pylist()
         offsets = np.cumsum([0, *map(len, texts)])
         data = np.frombuffer(b"".join(texts), np.uint8)

@@ -145,8 +145,9 @@ def in_rows(first: np.ndarray, size: int) -> np.ndarray:
     return np.flatnonzero(keep)
 
 
-def chunks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about :data:`CHUNK_BYTES` of text, or one row."""
+def chunks(batches: Iterator[pa.RecordBatch], column: str = "text",
+           most: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about ``most`` bytes of text, or one row."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -155,7 +156,7 @@ def chunks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
         done = 0
         while done < batch.num_rows:
             before = size[done - 1] if done else 0
-            stop = max(done + 1, int(np.searchsorted(size, before + CHUNK_BYTES, "right")))
+            stop = max(done + 1, int(np.searchsorted(size, before + most, "right")))
             yield batch.slice(done, stop - done)
             done = stop
 

@@ -55,6 +55,7 @@ def test_matches_all_windows(spark, monkeypatch, pieces):
     """Also where nearly all stems count as crowded."""
     monkeypatch.setattr(repeated_bytes, "PIECES", pieces)
     monkeypatch.setattr(repeated_bytes, "SHARD_BYTES", 5000)
+    monkeypatch.setattr(repeated_bytes, "HASHED_BYTES", 100)
     rng = random.Random(pieces)
     passages = ["".join(rng.choices("abé ", k=rng.choice([10, 30, 40, 41, 80, 200]))) for _ in range(20)]
     docs = [(i, "".join(rng.choice(passages) if rng.random() < 0.4 else "".join(rng.choices("xyzü\n", k=30))
