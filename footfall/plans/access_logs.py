@@ -169,11 +169,22 @@ def login_candidates(portal: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
             .where(is_ipv4(F.col("remoteIp"))))
 
 
+def is_login_request(method, url):
+    """The request sends a password or comes back from an outside login."""
+    return (((method == "POST") & (url == LOGIN_POST))
+            | ((method == "GET") & url.startswith(LOGIN_CALLBACK)))
+
+
+def login_requests(portal: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Login requests from valid IPv4 addresses, successful or not, with the columns ``extra``."""
+    r = F.col("httpRequest")
+    return (portal.where(is_login_request(r.requestMethod, r.requestUrl))
+            .select("timestamp", r.remoteIp.alias("remoteIp"), *extra).where(is_ipv4(F.col("remoteIp"))))
+
+
 def logins_from_successors(rows: DataFrame, max_latency: int) -> DataFrame:
-    method, url = F.col("requestMethod"), F.col("requestUrl")
     nmethod, nurl = F.col("leadingRowRequestMethod"), F.col("leadingRowrequestUrl")
-    is_login = (((method == "POST") & (url == LOGIN_POST))
-                | ((method == "GET") & url.startswith(LOGIN_CALLBACK)))
+    is_login = is_login_request(F.col("requestMethod"), F.col("requestUrl"))
     lands = (nmethod == "GET") & ((nurl == "/explore/") | starts_with_any(nurl, LANDING_AFTER_LOGIN))
     latency = whole_seconds_between(F.col("timestamp"), F.col("leadingRowtimestamp"))
     return (rows.where(is_login & lands)

@@ -721,11 +721,13 @@ _ORACLES = {
 def oracle_queries() -> dict[str, str]:
     """Query name to reference SQL, for the queries SQL can state."""
     from footfall.plans.payload_oracles import PAYLOAD_ORACLES
+    from footfall.plans.traffic_oracles import TRAFFIC_ORACLES
     from footfall.plans.usage_oracles import USAGE_ORACLES
     out = {name: sql for name, sql in _ORACLES.items() if sql}
     out["api_calls_incremental"] = API_CALLS_ALL_DAYS_SQL
     out.update(PAYLOAD_ORACLES)
     out.update(USAGE_ORACLES)
+    out.update(TRAFFIC_ORACLES)
     return out
 
 

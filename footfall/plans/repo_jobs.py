@@ -60,6 +60,8 @@ REPO_NEW_STARS_FORKS = ddl_schema("repo string, kind string, name string, happen
 REPO_OVERVIEW = ddl_schema(
     "repo string, privacy string, last_listed date, stars bigint, forks bigint, "
     "contributors bigint, commits bigint, clones bigint, views bigint")
+COMMIT_PRIVACY = ddl_schema(
+    "sha string, repo string, author_login string, committed_at timestamp, privacy string, basis string")
 WEEKLY_COMMIT_ACTIVITY = ddl_schema(
     "repo string, author_login string, week date, additions bigint, deletions bigint, "
     "commits bigint")
@@ -281,3 +283,9 @@ def repo_activity_daily_run(spark: SparkSession, root: str, day=None) -> DataFra
     ]
     written = run_all(tasks)
     return run_report(spark, [(name, day, rows) for name, rows in written])
+
+
+def commit_privacy(spark: SparkSession, root: str) -> DataFrame:
+    """Every commit with the privacy that its repository had at the time."""
+    return conform(repos.commit_privacy(read_table(spark, root, "repo_commits"), _payloads(spark, root)),
+                   COMMIT_PRIVACY)

@@ -352,3 +352,38 @@ def referrer_trend(payloads: DataFrame) -> DataFrame:
     return joined.select("repo", "pull_date", "referrer", "referrer_count_all",
                          "previous_pull_date", previous.cast("bigint").alias("previous_count_all"),
                          (F.col("referrer_count_all") - previous).cast("bigint").alias("change"))
+
+
+def privacy_periods(payloads: DataFrame) -> DataFrame:
+    """Times over which each repository was listed with one privacy: ``since`` to before ``until``.
+
+    A period lasts until a listing that says otherwise, the last one without end, so
+    a repository has as many periods as changes, however often it is listed.
+    """
+    listed = (valid_payloads(payloads, "repositories")
+              .select("pulled_at", F.inline(decode_repo_body("repositories", F.col("body"))))
+              .where(F.col("full_name").isNotNull())
+              .groupBy(F.col("full_name").alias("repo"), F.col("pulled_at").alias("since"))
+              .agg(F.max(F.when(F.col("private"), "private").otherwise("public")).alias("privacy")))
+    order = Window.partitionBy("repo").orderBy("since")
+    changes = listed.withColumn("_last", F.lag("privacy").over(order)).where(
+        F.col("_last").isNull() | (F.col("_last") != F.col("privacy")))
+    return changes.select("repo", "privacy", "since", F.lead("since").over(order).alias("until"),
+                          F.col("_last").isNull().alias("first"))
+
+
+def commit_privacy(commits: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Whether each commit's repository was private when the commit was made.
+
+    The last listing before the commit decides (``basis`` is ``listed``).  Commits from
+    before the first listing take that one (``first_listing``); repositories that no
+    listing has keep a null privacy (``unlisted``).
+    """
+    periods = privacy_periods(payloads)
+    made = F.col("committed_at")
+    inside = ((F.col("c.repo") == F.col("p.repo")) & (F.col("first") | (made >= F.col("since")))
+              & (F.col("until").isNull() | (made < F.col("until"))))
+    return commits.alias("c").join(periods.alias("p"), inside, "left").select(
+        "sha", "c.repo", "author_login", "committed_at", "privacy",
+        F.when(F.col("p.repo").isNull(), "unlisted").when(made < F.col("since"), "first_listing")
+        .otherwise("listed").alias("basis"))

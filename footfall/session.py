@@ -159,9 +159,19 @@ def staging_scope(spark: SparkSession):
             _remove(spark, path)
 
 
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    """The file system that holds ``path``, and the path for it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is such a path, on whatever file system it names."""
+    fs, hadoop_path = _file_system(spark, path)
+    return bool(fs.exists(hadoop_path))
+
+
 def _remove(spark: SparkSession, path: str) -> None:
     """Delete a folder this process staged, on whatever file system holds it."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = _file_system(spark, path)
     fs.delete(hadoop_path, True)

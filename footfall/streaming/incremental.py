@@ -9,7 +9,7 @@ Sinks are written from ``foreachBatch`` into one folder per batch id in
 committing it, the restarted run replays the same batch id with the same input
 and replaces the folder, so no row is lost or repeated.
 
-Three patterns are used:
+Four patterns are used:
 
 * row-wise enrichment (:func:`enrich_incrementally`): each batch is enriched on
   its own; lookups against dimension tables happen inside the batch;
@@ -20,7 +20,10 @@ Three patterns are used:
   one clock minute of one address, or one visitor-page-day, is emitted in
   ``append`` mode once the watermark passes it, and its state is dropped;
   groups still open are computed in batch when results are read, from a
-  time-pruned read of the source.  State is bounded by the lateness limit.
+  time-pruned read of the source.  State is bounded by the lateness limit;
+* interval join (:func:`api_use_after_login_stream`): two streams are joined on the
+  address within a time limit; each side is held until the other's watermark says
+  that nothing can match it any more.
 
 A first run meets the whole backlog.  Row-wise jobs take it in batches of
 ``FILES_PER_BATCH`` files.  The stateful jobs take ``max_files`` per batch, by
@@ -44,9 +47,10 @@ from footfall.plans import access_logs as al
 from footfall.plans.access_jobs import API_CALLS, LANDING_PAGE_VIEWS, PORTAL_LOGINS, S3_DOWNLOADS
 from footfall.plans.hit_jobs import DAILY_PAGE_TRAFFIC
 from footfall.sources.sinks import conform
-from footfall.session import output_root, state_root
+from footfall.session import folder_exists, output_root, state_root
 from footfall.sources.schemas import TABLES
 from footfall.sources.tables import read_table, source_id, table_path
+from footfall.sources.typing import ddl_schema
 
 
 #: Files that a row-wise job enriches in one batch.
@@ -106,7 +110,7 @@ def read_batches(spark: SparkSession, target: str, schema) -> DataFrame:
     """
     if isinstance(schema, str):
         schema = T.StructType.fromDDL(schema)
-    if not os.path.isdir(target.replace("file:", "", 1)) and "://" not in target:
+    if not folder_exists(spark, target):  # no batch had rows to write yet
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(target).select(*schema.fieldNames())
 
@@ -323,3 +327,49 @@ def daily_traffic_stream(spark: SparkSession, root: str, lateness: str = "2 days
     totals = (emitted.unionByName(open_days).groupBy("property_id", "page_path", "day")
               .agg(F.sum("views").alias("views"), F.count(F.lit(1)).alias("unique_visitors")))
     return conform(totals, DAILY_PAGE_TRAFFIC)
+
+
+API_USE_AFTER_LOGIN = ddl_schema(
+    "insertId string, timestamp timestamp, remoteIp string, api_calls bigint, first_call_at timestamp, "
+    "first_category string")
+_LOGIN_CALLS = ddl_schema(
+    "insertId string, timestamp timestamp, remoteIp string, call_id string, call_at timestamp, category string")
+
+
+def calls_after_logins(portal: DataFrame, api: DataFrame, within: str = "1 day",
+                       lateness: str = "1 hour") -> DataFrame:
+    """Pairs of a login request and a successful API call of the same address up to ``within`` later.
+
+    Takes streams as well as tables; of a stream, rows that arrive more than
+    ``lateness`` after their timestamp are dropped, as they are here of a table.
+    """
+    def once(log: DataFrame) -> DataFrame:
+        return log.withWatermark("timestamp", lateness).dropDuplicates(["insertId", "timestamp"])
+
+    logins = once(al.login_requests(on_time(portal, "timestamp", "receiveTimestamp", lateness), ["insertId"]))
+    calls = once(al.api_requests(on_time(api, "timestamp", "receiveTimestamp", lateness), ["insertId"]))
+    calls = calls.select(F.col("insertId").alias("call_id"), F.col("timestamp").alias("call_at"),
+                         F.col("remoteIp").alias("call_ip"), F.col("apiRequestCategory").alias("category"))
+    return logins.join(calls, (F.col("remoteIp") == F.col("call_ip")) & (F.col("call_at") >= F.col("timestamp"))
+                       & (F.col("call_at") <= F.col("timestamp") + F.expr(f"INTERVAL {within}")))
+
+
+def api_use_after_login_stream(spark: SparkSession, root: str, within: str = "1 day",
+                               lateness: str = "1 hour", checkpoint: str | None = None,
+                               target: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Portal logins that are followed by API calls of the same address, as a stream.
+
+    Shows who moves on from the portal to the API: one row for each login request
+    with a call within the limit, with their number and the first one.
+    """
+    pairs = calls_after_logins(read_stream(spark, root, "portal_log", max_files),
+                               read_stream(spark, root, "api_log", max_files), within, lateness)
+    name = stream_name("api_use_after_login_stream", root)
+    target = target or os.path.join(output_root(spark), name)
+    run_available(pairs, name, batch_writer(target, lambda batch: conform(batch, _LOGIN_CALLS)),
+                  checkpoint=checkpoint)
+    first = F.min(F.struct("call_at", "call_id", "category"))
+    rows = read_batches(spark, target, _LOGIN_CALLS).groupBy("insertId", "timestamp", "remoteIp").agg(
+        F.count(F.lit(1)).alias("api_calls"), first.alias("_first"))
+    return conform(rows.select("*", F.col("_first.call_at").alias("first_call_at"),
+                               F.col("_first.category").alias("first_category")), API_USE_AFTER_LOGIN)

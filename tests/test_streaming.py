@@ -128,6 +128,35 @@ def test_daily_traffic_stream_restart(spark, sf001, landing):
     assert rows(got) == rows(want.select(*got.columns))
 
 
+@pytest.mark.parametrize("max_files", [None, 1])
+def test_api_use_after_login_equals_batch(spark, sf001, landing, max_files):
+    """Two streams that land day by day, with a restart in between."""
+    logs = {name: read_table(spark, sf001, name) for name in ("portal_log", "api_log")}
+    state = tempfile.mkdtemp(prefix="footfall-state-")
+    places = {"checkpoint": os.path.join(state, "ck"), "target": os.path.join(state, "out"), "max_files": max_files}
+    for part in ("receiveTimestamp < '2026-03-12'", "receiveTimestamp >= '2026-03-12'"):
+        for name, log in logs.items():
+            land(log.where(part), os.path.join(landing, f"{name}.parquet"), ["2026-03-08", "2026-03-20"],
+                 "receiveTimestamp")
+        got = rows(st.api_use_after_login_stream(spark, landing, **places))
+    pairs = st.calls_after_logins(*logs.values())
+    want = Counter(tuple(r) for r in pairs.groupBy("insertId", "timestamp", "remoteIp").agg(
+        F.count("*"), F.min("call_at"), F.min_by("category", F.struct("call_at", "call_id"))).collect())
+    assert got == want and want
+
+
+def test_first_run_without_results(spark, sf001, landing):
+    """Less than an hour of requests closes no minute, so nothing is written; the target is a URI."""
+    log = read_table(spark, sf001, "portal_log").where(
+        "timestamp >= '2026-03-10 10:00:00' and timestamp < '2026-03-10 10:40:00'")
+    land(log, os.path.join(landing, "portal_log.parquet"), [], "receiveTimestamp")
+    state = tempfile.mkdtemp(prefix="footfall-state-")
+    got = st.portal_logins_stream(spark, landing, checkpoint=f"{state}/ck", target=f"file://{state}/out")
+    on_time = st.on_time(log, "timestamp", "receiveTimestamp", "1 hour")
+    assert rows(got) == rows(al.portal_logins(on_time, read_table(spark, sf001, "geoip_blocks")).select(*got.columns))
+    assert st.read_batches(spark, f"file://{state}/none", "a int").count() == 0
+
+
 def test_progress_of_a_remote_source_does_not_depend_on_the_working_directory(tmp_path, monkeypatch):
     here = st.stream_name("hits", "s3a://landed/logs")
     monkeypatch.chdir(tmp_path)
