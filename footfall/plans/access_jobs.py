@@ -9,13 +9,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.ranking import newest_first_within_files
 from footfall.plans import access_logs as al
-from footfall.sources.sinks import conform, replace_table, run_all, write_day, write_day_counted
-from footfall.sources.tables import as_date, day_range, read_log_shard, read_table, resolve_day
+from footfall.sources.sinks import (
+    conform, conform_columns, days_between, replace_table, run_all, write_day, write_day_counted, write_days)
+from footfall.sources.tables import (
+    as_date, day_range, days_range, read_log_days, read_log_shard, read_table, resolve_day)
 from footfall.sources.typing import ddl_schema
 
 LANDING_PAGE_VIEWS = ddl_schema(
@@ -241,9 +243,10 @@ def access_logs_daily_run(spark: SparkSession, root: str, day=None) -> DataFrame
 def access_logs_backfill(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     """Run the eight daily access-log jobs for every day from ``start`` to ``end``.
 
-    Defaults to the days that the request logs landed on.  Each day is run as the
-    daily job runs it and replaced, also where it has no rows now; other days stay
-    as they are.  Reports the rows written per day and table.
+    Defaults to the days that the request logs landed on.  Each job reads its tables
+    once for all days and keeps days apart by a key, so every day gets the rows of the
+    daily job.  Each is replaced, also where it has no rows now; other days stay as
+    they are.  Reports the rows written per day and table.
     """
     if start is None or end is None:
         landed = [read_table(spark, root, name).agg(F.min("log_date"), F.max("log_date")).first()
@@ -253,15 +256,57 @@ def access_logs_backfill(spark: SparkSession, root: str, start=None, end=None) -
     if start is None:
         return run_report(spark, []).select("run_date", "table_name", "rows_written")
     first, last = as_date(start), as_date(end)
-    days = [first + dt.timedelta(days=n) for n in range((last - first).days + 1)]
 
-    def job(name: str, day: dt.date):
-        return lambda: write_day_counted(_compute_sorted(name, spark, root, day), root, name, day)
+    def job(name: str):
+        def write() -> dict[dt.date, int]:
+            df, day = RANGE_COMPUTE[name](spark, root, first, last)
+            df = df.select(*conform_columns(df, DAILY_SCHEMA[name]), day.alias("day"))
+            written = write_days(df, root, name, first, last, NEWEST_FIRST[name])
+            return {r["day"]: r["count"] for r in written.groupBy("day").count().collect()}
+        return write
+
+    written = dict(run_all((name, job(name)) for name in DAILY_COMPUTE))
+    return run_report(spark, [(name, day, written[name].get(day, 0)) for day in days_between(first, last)
+                              for name in DAILY_COMPUTE]).select("run_date", "table_name", "rows_written")
+
 
-    runs = [(name, day) for day in days for name in DAILY_COMPUTE]
-    written = run_all((name, job(name, day)) for name, day in runs)
-    return run_report(spark, [(name, day, rows) for (name, day), (_, rows) in zip(runs, written)]).select(
-        "run_date", "table_name", "rows_written")
+def _shards(plan, log: str, *tables: str):
+    """Form of a job on request-log shards for several days: a shard's date keeps its rows apart."""
+    def compute(spark, root, first, last) -> tuple[DataFrame, Column]:
+        rows = plan(read_log_days(spark, root, log, first, last),
+                    *[read_table(spark, root, table) for table in tables], extra=["log_date"])
+        return rows, F.col("log_date")
+    return compute
+
+
+def _api_calls_between(spark, root, first, last) -> tuple[DataFrame, Column]:
+    api = read_table(spark, root, "api_log").where(
+        days_range(F.col("timestamp"), first, last) & (F.col("log_date") >= F.lit(first)))
+    return al.api_calls(api, _geo(spark, root)), F.to_date("timestamp")
+
+
+def _bucket_access_between(spark, root, first, last) -> tuple[DataFrame, Column]:
+    storage = read_table(spark, root, "storage_log").where(days_range(F.col("time"), first, last))
+    return al.bucket_access(storage, read_table(spark, root, "dicom_files")), F.to_date("time")
+
+
+#: The daily jobs over several days at once: rows, and the day that each belongs to.
+RANGE_COMPUTE = {
+    "landing_page_views": _shards(al.landing_page_views, "portal_log", "geoip_blocks"),
+    "cohorts_created": _shards(al.cohorts_created, "portal_log", "geoip_blocks"),
+    "cohorts_downloaded": _shards(al.cohorts_downloaded, "portal_log", "geoip_blocks"),
+    "search_filters": _shards(al.search_filters, "portal_log", "geoip_blocks"),
+    "portal_logins": _shards(al.portal_logins, "portal_log", "geoip_blocks"),
+    "viewer_hits": _shards(al.viewer_hits, "viewer_log", "study_meta", "geoip_blocks"),
+    "api_calls": _api_calls_between,
+    "bucket_access": _bucket_access_between,
+}
+DAILY_SCHEMA = {
+    "landing_page_views": LANDING_PAGE_VIEWS, "cohorts_created": COHORTS_CREATED,
+    "cohorts_downloaded": COHORTS_DOWNLOADED, "search_filters": SEARCH_FILTERS,
+    "portal_logins": PORTAL_LOGINS, "viewer_hits": VIEWER_HITS, "api_calls": API_CALLS,
+    "bucket_access": BUCKET_ACCESS,
+}
 
 
 def run_report(spark: SparkSession, counts: list[tuple[str, dt.date, int]]) -> DataFrame:

@@ -30,6 +30,10 @@ REQUEST_FIELDS = ("requestMethod", "requestUrl", "status", "responseSize", "remo
                   "referer", "userAgent", "latency")
 
 
+# Jobs over several days pass the shard's date as ``extra``: a column of the log that is
+# carried along and keeps equal requests of different shards apart.
+
+
 def flatten_requests(log: DataFrame, fields: Sequence[str] = REQUEST_FIELDS) -> DataFrame:
     """Top-level log columns plus the chosen ``httpRequest`` fields."""
     return log.select("insertId", "timestamp", "receiveTimestamp", "log_date",
@@ -39,15 +43,15 @@ def flatten_requests(log: DataFrame, fields: Sequence[str] = REQUEST_FIELDS) ->
 # --------------------------------------------------------------------------- portal
 
 
-def landing_page_views(portal: DataFrame, geo: DataFrame) -> DataFrame:
+def landing_page_views(portal: DataFrame, geo: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """``GET /`` once per minute, address and URL, with location."""
     r = F.col("httpRequest")
     views = (portal.where((r.requestUrl == "/") & (r.requestMethod == "GET"))
              .select(F.date_trunc("minute", "timestamp").alias("rounded_to_minute"),
-                     r.remoteIp.alias("remoteIp"), r.requestUrl.alias("requestUrl"))
+                     r.remoteIp.alias("remoteIp"), r.requestUrl.alias("requestUrl"), *extra)
              .distinct())
     return geolocate_collapsed(views, "remoteIp", geo).select(
-        "rounded_to_minute", "remoteIp", "requestUrl", "country", "state", "city")
+        "rounded_to_minute", "remoteIp", "requestUrl", "country", "state", "city", *extra)
 
 
 def cohort_page_id(url):
@@ -57,17 +61,17 @@ def cohort_page_id(url):
     return F.when(ok, seg)
 
 
-def cohorts_created(portal: DataFrame, geo: DataFrame) -> DataFrame:
+def cohorts_created(portal: DataFrame, geo: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """First hit of the day per address and URL on an integer cohort page."""
     r = F.col("httpRequest")
     hits = (portal.where(r.requestUrl.contains("/cohorts/"))
-            .select("timestamp", r.remoteIp.alias("remoteIp"), r.requestUrl.alias("requestUrl"))
+            .select("timestamp", r.remoteIp.alias("remoteIp"), r.requestUrl.alias("requestUrl"), *extra)
             .withColumn("cohort_id", cohort_page_id(F.col("requestUrl")))
             .where(F.col("cohort_id").isNotNull()))
-    first = hits.groupBy("remoteIp", "requestUrl", "cohort_id").agg(
+    first = hits.groupBy("remoteIp", "requestUrl", "cohort_id", *extra).agg(
         F.min("timestamp").alias("firsttimestamp"))
     return geolocate_collapsed(first, "remoteIp", geo).select(
-        "firsttimestamp", "remoteIp", "requestUrl", "cohort_id", "country", "state", "city")
+        "firsttimestamp", "remoteIp", "requestUrl", "cohort_id", "country", "state", "city", *extra)
 
 
 #: Where a manifest URL carries its cohort id: the first ``ids=<digits>`` after
@@ -81,18 +85,18 @@ def is_manifest_download(url):
             & (segment(url, 2) == "download_manifest"))
 
 
-def cohorts_downloaded(portal: DataFrame, geo: DataFrame) -> DataFrame:
+def cohorts_downloaded(portal: DataFrame, geo: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Cohort manifest downloads with the cohort id and location."""
     r = F.col("httpRequest")
     url = r.requestUrl
     rows = (portal.where(is_manifest_download(url))
             .select("timestamp", r.remoteIp.alias("remoteIp"), url.alias("requestUrl"),
-                    r.responseSize.alias("responseSize"))
+                    r.responseSize.alias("responseSize"), *extra)
             .distinct()
             .withColumn("cohort_id", first_extract(F.col("requestUrl"), MANIFEST_ID_PATTERNS)))
     return geolocate_collapsed(rows, "remoteIp", geo).select(
         "timestamp", "remoteIp", "requestUrl", "responseSize", "cohort_id",
-        "country", "state", "city")
+        "country", "state", "city", *extra)
 
 
 SEARCH_PREFIX = "/explore/filters/?"
@@ -102,7 +106,7 @@ FILTER_KEY = r"([a-zA-Z_]+)="
 FILTER_VALUE = r"=([a-zA-Z0-9_\-]+)"
 
 
-def search_filters(portal: DataFrame, geo: DataFrame) -> DataFrame:
+def search_filters(portal: DataFrame, geo: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Search filter key/value pairs of explore-page URLs, paired by position.
 
     The i-th key takes the i-th value, so an empty value shifts the values of
@@ -111,18 +115,18 @@ def search_filters(portal: DataFrame, geo: DataFrame) -> DataFrame:
     r = F.col("httpRequest")
     urls = (portal.where(r.requestUrl.startswith(SEARCH_PREFIX))
             .select("timestamp", r.requestUrl.alias("requestUrl"),
-                    r.requestMethod.alias("requestMethod"), r.remoteIp.alias("remoteIp")))
+                    r.requestMethod.alias("requestMethod"), r.remoteIp.alias("remoteIp"), *extra))
     url = F.col("requestUrl")
     pairs = (urls.withColumn("_values", F.regexp_extract_all(url, F.lit(FILTER_VALUE), 1))
              .select("*", F.posexplode(F.regexp_extract_all(url, F.lit(FILTER_KEY), 1))
                      .alias("_pos", "filter_type"))
              .withColumn("filter_value", F.get(F.col("_values"), F.col("_pos")))
              .select("timestamp", "requestUrl", "requestMethod", "filter_type",
-                     "filter_value", "remoteIp")
+                     "filter_value", "remoteIp", *extra)
              .distinct())
     return geolocate_collapsed(pairs, "remoteIp", geo).select(
         "timestamp", "requestUrl", "requestMethod", "filter_type", "filter_value",
-        "remoteIp", "country", "state", "city")
+        "remoteIp", "country", "state", "city", *extra)
 
 
 def search_filter_pairs(portal: DataFrame) -> DataFrame:
@@ -205,21 +209,21 @@ LOGIN_COLUMNS = ("timestamp", "remoteIp", "country", "state", "city", "requestMe
 
 
 def portal_logins(portal: DataFrame, geo: DataFrame, within_minute: bool = True,
-                  max_latency: int = 3) -> DataFrame:
+                  max_latency: int = 3, extra: Sequence[str] = ()) -> DataFrame:
     """Logins: a login request followed by a portal page within ``max_latency`` s.
 
     The follow-up is the next candidate request of the same address ordered by
     time, URL and method.  By default it must fall in the same clock minute;
     ``within_minute=False`` lets it cross the minute boundary.
     """
-    return logins_from_candidates(login_candidates(portal), geo, within_minute, max_latency)
+    return logins_from_candidates(login_candidates(portal, extra), geo, within_minute, max_latency, extra)
 
 
 def logins_from_candidates(cand: DataFrame, geo: DataFrame, within_minute: bool = True,
-                           max_latency: int = 3) -> DataFrame:
+                           max_latency: int = 3, extra: Sequence[str] = ()) -> DataFrame:
     """Logins among candidate requests (see :func:`portal_logins`), located."""
-    logins = unlocated_logins(cand, within_minute, max_latency)
-    return geolocate_collapsed(logins.distinct(), "remoteIp", geo, among=cand).select(*LOGIN_COLUMNS)
+    logins = unlocated_logins(cand, within_minute, max_latency, ("remoteIp", *extra))
+    return geolocate_collapsed(logins.distinct(), "remoteIp", geo, among=cand).select(*LOGIN_COLUMNS, *extra)
 
 
 def unlocated_logins(cand: DataFrame, within_minute: bool = True, max_latency: int = 3,
@@ -248,14 +252,14 @@ VIEWER_ROUTES = ("/viewer/", "/v3/viewer/", "/slim/studies/")
 
 
 def viewer_hits(viewer: DataFrame, studies: DataFrame, geo: DataFrame,
-                host: str = VIEWER_HOST) -> DataFrame:
+                host: str = VIEWER_HOST, extra: Sequence[str] = ()) -> DataFrame:
     """Viewer hits on known studies, once per minute, with type and canonical URL."""
     r = F.col("httpRequest")
     url = F.col("requestUrl")
     hits = (viewer.where(starts_with_any(r.requestUrl, [host + p for p in VIEWER_ROUTES]))
             .select(F.date_trunc("minute", "timestamp").alias("rounded_to_minute"),
                     r.requestUrl.alias("requestUrl"), r.status.alias("status"),
-                    r.remoteIp.alias("remoteIp"), r.referer.alias("referer")))
+                    r.remoteIp.alias("remoteIp"), r.referer.alias("referer"), *extra))
     kind = extract_or_null(url, VIEWER_KIND)
     version = extract_or_null(url, VIEWER_VERSION)
     study = extract_or_null(url, STUDY_ID)
@@ -274,10 +278,10 @@ def viewer_hits(viewer: DataFrame, studies: DataFrame, geo: DataFrame,
     cols = ["rounded_to_minute", "viewer_type", "requestUrl", "extracted_url",
             "generated_study_url", "status", "collection_name", "StudyInstanceUID",
             "submitter_case_id", "remoteIp", "viewer_with_version"]
-    once = known.select(*cols, "referer").distinct().drop("referer")
+    once = known.select(*cols, "referer", *extra).distinct().drop("referer")
     located = geolocate_matched(once, "remoteIp", geo, among=hits)
     return located.select(*cols[:10], "country_name", "city_name", "postal_code",
-                          "viewer_with_version")
+                          "viewer_with_version", *extra)
 
 
 # --------------------------------------------------------------------------- api

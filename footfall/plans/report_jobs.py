@@ -7,15 +7,14 @@ the latest full-history pull.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.plans import hits as hv
 from footfall.plans import reports as rp
 from footfall.plans.access_jobs import run_report
 from footfall.sources.sinks import (
-    conform, new_run, replace_table, run_all, write_day, write_day_counted)
+    conform, conform_columns, replace_table, run_all, write_day, write_day_counted, write_days)
 from footfall.sources.tables import as_date, read_table, resolve_day
 from footfall.sources.typing import ddl_schema
 
@@ -121,9 +120,9 @@ def ga4_behavior_summary(spark: SparkSession, root: str, day=None) -> DataFrame:
 def ga4_audience_backfill(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     """GA4 audience rows for every day of ``[start, end]``, each day replaced.
 
-    Defaults to the whole span of landed GA4 audience pages.  Every day is run
-    as the daily job runs it, so a day whose latest pull has no rows ends empty
-    and overlapping reruns keep one copy.
+    Defaults to the whole span of landed GA4 audience pages.  Pages are read
+    once for all days; a day whose latest pull has no rows ends empty and
+    overlapping reruns keep one copy.
     """
     payloads = _payloads(spark, root)
     if start is None or end is None:
@@ -134,17 +133,9 @@ def ga4_audience_backfill(spark: SparkSession, root: str, start=None, end=None)
     if start is None:
         return spark.createDataFrame([], GA4_AUDIENCE)
     start, end = as_date(start), as_date(end)
-    days = [start + dt.timedelta(days=n) for n in range((end - start).days + 1)]
-
-    def job(day: dt.date):
-        def write() -> str:
-            path = new_run(spark, root, "ga4_audience", day)
-            compute_ga4_audience(spark, root, day).write.parquet(path)
-            return path
-        return write
-
-    written = run_all((day.isoformat(), job(day)) for day in days)
-    return spark.read.schema(GA4_AUDIENCE).parquet(*[path for _, path in written])
+    rows = rp.ga4_report_for(payloads, rp.GA4_AUDIENCE, start, end)
+    rows = rows.select(*conform_columns(rows, GA4_AUDIENCE), F.col("start_date").alias("day"))
+    return write_days(rows, root, "ga4_audience", start, end).drop("day")
 
 
 def ga4_daily_run(spark: SparkSession, root: str, day=None) -> DataFrame:

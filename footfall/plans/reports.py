@@ -71,16 +71,16 @@ def latest_ga4_pages(payloads: DataFrame, report: str) -> DataFrame:
     return rows.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
 
 
-def decode_ga4(pages: DataFrame, spec: ReportSpec) -> DataFrame:
-    """One row per report row: website, property_id, dimensions and metric text."""
+def decode_ga4(pages: DataFrame, spec: ReportSpec, extra: Sequence[str] = ()) -> DataFrame:
+    """One row per report row: website, property_id, dimensions, metric text and page columns ``extra``."""
     body = F.from_json(F.col("body"), GA4_BODY)
-    rows = pages.select("website", "property_id",
+    rows = pages.select("website", "property_id", *extra,
                         F.explode(body["rows"]).alias("_r"))
     dims = [F.get(F.col("_r.dimension_values"), i)["value"].alias(d)
             for i, d in enumerate(spec.dimensions)]
     mets = [F.get(F.col("_r.metric_values"), i)["value"].alias(m)
             for i, m in enumerate(spec.metrics)]
-    return rows.select("website", "property_id", *dims, *mets)
+    return rows.select("website", "property_id", *dims, *mets, *extra)
 
 
 def typed_ga4(decoded: DataFrame, spec: ReportSpec) -> DataFrame:
@@ -99,11 +99,11 @@ def ga4_report(payloads: DataFrame, spec: ReportSpec) -> DataFrame:
 
 
 def ga4_report_for(payloads: DataFrame, spec: ReportSpec, start, end=None) -> DataFrame:
-    """Typed GA4 rows of the pages whose start date lies in ``[start, end]``."""
+    """Typed GA4 rows of the pages whose start date lies in ``[start, end]``, with ``start_date``."""
     end = start if end is None else end
     pages = latest_ga4_pages(
         payloads.where(F.col("start_date").between(F.lit(start), F.lit(end))), spec.report)
-    return typed_ga4(decode_ga4(pages, spec), spec)
+    return typed_ga4(decode_ga4(pages, spec, ["start_date"]), spec)
 
 
 def latest_ua_pages(payloads: DataFrame, report: str) -> DataFrame:

@@ -48,9 +48,13 @@ def as_date(value) -> dt.date:
 
 def day_range(ts: Column, day) -> Column:
     """``ts`` falls on the UTC day ``day``, written as a range so it reaches the scan."""
-    start = as_date(day)
-    end = start + dt.timedelta(days=1)
-    return (ts >= F.lit(start).cast("timestamp")) & (ts < F.lit(end).cast("timestamp"))
+    return days_range(ts, day, day)
+
+
+def days_range(ts: Column, first, last) -> Column:
+    """``ts`` falls on one of the UTC days ``first`` to ``last``."""
+    end = as_date(last) + dt.timedelta(days=1)
+    return (ts >= F.lit(as_date(first)).cast("timestamp")) & (ts < F.lit(end).cast("timestamp"))
 
 
 def read_log_shard(spark: SparkSession, root: str, name: str, day) -> DataFrame:

@@ -3,16 +3,40 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 from footfall.plans import access_jobs, repo_jobs, usage
 from footfall.sources.schemas import TABLES
+from footfall.sources.sinks import newest_runs, read_output, write_day
 
 
 def test_backfill_equals_the_daily_runs(spark, sf001):
-    days = (dt.date(2026, 3, 14), dt.date(2026, 3, 15))
+    """Rows and counts; the days around stay as they are, and a later run of one day replaces it."""
+    days = [dt.date(2026, 3, 13) + dt.timedelta(days=n) for n in range(4)]
     daily = {(r.run_date, r.table_name, r.rows_written) for day in days
              for r in access_jobs.access_logs_daily_run(spark, sf001, day).collect()}
-    assert {tuple(r) for r in access_jobs.access_logs_backfill(spark, sf001, *days).collect()} == daily
+    jobs = access_jobs.DAILY_SCHEMA.items()
+    before = {name: Counter(map(tuple, read_output(spark, sf001, name, schema).collect())) for name, schema in jobs}
+    report = access_jobs.access_logs_backfill(spark, sf001, days[1], days[2])
+    assert {tuple(r) for r in report.collect()} == {r for r in daily if r[0] in days[1:3]}
+    after = {name: Counter(map(tuple, read_output(spark, sf001, name, schema).collect())) for name, schema in jobs}
+    assert after == before
+    runs = [run for run in newest_runs(spark, sf001, "viewer_hits") if "days=" in run]
+    assert len(runs) == 2
+    access_jobs.viewer_hits(spark, sf001, days[1])
+    assert len([run for run in newest_runs(spark, sf001, "viewer_hits") if "days=" in run]) == 1
+
+
+def test_backfill_empties_days_without_rows(spark, sf001):
+    day = dt.date(2026, 2, 1)  # before all logs
+    schema = access_jobs.LANDING_PAGE_VIEWS
+    held = read_output(spark, sf001, "landing_page_views", schema).count()
+    made_up = spark.createDataFrame([(None, "192.0.2.1", "/", None, None, None)], schema)
+    write_day(made_up, sf001, "landing_page_views", day)
+    assert read_output(spark, sf001, "landing_page_views", schema).count() == held + 1
+    report = access_jobs.access_logs_backfill(spark, sf001, day, day).collect()
+    assert len(report) == 8 and not any(r.rows_written for r in report)
+    assert read_output(spark, sf001, "landing_page_views", schema).count() == held
 
 
 def test_overview_sums_up_the_repository_tables(spark, sf001):
