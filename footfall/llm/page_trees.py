@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import defaultdict
 from dataclasses import dataclass, field
 
 #: Elements that start a block of their own.
@@ -12,16 +13,21 @@ BLOCKS = set("""html body article main section nav aside header footer div p h1
 table thead tbody tfoot tr td th caption blockquote pre figure figcaption form fieldset legend address details
 summary dialog menu center hr""".split())
 #: Elements whose content is never text of the page.
-HIDDEN = set("""head script style noscript template iframe svg math object canvas audio video select textarea
+HIDDEN = set("""head script style noscript template iframe svg annotation object canvas audio video select textarea
 button title""".split())
+#: Of those, elements that cannot close themselves with a slash.
+RAW = {"head", "script", "style", "textarea", "title"}
 #: An open element of the first kind ends where one of the second begins.
 ENDS = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
         "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
+ENDED_BY = {tag: [name for name, ends in ENDS.items() if tag in ends] for tag in BLOCKS}
 #: Elements that keep the search for such an open element inside.
-SCOPES = {"ul", "ol", "dl", "table"}
+SCOPES = ("ul", "ol", "dl", "table")
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)"""
                   r"""((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*+)>""", re.DOTALL)
+_CLOSING = {tag: re.compile(rf"</{tag}\b[^>]*+>" + (r"|<body\b" if tag == "head" else ""), re.IGNORECASE)
+            for tag in HIDDEN}
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 
 TAGS = [{"article", "main"}, {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "figure"},
@@ -43,6 +49,7 @@ class Block:
     depth: int
     names: list[str]
     label: str | None = None
+    place: int = 0  #: among its siblings
     children: list[int] = field(default_factory=list)
     chars: int = 0
     linked: int = 0
@@ -50,8 +57,14 @@ class Block:
 
 
 def read_page(source: str) -> tuple[list[Block], list[tuple[int, str]]]:
-    """Blocks of a page, the first being the whole, and its texts with their blocks in order."""
+    """Blocks of a page, the first being the whole, and its texts with their blocks in order.
+
+    Of a hidden element without an end, only the text up to the next tag is left out.
+    The time grows with the length of the page, however its elements are nested.
+    """
     blocks, open_, texts = [Block("", -1, 0, [])], [0], []
+    places = defaultdict(list)  # where elements of a kind stand among the open ones
+    endless = set()  # hidden elements that no closing tag follows any more
     run, at, links, linked = [], 0, 0, 0
 
     def end_run():
@@ -72,14 +85,28 @@ def read_page(source: str) -> tuple[list[Block], list[tuple[int, str]]]:
             run.append(text)
             linked += len(text) if links else 0
 
-    while match := _TAG.search(source, at):
+    def close(place):
+        for number in reversed(open_[place:]):
+            places[blocks[number].tag].pop()
+        del open_[place:]
+
+    # No tag begins after the last bracket, but a comment without an end can.
+    end = source.rfind(">") + 1
+    end = len(source) if "<!--" in source[end:] else end
+    while match := _TAG.search(source, at, end):
         add(source[at:match.start()])
         at = match.end()
         closes, tag = match[1], (match[2] or "").lower()
         if tag in HIDDEN and not closes:
-            after = re.compile(rf"</{tag}\b[^>]*+>|<body\b" if tag == "head" else rf"</{tag}\b[^>]*+>",
-                               re.IGNORECASE).search(source, at)
-            at = len(source) if not after else after.start() if after[0][1] != "/" else after.end()
+            if tag not in RAW and match[3].endswith("/"):
+                continue
+            after = None if tag in endless else _CLOSING[tag].search(source, at)
+            if after:
+                at = after.start() if after[0][1] != "/" else after.end()
+            else:
+                endless.add(tag)
+                following = source.find("<", at)
+                at = following if following >= 0 else len(source)
         elif tag == "a":
             links = 0 if closes else 1
         elif tag == "br":
@@ -87,23 +114,19 @@ def read_page(source: str) -> tuple[list[Block], list[tuple[int, str]]]:
         elif tag in BLOCKS:
             end_run()
             if closes:
-                for place in range(len(open_) - 1, 0, -1):
-                    if blocks[open_[place]].tag == tag:
-                        del open_[place:]
-                        break
+                if places[tag]:
+                    close(places[tag][-1])
                 continue
-            for place in range(len(open_) - 1, 0, -1):
-                name = blocks[open_[place]].tag
-                if tag in ENDS.get(name, ()):
-                    del open_[place:]
-                    break
-                if name in SCOPES:
-                    break
+            ended = max((places[name][-1] for name in ENDED_BY[tag] if places[name]), default=0)
+            if ended > max((places[name][-1] for name in SCOPES if places[name]), default=0):
+                close(ended)
             if tag != "hr":
                 names = [w for m in _NAMES.findall(match[3]) for w in re.findall("[a-z]+", "".join(m).lower())]
                 label = re.search('data-label="(in|out)"', match[3])
-                blocks.append(Block(tag, open_[-1], len(open_), names, label and label[1]))
-                blocks[open_[-1]].children.append(len(blocks) - 1)
+                siblings = blocks[open_[-1]].children
+                blocks.append(Block(tag, open_[-1], len(open_), names, label and label[1], len(siblings)))
+                siblings.append(len(blocks) - 1)
+                places[tag].append(len(open_))
                 open_.append(len(blocks) - 1)
         elif tag:
             blocks[open_[-1]].tags += 1
@@ -129,6 +152,5 @@ def block_features(blocks: list[Block]) -> list[list[float]]:
         rows.append([
             *(float(block.tag in group) for group in TAGS), text, other, *up, block.depth,
             math.log1p(chars[number]), linked[number] / max(1, chars[number]), chars[number] / max(1, chars[0]),
-            chars[number] / tags[number], len(siblings), (siblings.index(number) if len(siblings) < 50 else 25)
-            / len(siblings), chars[number] / max(1, whole), len(block.children)])
+            chars[number] / tags[number], len(siblings), block.place / len(siblings), chars[number] / max(1, whole), len(block.children)])
     return rows

@@ -3,6 +3,7 @@
 import html
 import random
 import re
+import time
 
 from footfall.llm.main_text import extract_main_text, known_labels, made_up_page, main_texts, page_texts, trained_trees
 from footfall.llm.page_trees import read_page
@@ -34,6 +35,22 @@ def test_held_out_layouts():
     assert right >= 0.9 * total
 
 
+def test_hidden_elements():
+    """Hidden elements that close themselves or never, and formulas, take no text with them."""
+    page = ("<article><p>one</p><svg/><p>two <svg><text>no</text></svg>three</p><p>a <math><mi>x</mi><mo>=</mo><mn>1"
+            "</mn><annotation>no</annotation></math> b</p><canvas>no<p>four</p><object data='x'/><p>five</p></article>")
+    assert [text for _, text in read_page(page)[1]] == ["one", "two three", "a x=1 b", "four", "five"]
+    assert [text for _, text in read_page("<script>no</script><script>no<p>yes")[1]] == ["yes"]
+
+
+def test_time_of_nested_and_unclosed_tags():
+    start = time.process_time()
+    for part in ("<div>", "<div></p>", "<li><ul>", "<div ", "<canvas><p>", "<a '", "</b>", "<svg>", "<ul><div><li>x</li>"):
+        read_page("<ul>" + part * 40_000 + "x")
+        read_page(part * 40_000 + "x</article>")
+    assert time.process_time() - start < 18
+
+
 def test_odd_pages(spark):
     pages = [(1, None), (2, ""), (3, "<"), (4, "<!-- open"), (5, "<article><p>a &amp; b&nbsp;c<br>d <b>e</b>f<p>g &lt;"),
              (5, "<nav><a href='>'>x</a></nav><article title=\"a>b\"><h1>T</h1><script>'</p>'</script><p>" + "é " * 60000),
