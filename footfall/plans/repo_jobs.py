@@ -137,10 +137,11 @@ def repo_views(spark: SparkSession, root: str, day=None) -> DataFrame:
     return write_day(compute_repo_views(spark, root, day), root, "repo_views", day)
 
 
-def _merge_history(spark: SparkSession, root: str, found: DataFrame, table: str,
-                   schema: StructType) -> DataFrame:
-    stored = read_output(spark, root, table, schema)
-    return replace_table(repos.merged_history(stored, conform(found, schema)), root, table)
+def _traffic_history(spark: SparkSession, root: str, endpoint: str, schema: StructType) -> DataFrame:
+    """The stored history of clones or views, with all landed pulls merged into it."""
+    counts = [field.name for field in schema if field.name.endswith("_count")]
+    found = conform(repos.traffic_history(_payloads(spark, root), endpoint, *counts), schema)
+    return repos.merged_history(read_output(spark, root, f"repo_{endpoint}_history", schema), found)
 
 
 def repo_clones_backfill(spark: SparkSession, root: str) -> DataFrame:
@@ -149,16 +150,12 @@ def repo_clones_backfill(spark: SparkSession, root: str) -> DataFrame:
     All landed pulls are merged into the stored history, so days whose pulls
     are no longer there stay.
     """
-    found = repos.traffic_history(_payloads(spark, root), "clones", "clone_count",
-                                  "unique_clone_count")
-    return _merge_history(spark, root, found, "repo_clones_history", REPO_CLONES)
+    return replace_table(_traffic_history(spark, root, "clones", REPO_CLONES), root, "repo_clones_history")
 
 
 def repo_views_backfill(spark: SparkSession, root: str) -> DataFrame:
     """View history, kept in the way of :func:`repo_clones_backfill`."""
-    found = repos.traffic_history(_payloads(spark, root), "views", "views_count",
-                                  "unique_view_count")
-    return _merge_history(spark, root, found, "repo_views_history", REPO_VIEWS)
+    return replace_table(_traffic_history(spark, root, "views", REPO_VIEWS), root, "repo_views_history")
 
 
 def repo_top_referrers(spark: SparkSession, root: str, pull_date=None) -> DataFrame:
@@ -200,10 +197,8 @@ def repo_payload_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def repo_traffic_weekly(spark: SparkSession, root: str) -> DataFrame:
     """Weekly clones and views per repository from the daily histories."""
-    payloads = _payloads(spark, root)
-    clones = repos.traffic_history(payloads, "clones", "clone_count", "unique_clone_count")
-    views = repos.traffic_history(payloads, "views", "views_count", "unique_view_count")
-    return conform(repos.traffic_weekly(clones, views), REPO_TRAFFIC_WEEKLY)
+    return conform(repos.traffic_weekly(_traffic_history(spark, root, "clones", REPO_CLONES),
+                                        _traffic_history(spark, root, "views", REPO_VIEWS)), REPO_TRAFFIC_WEEKLY)
 
 
 def repo_star_history(spark: SparkSession, root: str, pull_date=None) -> DataFrame:
@@ -240,8 +235,11 @@ def repo_new_stars_forks(spark: SparkSession, root: str, run_date=None) -> DataF
 def repo_overview(spark: SparkSession, root: str, extra: Sequence[str] = ()) -> DataFrame:
     """Privacy, followers, commits and traffic of every known repository; the table is replaced."""
     payloads = _payloads(spark, root)
+    clones = _traffic_history(spark, root, "clones", REPO_CLONES).groupBy("repo").agg(
+        F.sum("clone_count").alias("clones"))
+    views = _traffic_history(spark, root, "views", REPO_VIEWS).groupBy("repo").agg(F.sum("views_count").alias("views"))
     # Without any pull the date does not matter.
-    rows = repos.overview(payloads, _last_pull(payloads) or dt.date.min, extra)
+    rows = repos.overview(payloads, _last_pull(payloads) or dt.date.min, clones, views, extra)
     return replace_table(conform(rows, REPO_OVERVIEW), root, "repo_overview")
 
 

@@ -265,7 +265,8 @@ def new_followers(payloads: DataFrame, run_date) -> tuple[DataFrame, DataFrame]:
                     monday - dt.timedelta(days=7), monday))
 
 
-def overview(payloads: DataFrame, pull_date, extra: Sequence[str] = ()) -> DataFrame:
+def overview(payloads: DataFrame, pull_date, clones: DataFrame, views: DataFrame,
+             extra: Sequence[str] = ()) -> DataFrame:
     """One row per repository that was listed, pulled or named in ``extra``.
 
     A repository that no listing has is public if named in ``extra``, else private.
@@ -282,12 +283,8 @@ def overview(payloads: DataFrame, pull_date, extra: Sequence[str] = ()) -> DataF
         F.count_distinct(F.when(F.col("c") > 0, F.col("login"))).alias("contributors"),
         F.sum("c").alias("commits"))
 
-    def history(endpoint: str) -> DataFrame:
-        return traffic_history(payloads, endpoint, endpoint, "uniques").groupBy("repo").agg(
-            F.sum(endpoint).alias(endpoint))
-
     rows = listed
-    for part in (pulled, named, weeks, history("clones"), history("views"),
+    for part in (pulled, named, weeks, clones, views,
                  stargazers(payloads, pull_date).groupBy("repo").agg(F.count(F.lit(1)).alias("stars")),
                  forks(payloads, pull_date).groupBy("repo").agg(F.count(F.lit(1)).alias("forks"))):
         rows = rows.unionByName(part, allowMissingColumns=True)

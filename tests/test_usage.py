@@ -50,6 +50,26 @@ def test_overview_sums_up_the_repository_tables(spark, sf001):
         r.clone_count for r in repo_jobs.repo_clones_backfill(spark, sf001).collect())
 
 
+def test_reports_keep_days_whose_pulls_are_gone(spark, sf001, tmp_path):
+    payloads = spark.read.parquet(f"{sf001}/repo_payloads.parquet")
+    for name in ("repo_payloads", "later"):
+        kept = payloads if name == "repo_payloads" else payloads.where("pulled_at >= '2026-03-25'")
+        kept.write.parquet(f"{tmp_path}/{name}.parquet")
+    root = str(tmp_path)
+
+    def totals():
+        overview = repo_jobs.repo_overview(spark, root).agg({"clones": "sum", "views": "sum"}).first()
+        weekly = repo_jobs.repo_traffic_weekly(spark, root)
+        return tuple(overview), Counter(map(tuple, weekly.collect()))
+
+    repo_jobs.repo_clones_backfill(spark, root)
+    repo_jobs.repo_views_backfill(spark, root)
+    before = totals()
+    (tmp_path / "repo_payloads.parquet").rename(tmp_path / "all.parquet")
+    (tmp_path / "later.parquet").rename(tmp_path / "repo_payloads.parquet")
+    assert totals() == before
+
+
 def test_service_reach(spark):
     """Made-up requests: a copy, an address seen before, one without IPv4 and two services."""
     def rows(table, *found):
