@@ -5,8 +5,9 @@ run of anchors that keeps its order in both is aligned, and the gaps between
 them are aligned in the same way.  The share of the template's words that find a
 partner is its coverage.
 
-Related licences differ in a word or two of many.  So the version and the words
-that qualify a name ("Lesser", "NonCommercial") have to agree as well.
+Related licences differ in a word or two of many.  So the words that name a licence
+("MIT"), its version and what qualifies it ("Lesser", "NonCommercial") have to agree
+as well, and where one text fits two templates, the one with more words in common counts.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm.license_texts import FILLERS, LICENSES, QUALIFIERS
+from footfall.llm.license_texts import FILLERS, LICENSES, NAMING, QUALIFIERS
 from footfall.llm.tables import read_corpus
 from footfall.llm.words import Words, chunks, words_of
 
@@ -93,6 +94,30 @@ def _minor(words: Words, at: int, high: int) -> str:
     return after if joined and (after := word(words, at + 1)).isdecimal() else ""
 
 
+def naming(words: Words, low: int, high: int) -> set[int]:
+    """Words from ``low`` to ``high`` that a text must have: names, and all of an identifier line."""
+    names = [word(words, at) for at in range(low, high)]
+    return {at for at, name in enumerate(names) if name in NAMING or names[0] == "spdx"}
+
+
+def unrivalled(found: list[tuple]) -> list[tuple]:
+    """Leave out a licence where another has more words in common with most of the same text.
+
+    Entries hold the licence, the common words, the coverage, the start and the stop.
+    """
+    beaten, near = set(), []
+    found = sorted(found, key=lambda one: one[3])
+    for number, one in enumerate(found):
+        near = [other for other in near if found[other][4] > one[3]]
+        for other in near:
+            less, more = sorted((number, other), key=lambda n: found[n][1])
+            shared = min(found[less][4], found[more][4]) - max(found[less][3], found[more][3])
+            if found[less][1] < found[more][1] and 2 * shared > found[less][4] - found[less][3]:
+                beaten.add(less)
+        near.append(number)
+    return [one for number, one in enumerate(found) if number not in beaten]
+
+
 def find_licenses(docs: DataFrame, templates: Mapping[str, str] = LICENSES, percent: int = 80) -> DataFrame:
     """Licences that each document holds with a coverage of ``percent`` hundredths.
 
@@ -100,8 +125,8 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, str] = LICENSES, perc
     a row for each row and template found: ``doc_id``, ``license``,
     ``coverage``, ``start`` and ``stop`` (characters of the best place).
 
-    Case and ASCII punctuation do not count.  Versions and qualifiers that the
-    template names have to be the same in the document.  A template is looked for where a
+    Case and ASCII punctuation do not count.  Names, versions and qualifiers of the
+    template have to be the same in the document.  A template is looked for where a
     stretch of one and a half times its length has enough words that it has
     too.  Null and empty texts hold none.
     """
@@ -111,26 +136,33 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, str] = LICENSES, perc
         every = set(wanted.hash.tolist())
         traits = [{at - a: trait(wanted, at, a, b, every) for at in telling(wanted, a, b)}
                   for a, b in zip(wanted.first[:-1], wanted.first[1:])]
+        names = [naming(wanted, a, b) for a, b in zip(wanted.first[:-1], wanted.first[1:])]
         for batch in chunks(batches):
             words, found = words_of(batch["text"], plain=True), []
             starts = np.concatenate(([0], np.cumsum((words.data & 0xC0) != 0x80)))
             places = _places(words.hash, wanted.hash, np.arange(len(words.hash)))
-            for name, template, told in zip(templates, known, traits):
+            for name, template, told, named in zip(templates, known, traits, names):
                 need, reach = -(-percent * len(template) // 100), 3 * len(template) // 2 + 1
                 for row, low, high in _dense(words, places, template, need, reach):
                     pairs = aligned(words.hash[low:high].tolist(), template.tolist())
-                    if len(pairs) >= need and set(told.values()) <= {
+                    if len(pairs) >= need and named <= {c for _, c in pairs} and set(told.values()) <= {
                             trait(words, low + a, low, high, every) for a, c in pairs if c in told}:
                         begin = starts[words.offsets[row]]
-                        found.append((row, name, len(pairs) / len(template),
+                        found.append((row, name, len(pairs), len(pairs) / len(template),
                                       int(starts[words.start[low + pairs[0][0]]] - begin),
                                       int(starts[words.end[low + pairs[-1][0]]] - begin)))
             best = {}
-            for row, name, *place in found:
-                best[row, name] = max(best.get((row, name), [0]), place)
+            for row, *place in found:
+                best.setdefault(row, []).append(place)
+            rows = []
+            for row, places in sorted(best.items()):
+                kept = {}
+                for name, _, *place in unrivalled(places):
+                    kept[name] = max(kept.get(name, [0]), place)
+                rows += [(row, name, *place) for name, place in sorted(kept.items())]
             yield pa.RecordBatch.from_pylist(
-                [{"doc_id": batch["doc_id"][row].as_py(), "license": name, "coverage": place[0],
-                  "start": place[1], "stop": place[2]} for (row, name), place in sorted(best.items())],
+                [{"doc_id": batch["doc_id"][row].as_py(), "license": name, "coverage": coverage,
+                  "start": start, "stop": stop} for row, name, coverage, start, stop in rows],
                 pa.schema([("doc_id", pa.int64()), ("license", pa.string()), ("coverage", pa.float64()),
                            ("start", pa.int64()), ("stop", pa.int64())]))
 

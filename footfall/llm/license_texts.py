@@ -5,6 +5,9 @@ LICENSES = {
     "MIT-notice": "Released under the MIT License.",
     "Apache-2.0-notice": "Licensed under the Apache License, Version 2.0.",
     "BSD-3-Clause-notice": "Use of this source code is governed by a BSD-style license.",
+    "BSD-notice": "Released under the BSD License.",
+    "MPL-2.0-notice": "Licensed under the Mozilla Public License, Version 2.0.",
+    "EPL-2.0-notice": "Licensed under the Eclipse Public License, Version 2.0.",
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software
 and associated documentation files (the "Software"), to deal in the Software without restriction, including
 without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies
@@ -28,6 +31,10 @@ either express or implied.""",
 of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
 }
 
+LICENSES["BSD-3-Clause"] = LICENSES["BSD-2-Clause"] + """ 3. Neither the name of the copyright holder nor the names of
+its contributors may be used to endorse or promote products derived from this software without specific prior written
+permission."""
+
 #: Licences of the GNU project: identifier, word before "General", version.
 _GNU = [("GPL-1.0", "", "1"), ("GPL-2.0", "", "2"), ("GPL-3.0", "", "3"), ("LGPL-2.0", "Library ", "2"),
         ("LGPL-2.1", "Lesser ", "2.1"), ("LGPL-3.0", "Lesser ", "3"), ("AGPL-3.0", "Affero ", "3")]
@@ -50,6 +57,14 @@ for _version, _edition in _EDITIONS.items():
             f"This work is licensed under a Creative Commons {_kind} {_version} {_edition} License.")
         LICENSES[f"CC-{_name}-{_version}-short"] = f"Licensed under CC {_name} {_version}."
 
+#: Identifiers that source files name in a line of their own.
+IDENTIFIERS = ["MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "MPL-2.0", "EPL-2.0", "Unlicense",
+               *(name for name, _, _ in _GNU), *(f"CC-{name}-{version}" for version in _EDITIONS for name in _COMMONS)]
+for _name in IDENTIFIERS:
+    LICENSES[f"{_name}-identifier"] = f"SPDX-License-Identifier: {_name}"
+
+#: Words that name a licence or its owner: what a template has of them, a text must have too.
+NAMING = {"mit", "isc", "bsd", "apache", "mozilla", "mpl", "eclipse", "gnu", "cc", "creative", "commons"}
 #: Words before "General" or a version that set related licences apart, and what they stand for.
 QUALIFIERS = {
     "lesser": "L", "library": "L", "affero": "A",

@@ -56,6 +56,28 @@ def test_short_forms(spark):
     assert {(r.doc_id, r.license) for r in find_licenses(docs).collect()} == set(enumerate(texts.values()))
 
 
+def test_named_licenses(spark):
+    """Notices of one licence are not taken for another, and of other things for none."""
+    texts = {
+        "Released under the BSD License.": {"BSD-notice"},
+        "The album was released under the Sony license in May.": set(),
+        "Use of this source code is governed by a MIT-style license.": set(),
+        "Licensed under the Eclipse License, Version 2.0.": {"EPL-2.0-notice"},
+        "Licensed under the Frobnicate License, Version 2.0.": set(),
+        LICENSES["BSD-3-Clause"]: {"BSD-3-Clause"},
+        LICENSES["BSD-2-Clause"]: {"BSD-2-Clause"},
+        "# SPDX-License-Identifier: MIT": {"MIT-identifier"},
+        "// SPDX-License-Identifier: BSD-3-Clause\nimport x": {"BSD-3-Clause-identifier"},
+        "SPDX-License-Identifier: CC-BY-NC-4.0": {"CC-BY-NC-4.0-identifier"},
+        "SPDX-License-Identifier: Other-1.0": set(),
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [set() for _ in texts]
+    for r in find_licenses(docs).collect():
+        found[r.doc_id].add(r.license)
+    assert found == list(texts.values())
+
+
 def test_related_licenses(spark):
     gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} "
            "as published by the Free Software Foundation; either version {} of the License, or (at your option) "
