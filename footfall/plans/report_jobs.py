@@ -7,14 +7,14 @@ the latest full-history pull.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.plans import hits as hv
 from footfall.plans import reports as rp
 from footfall.plans.access_jobs import run_report
 from footfall.sources.sinks import (
-    conform, conform_columns, replace_table, run_all, write_day, write_day_counted, write_days)
+    conform, conform_columns, days_between, replace_table, run_all, write_day, write_day_counted, write_days)
 from footfall.sources.tables import as_date, read_table, resolve_day
 from footfall.sources.typing import ddl_schema
 
@@ -133,9 +133,7 @@ def ga4_audience_backfill(spark: SparkSession, root: str, start=None, end=None)
     if start is None:
         return spark.createDataFrame([], GA4_AUDIENCE)
     start, end = as_date(start), as_date(end)
-    rows = rp.ga4_report_for(payloads, rp.GA4_AUDIENCE, start, end)
-    rows = rows.select(*conform_columns(rows, GA4_AUDIENCE), F.col("start_date").alias("day"))
-    return write_days(rows, root, "ga4_audience", start, end).drop("day")
+    return _written_days(spark, root, "ga4_audience", start, end).drop("day")
 
 
 def ga4_daily_run(spark: SparkSession, root: str, day=None) -> DataFrame:
@@ -211,3 +209,53 @@ def ga4_vs_hits_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     ga4 = rp.ga4_report(_payloads(spark, root), rp.GA4_AUDIENCE)
     from_hits = hv.audience_report(hv.sessions(read_table(spark, root, "page_hits")))
     return conform(rp.reconcile_audience(ga4, from_hits), GA4_VS_HITS_RECONCILIATION)
+
+
+HISTORY_LOAD = ddl_schema("table_name string, report_date date, rows_written bigint")
+
+
+def web_reports_history_load(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Load or repair all ten web-analytics tables from every landed page.
+
+    The four current tables get every start date from ``start`` to ``end`` (default: all
+    that landed) in one pass each, days without rows included; the six legacy tables
+    are replaced whole.  Reports the rows written per table and date.
+    """
+    payloads = _payloads(spark, root)
+    landed = payloads.where("api = 'ga4'").agg(F.min("start_date"), F.max("start_date")).first()
+    start, end = start or landed[0], end or landed[1]
+    tasks = []
+    if start is not None:
+        start, end = as_date(start), as_date(end)
+        tasks = [(name, lambda name=name: _rows_by(_written_days(spark, root, name, start, end), F.col("day"))) for name in GA4_BY_DAY]
+    tasks += [(job.__name__, lambda job=job: _rows_by(job(spark, root), F.to_date("date"))) for job in LEGACY_TABLES]
+    counts = []
+    for name, written in run_all(tasks):
+        days = days_between(start, end) if name in GA4_BY_DAY else written
+        counts += [(name, day, written.get(day, 0)) for day in days]
+    return spark.createDataFrame(counts, HISTORY_LOAD)
+
+
+def _rows_by(df: DataFrame, day: Column) -> dict:
+    return {r["day"]: r["count"] for r in df.groupBy(day.alias("day")).count().collect()}
+
+
+def _written_days(spark: SparkSession, root: str, name: str, start, end) -> DataFrame:
+    """Replace the days of a current table, each page read once; returns the rows with their day."""
+    spec, summed, schema = GA4_BY_DAY[name]
+    rows = rp.ga4_report_for(_payloads(spark, root), spec, start, end)
+    if summed:
+        rows = summed(rows, ["start_date"])
+    rows = rows.select(*conform_columns(rows, schema), F.col("start_date").alias("day"))
+    return write_days(rows, root, name, start, end)
+
+
+#: Current tables: report, summary over its rows if it is one, and columns.
+GA4_BY_DAY = {
+    "ga4_audience": (rp.GA4_AUDIENCE, None, GA4_AUDIENCE),
+    "ga4_audience_summary": (rp.GA4_AUDIENCE, rp.ga4_audience_summary, GA4_AUDIENCE_SUMMARY),
+    "ga4_acquisition_summary": (rp.GA4_ACQUISITION, rp.ga4_acquisition_summary, GA4_ACQUISITION_SUMMARY),
+    "ga4_behavior_summary": (rp.GA4_BEHAVIOR, rp.ga4_behavior_summary, GA4_BEHAVIOR_SUMMARY),
+}
+LEGACY_TABLES = (ua_audience, ua_acquisition, ua_behavior, ua_audience_summary, ua_acquisition_summary,
+                 ua_behavior_summary)

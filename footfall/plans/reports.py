@@ -189,17 +189,17 @@ def summary(df: DataFrame, keys: Sequence[str], labels: Mapping[str, str], value
     return tag_kpi(long, kpi).select(*keys, "metric_name", "kpi", value_col)
 
 
-def ga4_audience_summary(audience: DataFrame) -> DataFrame:
-    return summary(audience, ["website", "date"], GA4_AUDIENCE_LABELS, "aggregate")
+def ga4_audience_summary(audience: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    return summary(audience, ["website", "date", *extra], GA4_AUDIENCE_LABELS, "aggregate")
 
 
-def ga4_acquisition_summary(acquisition: DataFrame) -> DataFrame:
-    return summary(acquisition, ["website", "date", "channelGrouping", "sessionSource"],
+def ga4_acquisition_summary(acquisition: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    return summary(acquisition, ["website", "date", "channelGrouping", "sessionSource", *extra],
                    GA4_ACQUISITION_LABELS, "aggregates", GA4_ACQUISITION_KPI)
 
 
-def ga4_behavior_summary(behavior: DataFrame) -> DataFrame:
-    return summary(behavior, ["website", "date", "pagePath", "pageTitle"],
+def ga4_behavior_summary(behavior: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    return summary(behavior, ["website", "date", "pagePath", "pageTitle", *extra],
                    GA4_BEHAVIOR_LABELS, "aggregates")
 
 

@@ -73,6 +73,70 @@ def instance_downloads(s3: DataFrame, storage: DataFrame, catalog: DataFrame) ->
     return a.unionByName(g.drop("name", "SOPInstanceUID"))
 
 
+def unmatched_downloads(s3: DataFrame, storage: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Successful downloads per bucket, object and the name they are looked up by, with the outcome.
+
+    ``no_name``: the request holds no instance's name; ``unknown``: the catalog has no
+    such name; ``no_collection``: no instance of that name is in a collection; else
+    ``matched``.  Requests are counted per object before the catalog is joined.
+    """
+    a = al.s3_download_requests(s3).select(
+        F.lit("s3").alias("cloud"), F.col("request_id").alias("id"), "time", "bucket",
+        F.col("key").alias("object"), F.col("dicom_file_name").alias("name"), F.col("bytes_sent").alias("bytes"))
+    g = storage.where((F.col("cs_method") == "GET") & F.col("sc_status").isin(200, 206)).select(
+        F.lit("gcs").alias("cloud"), F.col("s_request_id").alias("id"), "time", F.col("cs_bucket").alias("bucket"),
+        F.col("cs_object").alias("object"), extract_or_null(F.col("cs_object"), al.STORAGE_OBJECT_KEY).alias("name"),
+        F.col("sc_bytes").alias("bytes"))
+    used = a.unionByName(g).distinct().groupBy("cloud", "bucket", "object", "name").agg(
+        F.count(F.lit(1)).alias("requests"), F.coalesce(F.sum("bytes"), F.lit(0)).alias("bytes"),
+        F.max("time").alias("last_request"))
+    names = F.array(*[F.struct(F.lit(cloud).alias("cloud"), name.alias("name")) for cloud, name in (
+        ("s3", F.substring_index("aws_url", "/", -1)), ("gcs", F.col("SOPInstanceUID")),
+        ("gcs", F.col("crdc_instance_uuid")))])
+    known = catalog.select("collection_id", F.inline(names)).groupBy("cloud", "name").agg(
+        F.max(F.col("collection_id").isNotNull()).alias("_held"))
+    return used.join(known, ["cloud", "name"], "left").withColumn(
+        "outcome", F.when(F.col("name").isNull(), "no_name").when(F.col("_held").isNull(), "unknown")
+        .when(~F.col("_held"), "no_collection").otherwise("matched")).drop("_held")
+
+
+def unmatched_report(downloads: DataFrame) -> DataFrame:
+    """Requests, bytes and objects per cloud, bucket and outcome of the catalog lookup."""
+    return downloads.groupBy("cloud", "bucket", "outcome").agg(
+        F.sum("requests").alias("requests"), F.sum("bytes").alias("bytes"),
+        F.count_distinct("object").alias("objects"), F.max("last_request").alias("last_request"))
+
+
+def search_to_download(portal: DataFrame, downloads: DataFrame) -> DataFrame:
+    """Search filters with the downloads that follow within a day.
+
+    A download is credited to the last search of its address in the 24 hours before.
+    Searches are shown to their own day and the next, so the ordered scan that finds
+    the last one never holds more than a day of an address.
+    """
+    r = F.col("httpRequest")
+    found = portal.where((r.status == 200) & r.requestUrl.startswith(al.SEARCH_PREFIX) & not_blank(r.remoteIp))
+    search = F.struct("timestamp", "insertId")
+    searches = found.select("insertId", "timestamp", r.remoteIp.alias("ip")).distinct().select(
+        "ip", F.col("timestamp").alias("time"), search.alias("search"), F.lit(None).cast("bigint").alias("bytes"),
+        F.explode(F.array(F.to_date("timestamp"), F.date_add(F.to_date("timestamp"), 1))).alias("day"))
+    requests = downloads.where(not_blank(F.col("ip"))).select("request", "time", "ip", "bytes").distinct().select(
+        "ip", "time", F.lit(None).cast(searches.schema["search"].dataType).alias("search"),
+        F.coalesce("bytes", F.lit(0)).alias("bytes"), F.to_date("time").alias("day"))
+    # A search at the very time of a download counts as before it.
+    order = Window.partitionBy("ip", "day").orderBy("time", F.col("search").isNull(), "search.insertId")
+    credited = (searches.unionByName(requests).withColumn("_last", F.last("search", ignorenulls=True).over(order))
+                .where(F.col("search").isNull()
+                       & (F.col("time") <= F.col("_last.timestamp") + F.expr("INTERVAL 24 HOURS")))
+                .groupBy("_last.timestamp", "_last.insertId")
+                .agg(F.count(F.lit(1)).alias("downloads"), F.sum("bytes").alias("served_bytes")))
+    filters = al.search_filter_pairs(found).select("insertId", "timestamp", "filter_type", "filter_value").distinct()
+    return filters.join(credited, ["timestamp", "insertId"], "left").groupBy("filter_type", "filter_value").agg(
+        F.count(F.lit(1)).alias("searches"), F.count("downloads").alias("leading_searches"),
+        F.coalesce(F.sum("downloads"), F.lit(0)).alias("downloads"),
+        F.coalesce(F.sum("served_bytes"), F.lit(0)).alias("served_bytes"))
+
+
 def viewer_openings(viewer: DataFrame, host: str = al.VIEWER_HOST) -> DataFrame:
     """Image-viewer requests that name a study, each log entry once."""
     r = F.col("httpRequest")

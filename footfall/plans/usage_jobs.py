@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.plans import usage
 from footfall.session import stage, staging_scope
@@ -33,6 +34,15 @@ SERVICE_REACH_WEEKLY = ddl_schema(
     "week date, service string, requests bigint, addresses bigint, new_addresses bigint, "
     "countries bigint")
 
+UNMATCHED_DOWNLOADS = ddl_schema(
+    "cloud string, bucket string, outcome string, requests bigint, bytes bigint, objects bigint, "
+    "last_request timestamp")
+UNKNOWN_NAMES = ddl_schema(
+    "cloud string, bucket string, name string, requests bigint, bytes bigint, last_request timestamp")
+SEARCH_TO_DOWNLOAD = ddl_schema(
+    "filter_type string, filter_value string, searches bigint, leading_searches bigint, downloads bigint, "
+    "served_bytes bigint")
+
 
 def _downloads(spark: SparkSession, root: str) -> DataFrame:
     return usage.instance_downloads(*(read_table(spark, root, name)
@@ -91,3 +101,24 @@ def service_reach_weekly(spark: SparkSession, root: str) -> DataFrame:
                                      read_table(spark, root, "s3_log"),
                                      read_table(spark, root, "geoip_blocks"))
         return replace_table(conform(report, SERVICE_REACH_WEEKLY), root, "service_reach_weekly")
+
+
+def unmatched_downloads(spark: SparkSession, root: str) -> DataFrame:
+    """Successful downloads that the catalog cannot attribute, by reason.
+
+    The names that no catalog row has are written to the table ``unknown_names``.
+    """
+    with staging_scope(spark):
+        downloads = stage(usage.unmatched_downloads(*(
+            read_table(spark, root, name) for name in ("s3_log", "storage_log", "dicom_files"))), "lookups")
+        unknown = downloads.where("outcome = 'unknown'").groupBy("cloud", "bucket", "name").agg(
+            F.sum("requests").alias("requests"), F.sum("bytes").alias("bytes"), F.max("last_request").alias("last_request"))
+        replace_table(conform(unknown, UNKNOWN_NAMES), root, "unknown_names")
+        return replace_table(conform(usage.unmatched_report(downloads), UNMATCHED_DOWNLOADS), root,
+                             "unmatched_downloads")
+
+
+def search_to_download(spark: SparkSession, root: str) -> DataFrame:
+    """Which search filters lead to data downloads within a day."""
+    return conform(usage.search_to_download(read_table(spark, root, "portal_log"), _downloads(spark, root)),
+                   SEARCH_TO_DOWNLOAD)

@@ -126,7 +126,43 @@ SELECT property_id, first_week, weeks_later, visitors, coalesce(returned, 0) AS
 FROM g LEFT JOIN r USING (property_id, first_week, weeks_later)
 """
 
+UNMATCHED_DOWNLOADS_SQL = f"""
+WITH {_DOWNLOADS},
+b AS (SELECT DISTINCT request_id AS id, timezone('UTC', "time") AS t, bucket, key AS object FROM s3_log),
+c AS (SELECT DISTINCT s_request_id AS id, cs_bucket AS bucket, cs_object AS object FROM storage_log),
+r AS (SELECT a.*, bucket, object FROM a JOIN b USING (id, t) UNION ALL
+      SELECT g.*, bucket, object FROM g JOIN c USING (id)),
+h AS (SELECT cloud, id, t, max(collection_id) AS held, count(*) AS n FROM m GROUP BY ALL)
+SELECT cloud, bucket, CASE WHEN coalesce(k, '') = '' THEN 'no_name' WHEN n IS NULL THEN 'unknown'
+                           WHEN held IS NULL THEN 'no_collection' ELSE 'matched' END AS outcome,
+       count(*) AS requests, CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes, count(DISTINCT object) AS objects,
+       max(t) AS last_request
+FROM r LEFT JOIN h USING (cloud, id, t) GROUP BY ALL
+"""
+
+SEARCH_TO_DOWNLOAD_SQL = f"""
+WITH {_DOWNLOADS},
+s AS (SELECT DISTINCT insertId, timezone('UTC', "timestamp") AS s, httpRequest.remoteIp AS ip,
+             httpRequest.requestUrl AS url
+      FROM portal_log WHERE httpRequest.status = 200 AND trim(httpRequest.remoteIp, ' ') <> ''
+        AND starts_with(httpRequest.requestUrl, '/explore/filters/?')),
+d AS (SELECT DISTINCT cloud, id, t, ip, bytes FROM m),
+l AS (SELECT cloud, id, t, any_value(bytes) AS bytes, max((s, insertId)) AS last
+      FROM d JOIN s ON d.ip = s.ip AND s <= t AND t <= s + INTERVAL 24 HOUR GROUP BY ALL),
+c AS (SELECT last, count(*) AS downloads, coalesce(sum(bytes), 0) AS served_bytes FROM l GROUP BY ALL),
+p AS (SELECT insertId, s, unnest(string_split(substr(url, instr(url, '?') + 1), '&')) AS piece FROM s),
+f AS (SELECT DISTINCT insertId, s, split_part(piece, '=', 1) AS filter_type,
+             CASE WHEN contains(piece, '=') THEN nullif(substr(piece, instr(piece, '=') + 1), '') END AS filter_value
+      FROM p WHERE piece <> '')
+SELECT filter_type, filter_value, count(*) AS searches, count(downloads) AS leading_searches,
+       CAST(coalesce(sum(downloads), 0) AS BIGINT) AS downloads,
+       CAST(coalesce(sum(served_bytes), 0) AS BIGINT) AS served_bytes
+FROM f LEFT JOIN c ON last = (s, insertId) GROUP BY ALL
+"""
+
 USAGE_ORACLES = {
+    "unmatched_downloads": UNMATCHED_DOWNLOADS_SQL,
+    "search_to_download": SEARCH_TO_DOWNLOAD_SQL,
     "collection_usage": COLLECTION_USAGE_SQL,
     "related_collections": RELATED_COLLECTIONS_SQL,
     "dataset_usage_report": DATASET_USAGE_REPORT_SQL,

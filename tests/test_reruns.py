@@ -2,12 +2,14 @@
 
 import datetime as dt
 import json
+from collections import Counter
 
 import pytest
 
 from footfall.plans import repo_jobs, report_jobs
 from footfall.plans.access_logs import api_errors
 from footfall.sources.schemas import TABLES
+from footfall.sources.sinks import read_output
 from footfall.sources.tables import latest_traffic_day
 
 
@@ -80,3 +82,18 @@ def test_results_of_other_inputs_and_earlier_runs_stay_readable(spark, tmp_path)
         clone_pulls(spark, tmp_path / name, pulls)
         results.append(repo_jobs.repo_clones(spark, str(tmp_path / name), "2026-03-01"))
     assert [r.first().clone_count for r in results] == [5, 6, 7]
+
+
+def test_history_load_equals_the_daily_and_legacy_jobs(spark, sf001):
+    report = {(r.table_name, r.report_date): r.rows_written
+              for r in report_jobs.web_reports_history_load(spark, sf001).collect()}
+    day = max(date for name, date in report if name == "ga4_audience")
+    for name, job in report_jobs.GA4_DAILY.items():
+        table = read_output(spark, sf001, name, report_jobs.GA4_BY_DAY[name][2])
+        rows = Counter(map(tuple, job(spark, sf001, day).collect()))
+        assert report[name, day] == rows.total() and rows <= Counter(map(tuple, table.collect()))
+        assert table.count() == sum(n for (table_name, _), n in report.items() if table_name == name)
+    for job in report_jobs.LEGACY_TABLES:
+        assert job(spark, sf001).count() == sum(n for (name, _), n in report.items() if name == job.__name__)
+    part = report_jobs.web_reports_history_load(spark, sf001, day, day).collect()
+    assert {(r.table_name, r.report_date): r.rows_written for r in part}.items() <= report.items()
