@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from footfall.plans import repos
 from footfall.plans.access_jobs import run_report
 from footfall.sources.sinks import (conform, read_output, replace_table, replace_table_counted,
-                                    run_all, write_day, write_day_counted)
+                                    run_all, write_day, write_day_counted, write_days)
 from footfall.sources.tables import as_date, read_table, resolve_day
 from footfall.sources.typing import ddl_schema
 
@@ -287,3 +287,45 @@ def commit_privacy(spark: SparkSession, root: str) -> DataFrame:
     """Every commit with the privacy that its repository had at the time."""
     return conform(repos.commit_privacy(read_table(spark, root, "repo_commits"), _payloads(spark, root)),
                    COMMIT_PRIVACY)
+
+
+HISTORY_LOAD = ddl_schema("table_name string, repo string, rows_written bigint")
+
+
+def repo_history_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load all repository-activity tables from every landed response.
+
+    Snapshots of top referrers and paths are kept for every pull date.  Reports the rows
+    of every repository in each of the eight tables, 0 included, so that gaps show.
+    Responses that cannot be used go to the table ``repo_payload_rejects``.
+    """
+    payloads = _payloads(spark, root)
+    span = payloads.agg(F.min(F.to_date("pulled_at")), F.max(F.to_date("pulled_at"))).first()
+    if span[0] is None:
+        return spark.createDataFrame([], HISTORY_LOAD)
+
+    def snapshots(table: str, plan, schema: StructType):
+        def write() -> DataFrame:
+            rows = conform(plan(payloads, None), schema)
+            return write_days(rows.withColumn("day", F.to_date("timestamp_data_pulled")), root, table, *span)
+        return table, write
+
+    written = run_all([
+        ("repositories", lambda: repositories(spark, root, span[1])),
+        ("repo_contributor_weeks", lambda: repo_contributor_weeks(spark, root, span[1])),
+        ("repo_stargazers", lambda: repo_stargazers(spark, root, span[1])),
+        ("repo_forks", lambda: repo_forks(spark, root, span[1])),
+        ("repo_clones_backfill", lambda: repo_clones_backfill(spark, root)),
+        ("repo_views_backfill", lambda: repo_views_backfill(spark, root)),
+        snapshots("repo_top_referrers", repos.top_referrers, REPO_TOP_REFERRERS),
+        snapshots("repo_top_paths", repos.top_paths, REPO_TOP_PATHS),
+        ("repo_payload_rejects", lambda: repo_payload_rejects(spark, root)),
+    ])[:-1]
+    counts = None
+    for name, table in written:
+        part = table.groupBy("repo").agg(F.count(F.lit(1)).alias("rows")).withColumn("table_name", F.lit(name))
+        counts = part if counts is None else counts.unionByName(part)
+    # One column for each table, so that a repository has its zeros too.
+    names = [name for name, _ in written]
+    wide = counts.groupBy("repo").pivot("table_name", names).agg(F.sum("rows")).na.fill(0, names)
+    return conform(wide.unpivot("repo", names, "table_name", "rows_written"), HISTORY_LOAD)

@@ -28,9 +28,9 @@ def valid_payloads(payloads: DataFrame, endpoint: str) -> DataFrame:
             .withColumn("pulled_date", F.to_date("pulled_at")))
 
 
-def latest_payload(rows: DataFrame) -> DataFrame:
-    """Per entity, the single payload with the latest ``pulled_at``."""
-    w = Window.partitionBy("entity").orderBy(F.col("pulled_at").desc(), F.col("payload_id").desc())
+def latest_payload(rows: DataFrame, keys: Sequence[str] = ("entity",)) -> DataFrame:
+    """Per entity, or other ``keys``, the single payload with the latest ``pulled_at``."""
+    w = Window.partitionBy(*keys).orderBy(F.col("pulled_at").desc(), F.col("payload_id").desc())
     return rows.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
 
 
@@ -124,10 +124,11 @@ def merged_history(stored: DataFrame, found: DataFrame) -> DataFrame:
 
 def top_snapshot(payloads: DataFrame, endpoint: str, pull_date,
                  fields: Sequence[tuple[str, str]]) -> DataFrame:
-    """Elements of each repository's latest valid ``endpoint`` payload on a date."""
-    pulls = (valid_payloads(payloads, endpoint)
-             .where(F.col("pulled_date") == F.lit(as_date(pull_date))))
-    latest = latest_payload(pulls)
+    """Elements of each repository's latest valid ``endpoint`` payload on a date, or on every date if null."""
+    pulls = valid_payloads(payloads, endpoint)
+    if pull_date is not None:
+        pulls = pulls.where(F.col("pulled_date") == F.lit(as_date(pull_date)))
+    latest = latest_payload(pulls, ["entity", "pulled_date"])
     items = latest.select("entity", "pulled_at",
                           F.inline(decode_repo_body(endpoint, F.col("body"))))
     return items.select(F.col("entity").alias("repo"),
