@@ -111,11 +111,13 @@ def _cut(queue: DataFrame, budget: float) -> tuple[float, int]:
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as it is taken."""
-    copies = mix_sources(docs, **options).where("copies > 0").select(
-        F.col("mark").alias("_mark"), F.col("source").alias("_source"), "copies").distinct()
-    same = (F.xxhash64("doc_id", "text") == F.col("_mark")) & F.col("source").eqNullSafe(F.col("_source"))
-    return docs.hint("merge").join(copies, same).withColumn(
-        "_turn", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    taken = mix_sources(docs, **options).where("copies > 0").select(
+        F.col("mark").alias("_mark"), F.col("source").alias("_source"), F.col("copies").alias("_copies")).distinct()
+    # The rows travel as one column, so that theirs can have any names.
+    rows = docs.select(F.struct(*docs.columns).alias("_row"), F.xxhash64("doc_id", "text").alias("_own"))
+    same = (F.col("_own") == F.col("_mark")) & F.col("_row.source").eqNullSafe(F.col("_source"))
+    return rows.hint("merge").join(taken, same).select(
+        "_row", F.explode(F.sequence(F.lit(1), "_copies"))).select("_row.*")
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:
