@@ -14,7 +14,7 @@ from footfall.llm.near_duplicates import near_duplicates
 from footfall.llm.source_mix import mixed_documents
 from footfall.llm.tables import read_corpus
 from footfall.llm.token_files import token_digests
-from footfall.session import stage
+from footfall.session import stage, staging_scope
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +55,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``; each one's result is written and read again."""
+    """Apply all stages to the table ``documents``; each one's result is written and read again.
+
+    What a stage writes for itself is removed as soon as its result is there.
+    """
     docs = read_corpus(spark, sf_dir, "documents")
     for name, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir), name.replace(" ", "-"))
+        with staging_scope(spark):
+            docs = stage(function(spark, docs, sf_dir), name.replace(" ", "-"), keep=True)
     return docs

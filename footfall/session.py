@@ -117,7 +117,7 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(base, f"{name}-{uuid.uuid4().hex}")
 
 
-def stage(df: DataFrame, name: str = "stage") -> DataFrame:
+def stage(df: DataFrame, name: str = "stage", keep: bool = False) -> DataFrame:
     """Write ``df`` once to a fresh folder in the shared area and read it back.
 
     Used where a plan reads one intermediate result several times: the
@@ -125,7 +125,7 @@ def stage(df: DataFrame, name: str = "stage") -> DataFrame:
     upstream plan, and the data survives the loss of the executors that
     computed it.  Each call writes a new folder, so concurrent jobs never
     collide.  Inside :func:`staging_scope` the folder is removed when the
-    scope ends.  The write's shuffle files go as soon as it ends, so a long
+    scope ends, unless ``keep`` is set.  The write's shuffle files go as soon as it ends, so a long
     chain of stages needs the disk of its largest one.
     """
     spark = df.sparkSession
@@ -137,7 +137,7 @@ def stage(df: DataFrame, name: str = "stage") -> DataFrame:
     finally:
         spark.conf.set(_DROP_SHUFFLES, before)
     staged = _STAGED.get()
-    if staged is not None:
+    if staged is not None and not keep:
         staged.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
