@@ -1,19 +1,17 @@
 """Benchmark items that leaked into documents, also with some words edited.
 
 An item leaks where a passage of a document differs from it in at most a fifth
-of the item's words (inserted, left out or replaced).  Three steps find that:
+of the item's words (inserted, left out or replaced).  Long items are cut into pieces;
+as edits add up, one of them has at most its share.  Three steps find an item:
 
-1. So few edits leave a run of the item's words intact.  Every such run in a
-   document gives a window of the item's size, placed as the run is in the item.
+1. So few edits leave a run of the piece's words intact.  Every such run in a
+   document gives a window of the piece's size, placed as the run is in the piece.
 2. The CGK embedding turns edit distance into Hamming distance: a walk over the
    words writes out its current word at each step and moves on if a random
-   function of step and word says so.  Windows and items that agree in a few
+   function of step and word says so.  Windows and pieces that agree in a few
    sampled places of the walk are candidates.  This is repeated with other
-   random functions, as often as items of that length need for the wanted recall.
-   Long items would need too many repetitions.  Enough of their runs stay intact
-   to tell by their number, so candidates are the places where as many runs
-   agree as the allowed edits must leave.
-3. The edit distance of each candidate is computed.
+   random functions, as often as pieces of that length need for the wanted recall.
+3. The edit distance of the whole item from the text around each candidate is computed.
 
 Items are sent to the tasks in blocks of fixed size, each with a pass of its own.
 """
@@ -22,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import batched
+from itertools import batched, count
 
 import numpy as np
 import pyarrow as pa
@@ -36,9 +34,10 @@ from footfall.llm.words import chunks, in_rows, mix, window_hashes, words_of
 BLOCK = 10_000
 #: Shorter items match by chance; they are looked for on request, as exact copies.
 LEAST_WORDS = 5
-#: Items from this length on, and those that more repetitions would not find, are found by counting runs.
-LONG_WORDS = 128
-MOST_REPETITIONS = 200
+#: Most words of a piece.
+PIECE_WORDS = 64
+#: Places in a text that are looked at together.
+SLICE = 1 << 20
 #: Places of a walk that have to agree.
 SAMPLED = 3
 _PADDING = np.uint64(0)
@@ -81,52 +80,55 @@ class Items:
         self.ids, self.words = [i for i, _ in found], [w for _, w in found]
         self.sizes = np.array([len(w) for w in self.words], np.int64)
         self.edits = np.array([allowed_edits(n, percent) if n >= LEAST_WORDS else 0 for n in self.sizes], np.int64)
-        runs = -(-(self.sizes - self.edits) // (self.edits + 1))
-        #: Runs that the allowed edits leave intact, as each breaks no more than its length.
-        self.intact = self.sizes + 1 - runs * (self.edits + 1)
+        cut = [np.array_split(w, -(-len(w) // PIECE_WORDS)) for w in self.words]
+        self.pieces = [piece for pieces in cut for piece in pieces]
+        #: Item of each piece, its place in it, its length and its share of the edits.
+        self.item = np.repeat(np.arange(len(cut)), [len(pieces) for pieces in cut])
+        self.lengths = np.array([len(piece) for piece in self.pieces], np.int64)
+        self.offset = np.cumsum(self.lengths) - self.lengths
+        self.offset -= self.offset[np.searchsorted(self.item, self.item)]
+        spare = np.minimum(allowed_edits(self.lengths, percent), self.edits[self.item])
+        runs = -(-(self.lengths - spare) // (spare + 1))
         self.runs = {}
         for run in map(int, np.unique(runs)):
-            at = [(h, item, place) for item in np.flatnonzero(runs == run)
-                  for place, h in enumerate(window_hashes(self.words[item], run))]
+            at = [(h, piece, place) for piece in np.flatnonzero(runs == run)
+                  for place, h in enumerate(window_hashes(self.pieces[piece], run))]
             at.sort()
             hashes = np.array([h for h, _, _ in at], np.uint64)
             maybe = np.zeros(1 << 20, bool)
             maybe[hashes & np.uint64(0xFFFFF)] = True
             self.runs[run] = maybe, hashes, np.array([(i, p) for _, i, p in at], np.int64)
-        #: Walks for each item; none where runs are counted.
-        self.repetitions = np.zeros(len(found), np.int64)
-        lengths = np.frexp(self.sizes)[1]  # a class for each doubling
-        for length in np.unique(lengths[self.sizes < LONG_WORDS]):
-            alike = np.flatnonzero(lengths == length)
-            self.repetitions[alike] = self._needed(alike, recall)
-        walked = np.where(self.repetitions > 0, self.sizes, 0)
-        self.width = int(walked.max(initial=0)) + 1
-        self.padded = np.full((len(found), self.width), _PADDING)
-        for row in np.flatnonzero(walked):
-            self.padded[row, :walked[row]] = self.words[row]
-        self.marks = [walk_marks(self.padded, walked, r) for r in range(self.repetitions.max(initial=0))]
-
-    def _needed(self, alike: np.ndarray, recall: float) -> int:
-        """Repetitions that find these items with all allowed edits at the wanted recall; 0 if too many."""
+        self.repetitions = np.zeros(len(self.pieces), np.int64)
+        classes = np.frexp(self.lengths)[1]  # one for each doubling
+        for length in np.unique(classes):
+            alike = np.flatnonzero(classes == length)
+            self.repetitions[alike] = self._needed(alike, spare, recall)
+        self.width = int(self.lengths.max(initial=0)) + 1
+        self.padded = np.full((len(self.pieces), self.width), _PADDING)
+        for row, piece in enumerate(self.pieces):
+            self.padded[row, :len(piece)] = piece
+        self.marks = [walk_marks(self.padded, self.lengths, r) for r in range(self.repetitions.max(initial=0))]
+
+    def _needed(self, alike: np.ndarray, spare: np.ndarray, recall: float) -> int:
+        """Repetitions that find these pieces with all allowed edits at the wanted recall."""
         chance = np.random.default_rng(0)
         some = chance.choice(alike, 300)
-        sizes = self.sizes[some]
+        sizes = self.lengths[some]
         plain = np.full((len(some), int(sizes.max()) + 1), _PADDING)
         edited = plain.copy()
-        for row, item in enumerate(some):
-            words = self.words[item].tolist()
+        for row, piece in enumerate(some):
+            words = self.pieces[piece].tolist()
             plain[row, :len(words)] = words
-            for _ in range(self.edits[item]):
+            for _ in range(spare[piece]):
                 at, kind = int(chance.integers(len(words))), int(chance.integers(3))
                 words[at:at + (kind > 0)] = [int(chance.integers(1 << 62))] if kind < 2 else []
-            words = words[:self.sizes[item]]
+            words = words[:sizes[row]]
             edited[row, :len(words)] = words
         found = np.zeros(len(some), bool)
-        for tries in range(MOST_REPETITIONS):
+        for tries in count():
             found |= walk_marks(edited, sizes, tries) == walk_marks(plain, sizes, tries)
             if found.mean() >= recall:
                 return tries + 1
-        return 0
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 80, recall: float = 0.99,
@@ -138,7 +140,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 80, recall:
     ``edits`` (words to change) and ``n_words`` (of the item), a row for each
     row of ``docs`` and item found in it.  Words are compared without regard to
     the case of A-Z.  ``recall`` is that of step 2 for passages with all edits
-    allowed; exact copies and items of :data:`LONG_WORDS` or more are always found.
+    allowed; exact copies are always found.
 
     Null, empty and blank texts match nothing, and items of fewer than
     ``least_words`` words are not looked for.  Of those with fewer than
@@ -178,46 +180,51 @@ def _search(shared):
 
 def _candidates(words, items: Items) -> Iterator[tuple[int, int, int, int]]:
     """Row, item, and between which words a passage like the item may begin."""
-    placed, counted = [np.zeros((0, 3), np.int64)], [np.zeros((0, 3), np.int64)]
+    agreed = [np.zeros((0, 3), np.int64)]
     for run, (maybe, hashes, where) in items.runs.items():
         starts = in_rows(words.first, run)
         own = window_hashes(words.hash, run)[starts]
         hit = np.flatnonzero(maybe[own & np.uint64(0xFFFFF)])
         low = np.searchsorted(hashes, own[hit])
-        count = np.searchsorted(hashes, own[hit], "right") - low
-        at = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-        start = np.repeat(starts[hit], count)
-        row = np.searchsorted(words.first, start, "right") - 1
-        item, place = where[at].reshape(-1, 2).T
-        walked = items.repetitions[item] > 0
-        counted.append(np.stack((row, item, start - place), axis=1)[~walked])
-        # A window may begin before its text where words are missing.
-        placed.append(np.stack((row, item, np.maximum(start - place, words.first[row])), axis=1)[walked])
-    yield from _crowded(np.concatenate(counted), items)
-    placed = np.unique(np.concatenate(placed), axis=0)
+        times = np.searchsorted(hashes, own[hit], "right") - low
+        # A word that fills both text and item gives many places: take a few hits at a time.
+        total, done = np.cumsum(times), 0
+        while done < len(hit):
+            stop = max(done + 1, int(np.searchsorted(total, total[done] - times[done] + SLICE, "right")))
+            part = times[done:stop]
+            at = np.repeat(low[done:stop] - np.cumsum(part) + part, part) + np.arange(part.sum())
+            start = np.repeat(starts[hit[done:stop]], part)
+            row = np.searchsorted(words.first, start, "right") - 1
+            piece, place = where[at].reshape(-1, 2).T
+            # A window may begin before its text where words are missing.
+            start = np.maximum(start - place, words.first[row])
+            piece, start = np.divmod(np.unique(piece * len(words.hash) + start), len(words.hash))
+            row = np.searchsorted(words.first, start, "right") - 1
+            agreed += _agreed(words, items, np.stack((row, piece, start), axis=1))
+            done = stop
+    row, piece, start = np.unique(np.concatenate(agreed), axis=0).T
+    found = np.stack((row, items.item[piece], start - items.offset[piece]), axis=1)
+    yield from _ranges(np.unique(found, axis=0), items)
+
+
+def _agreed(words, items: Items, placed: np.ndarray) -> Iterator[np.ndarray]:
+    """Those of the places (row, piece, first word) whose walk agrees with the piece's."""
     for low in range(0, len(placed), 20_000):
-        row, item, start = placed[low:low + 20_000].T
+        row, piece, start = placed[low:low + 20_000].T
         reach = start[:, None] + np.arange(items.width)
-        inside = reach < np.minimum(start + items.sizes[item], words.first[row + 1])[:, None]
+        inside = reach < np.minimum(start + items.lengths[piece], words.first[row + 1])[:, None]
         windows = np.where(inside, words.hash[np.minimum(reach, len(words.hash) - 1)], _PADDING)
         agree = np.zeros(len(row), bool)
         for repetition, marks in enumerate(items.marks):
-            left = np.flatnonzero(~agree & (items.repetitions[item] > repetition))
-            agree[left] = walk_marks(windows[left], items.sizes[item[left]], repetition) == marks[item[left]]
-        start = start[agree].tolist()
-        yield from zip(row[agree].tolist(), item[agree].tolist(), start, start)
-
-
-def _crowded(placed: np.ndarray, items: Items) -> Iterator[tuple[int, int, int, int]]:
-    """Candidates where enough runs of an item place it within the allowed edits."""
-    row, item, start = placed[np.lexsort(placed.T[::-1])].T
-    last = np.arange(len(row)) + items.intact[item] - 1
-    inside = np.flatnonzero(last < len(row))
-    last = last[inside]
-    full = inside[(row[last] == row[inside]) & (item[last] == item[inside])
-                  & (start[last] - start[inside] <= items.edits[item[inside]])]
+            left = np.flatnonzero(~agree & (items.repetitions[piece] > repetition))
+            agree[left] = walk_marks(windows[left], items.lengths[piece[left]], repetition) == marks[piece[left]]
+        yield placed[low:low + 20_000][agree]
+
+
+def _ranges(found: np.ndarray, items: Items) -> Iterator[tuple[int, int, int, int]]:
+    """Join neighbouring places of an item, so that a text is not compared again for each."""
     begin = None
-    for at in zip(row[full].tolist(), item[full].tolist(), start[full].tolist()):
+    for at in map(tuple, found.tolist()):
         if begin and at[:2] == begin[:2] and at[2] <= begin[2] + items.sizes[at[1]]:
             end = at[2]
             continue
