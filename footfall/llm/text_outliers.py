@@ -2,8 +2,8 @@
 
 For each language and source the minimum-covariance-determinant method finds
 the centre and spread of the tightest three quarters of its documents, and a
-document far from that centre in Mahalanobis distance is an outlier.  The
-subset is improved in steps over all documents: distances are counted in narrow
+document far from that centre in Mahalanobis distance is an outlier.  From several
+starts, the subset is improved until it settles, each step over all documents: distances are counted in narrow
 intervals to find the closest three quarters, whose sums give the next centre
 and covariance.  All of this combines partial sums, so a source with a third of
 all documents needs no task of its own.
@@ -25,8 +25,10 @@ from footfall.session import stage
 
 #: Share of a group's documents that its centre and spread are taken from.
 CORE = 0.75
-#: Improvement steps; the subset hardly changes after a few.
-STEPS = 4
+#: Improvement ends when no group's determinant falls by more than this share.
+SETTLED = 1e-3
+#: Weights of the statistics in the first distances: one start for each row.
+STARTS = [[1.0, 1.0, 1.0, 1.0], [1e-2, 1.0, 1.0, 1.0], [1.0, 1e-2, 1e-2, 1.0]]
 #: Words for which a text's statistics are as sure as its group's own variety.
 SURE = 300
 #: Least spread of each transformed statistic, where most documents agree.
@@ -120,11 +122,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
         (F.sqrt(F.col("n_words") / (F.col("n_words") + SURE))
          * (F.col(f"raw_{name}") - F.col(f"mid_{name}"))).alias(f"x{i}")
         for i, name in enumerate(COMPARED))), "points")
-    shapes = points.select("group").distinct().select("group", *(
-        F.lit(0.0).alias(f"m{i}") for i in range(_SIZE)), *(
-        F.lit(float(i == j)).alias(f"a{i}{j}") for i, j in _PAIRS))
-    for _ in range(STEPS):
-        shapes = stage(_improved(points, shapes), "shapes")
+    shapes = _settled(points)
     limit = chi_square_limit(1 - CHANCE, _SIZE)
     place = [F.sqrt(F.col("n_words") / (F.col("n_words") + SURE)) * (F.expr(rule) - F.col(f"mid_{name}"))
              for name, rule in COMPARED.items()]
@@ -135,6 +133,25 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     ).withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= limit))
 
 
+def _settled(points: DataFrame) -> DataFrame:
+    """Centre and inverse covariance of each group's tightest core, found from several starts."""
+    starts = F.array(*(F.struct(F.lit(start).alias("start"), *(F.lit(0.0).alias(f"m{i}") for i in range(_SIZE)), *(
+        F.lit(weights[i] if i == j else 0.0).alias(f"a{i}{j}") for i, j in _PAIRS), F.lit(math.inf).alias("volume"))
+        for start, weights in enumerate(STARTS)))
+    shapes = points.select("group").distinct().select("group", F.inline(starts))
+    lowest = shapes.select("group", "start", F.col("volume").alias("lowest"))
+    while True:
+        shapes = stage(_improved(points, shapes), "shapes")
+        # Compared with the lowest so far, so that going to and fro ends it too.
+        lowest = stage(shapes.join(lowest, ["group", "start"]).select(
+            "group", "start", F.least("volume", "lowest").alias("lowest"),
+            (F.col("volume") < (1 - SETTLED) * F.col("lowest")).alias("falls")), "lowest")
+        if lowest.where("falls").isEmpty():
+            break
+    best = F.row_number().over(Window.partitionBy("group").orderBy("volume", "start"))
+    return stage(shapes.withColumn("best", best).where("best = 1").drop("best", "start", "volume"), "best-shapes")
+
+
 def _distance(place: list) -> F.Column:
     """Squared Mahalanobis distance; the columns ``m`` and ``a`` have centre and inverse."""
     off = [x - F.col(f"m{i}") for i, x in enumerate(place)]
@@ -146,16 +163,16 @@ def _improved(points: DataFrame, shapes: DataFrame) -> DataFrame:
     """Centre and inverse covariance of the documents closest by the last ones."""
     place = [F.col(f"x{i}") for i in range(_SIZE)]
     interval = F.floor(16 * F.log2(_distance(place) + 1e-12)).alias("interval")
-    near = points.join(shapes, "group").select("group", interval, *place)
-    sums = stage(near.groupBy("group", "interval").agg(
+    near = points.join(shapes, "group").select("group", "start", interval, *place)
+    sums = stage(near.groupBy("group", "start", "interval").agg(
         F.count("*").alias("n"), *(F.sum(x).alias(f"s{i}") for i, x in enumerate(place)),
         *(F.sum(place[i] * place[j]).alias(f"p{i}{j}") for i, j in _PAIRS)), "sums")
-    ordered = Window.partitionBy("group").orderBy("interval")
+    ordered = Window.partitionBy("group", "start").orderBy("interval")
     before = F.sum("n").over(ordered) - F.col("n")
     core = sums.withColumn("before", before).withColumn(
-        "all", F.sum("n").over(Window.partitionBy("group"))).where(F.col("before") < CORE * F.col("all"))
+        "all", F.sum("n").over(Window.partitionBy("group", "start"))).where(F.col("before") < CORE * F.col("all"))
     names = ["n", *(f"s{i}" for i in range(_SIZE)), *(f"p{i}{j}" for i, j in _PAIRS)]
-    total = core.groupBy("group").agg(*(F.sum(name).cast("double").alias(name) for name in names))
+    total = core.groupBy("group", "start").agg(*(F.sum(name).cast("double").alias(name) for name in names))
     # Three quarters of a normal cloud are tighter than the whole.
     wider = CORE / chi_square(chi_square_limit(CORE, _SIZE), _SIZE + 2)
 
@@ -166,12 +183,14 @@ def _improved(points: DataFrame, shapes: DataFrame) -> DataFrame:
             spread = np.zeros((len(frame), _SIZE, _SIZE))
             for i, j in _PAIRS:
                 spread[:, i, j] = spread[:, j, i] = wider * (frame[f"p{i}{j}"] / n - centre[:, i] * centre[:, j])
-            inverse = np.linalg.inv(spread + LEAST ** 2 * np.eye(_SIZE))
-            out = frame[["group"]].copy()
+            spread += LEAST ** 2 * np.eye(_SIZE)
+            inverse = np.linalg.inv(spread)
+            out = frame[["group", "start"]].copy()
             for i in range(_SIZE):
                 out[f"m{i}"] = centre[:, i]
             for i, j in _PAIRS:
                 out[f"a{i}{j}"] = inverse[:, i, j]
+            out["volume"] = np.linalg.det(spread)
             yield out
 
     return total.mapInPandas(inverted, shapes.schema)
