@@ -110,16 +110,25 @@ def bucket_collections(access: DataFrame) -> DataFrame:
                  distinct_non_null("StudyInstanceUID").alias("studies")))
 
 
+def gcs_served(storage: DataFrame) -> DataFrame:
+    """Rows of the Cloud Storage log that served a file."""
+    return storage.where((F.col("cs_method") == "GET") & F.col("sc_status").isin(200, 206))
+
+
+def s3_served(s3: DataFrame) -> DataFrame:
+    """Rows of the S3 log that served an object."""
+    return s3.where((F.col("operation") == S3_DOWNLOAD_OPERATION) & F.col("http_status").isin(*S3_OK_STATUS))
+
+
 def gcs_downloads(storage: DataFrame) -> DataFrame:
     """Successful GET requests of the Cloud Storage log, each request once."""
-    return (storage.where((F.col("cs_method") == "GET") & F.col("sc_status").isin(200, 206))
+    return (gcs_served(storage)
             .select("s_request_id", "time", "c_ip", "cs_bucket", "cs_object", "sc_bytes").distinct())
 
 
 def s3_requests(s3: DataFrame) -> DataFrame:
     """Successful object downloads of the S3 log, each request once."""
-    return (s3.where((F.col("operation") == S3_DOWNLOAD_OPERATION)
-                     & F.col("http_status").isin(*S3_OK_STATUS))
+    return (s3_served(s3)
             .select("request_id", "time", "bucket", "remote_ip", "bytes_sent").distinct())
 
 

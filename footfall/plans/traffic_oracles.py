@@ -96,7 +96,25 @@ SELECT insertId, t AS "timestamp", l.ip AS remoteIp, count(*) AS api_calls, min(
 FROM l JOIN k ON l.ip = k.ip AND c BETWEEN t AND t + INTERVAL 1 DAY GROUP BY ALL
 """
 
+MANIFEST_DOWNLOADS_SQL = """
+WITH m AS (SELECT DISTINCT insertId, timezone('UTC', "timestamp") AS t, httpRequest.remoteIp AS ip,
+                  httpRequest.requestUrl AS url FROM portal_log
+           WHERE receiveTimestamp <= "timestamp" + INTERVAL 1 DAY AND trim(httpRequest.remoteIp, ' ') <> ''
+             AND regexp_matches(httpRequest.requestUrl, '^[^/]*/[^/]*/download_manifest/', 's')
+             AND contains(httpRequest.requestUrl, '/cohorts/')),
+f AS (SELECT DISTINCT 'gcs' AS cloud, s_request_id AS id, timezone('UTC', "time") AS f, c_ip AS ip, sc_bytes AS bytes
+      FROM storage_log WHERE cs_method = 'GET' AND sc_status IN (200, 206) UNION ALL
+      SELECT DISTINCT 's3', request_id, timezone('UTC', "time"), remote_ip, bytes_sent
+      FROM s3_log WHERE operation = 'REST.GET.OBJECT' AND http_status IN ('200', '206'))
+SELECT insertId, t AS "timestamp", m.ip AS remoteIp,
+       coalesce(nullif(regexp_extract(url, '(?s)^.+?ids=([0-9]+)', 1), ''),
+                nullif(regexp_extract(url, '(?s)^[^/]*/[^/]*/.*?/([0-9]+)', 1), '')) AS cohort_id,
+       count(f) AS files, CAST(coalesce(sum(bytes), 0) AS BIGINT) AS served_bytes, min(f) AS first_file_at
+FROM m LEFT JOIN f ON m.ip = f.ip AND f BETWEEN t AND t + INTERVAL 24 HOUR GROUP BY ALL
+"""
+
 TRAFFIC_ORACLES = {
+    "manifest_downloads_stream": MANIFEST_DOWNLOADS_SQL,
     "api_use_after_login_stream": API_USE_AFTER_LOGIN_SQL,
     "peak_visits_hourly": PEAK_VISITS_HOURLY_SQL,
     "robot_traffic_daily": ROBOT_TRAFFIC_DAILY_SQL,

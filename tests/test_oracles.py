@@ -7,13 +7,13 @@ import pytest
 from footfall.plans import (
     access_jobs, hit_jobs, report_jobs, repo_jobs, rollup_jobs, traffic_jobs, usage_jobs)
 from footfall.plans.oracles import oracle_queries
-from footfall.streaming import incremental
+from footfall.streaming import incremental, manifests
 
 from compare import assert_same
 
 JOBS = {}
 for module in (access_jobs, rollup_jobs, hit_jobs, repo_jobs, report_jobs, usage_jobs, traffic_jobs,
-               incremental):
+               incremental, manifests):
     for name in oracle_queries():
         if hasattr(module, name) and name not in JOBS:
             JOBS[name] = getattr(module, name)
