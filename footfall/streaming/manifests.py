@@ -121,8 +121,9 @@ def manifest_downloads_stream(spark: SparkSession, root: str, checkpoint: str |
             (F.col("batch_id") < batch_id) & F.col("day").isin(near))
         key = ["log", "id", "time"]
         folder = os.path.join(kept, f"batch_id={batch_id}")
-        batch.dropDuplicates(key).join(before.select(*key), key, "left_anti").write.mode("overwrite").partitionBy(
-            "day").parquet(folder)
+        fresh = batch.dropDuplicates(key).join(before.select(*key), key, "left_anti")
+        # Few files for each day, and several tasks for a day with many rows.
+        fresh.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(folder)
         new = read_batches(spark, kept, _ARRIVALS).where(F.col("batch_id") == batch_id)
         manifest = F.col("log") == "portal"
         found = files_after(new.where(manifest), before.unionByName(new).where(~manifest))
