@@ -7,8 +7,6 @@ import os
 import random
 import tempfile
 
-import pytest
-
 from footfall.plans.traffic_oracles import MANIFEST_DOWNLOADS_SQL
 from footfall.sources.tables import read_table
 from footfall.streaming import manifests as md
@@ -37,13 +35,15 @@ def test_files_after_matches_all_pairs(spark):
     assert {tuple(r) for r in got} == want and len(got) == len(want)
 
 
-@pytest.mark.parametrize("order", [LOGS, LOGS[::-1]])
-def test_order_of_arrival_and_restart(spark, sf001, order):
-    """Logs land one after another, each twice in part, and the stream stops after each landing."""
+def test_order_of_arrival_and_restart(spark, sf001):
+    """Logs land one after another, file requests before and after the manifest downloads they follow.
+
+    A day of each log lands twice, and the stream stops after each log.
+    """
     root, state = (tempfile.mkdtemp(prefix=f"footfall-{name}-") for name in ("landing", "state"))
     for log in LOGS:  # empty folders of logs that are still to come
         read_table(spark, sf001, log).limit(0).write.parquet(os.path.join(root, f"{log}.parquet"))
-    for log in order:
+    for log in ("s3_log", "portal_log", "storage_log"):
         time = "timestamp" if log == "portal_log" else "time"
         rows = read_table(spark, sf001, log)
         for part in (f"{time} >= '2026-03-12'", f"{time} < '2026-03-13'"):
