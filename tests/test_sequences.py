@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from footfall.operators.sequences import next_across_buckets, next_within, previous_across_buckets
 from footfall.plans import access_logs as al
 from footfall.plans import hits as hv
-from footfall.sources.schemas import PAGE_HITS, REQUEST_LOG
+from footfall.sources.schemas import PAGE_HITS, REQUEST_LOG, TABLES
 
 T0 = dt.datetime(2026, 3, 1, 0, 0, 0)
 
@@ -139,6 +139,19 @@ def test_login_rules(spark):
     assert free == {("1.1.1.1", 3), ("3.3.3.3", 2), ("4.4.4.4", 0)}
 
 
+def test_search_filters_unfold_after_all_joins(spark):
+    """Each filter repeats its URL, so only requests may be shuffled; equal filters of one count once."""
+    t = dt.datetime(2026, 3, 2, 9, 0, 0)
+    url = "/explore/filters/?" + "&".join(f"Modality=M{n % 50}" for n in range(200)) + "&empty="
+    log = log_rows(spark, [(t, "GET", url, "1.1.1.1")] * 2)  # a made-up request, delivered twice
+    geo = spark.createDataFrame([], TABLES["geoip_blocks"])
+    filters = al.search_filters(log, geo)
+    plan = filters._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Join")
+    assert sorted((r.filter_type, r.filter_value or "") for r in filters.collect()) == sorted(
+        [("Modality", f"M{n}") for n in range(50)] + [("empty", "")])
+
+
 def test_search_filters_positional_and_pairs(spark):
     t = dt.datetime(2026, 3, 2, 9, 0, 0)
     url = "/explore/filters/?Modality=CT&empty=&age_btw=5&x1=9&Modality=MR"

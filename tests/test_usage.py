@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from footfall.plans import access_jobs, repo_jobs, usage
+from footfall.session import open_days
 from footfall.sources.schemas import TABLES
-from footfall.sources.sinks import newest_runs, read_output, write_day
+from footfall.sources.sinks import newest_runs, read_output, write_day, write_days
 
 
 def test_backfill_equals_the_daily_runs(spark, sf001):
@@ -39,6 +42,21 @@ def test_backfill_empties_days_without_rows(spark, sf001):
     assert read_output(spark, sf001, "landing_page_views", schema).count() == held
 
 
+def test_rows_unfolded_while_written_stay_in_order(spark, tmp_path):
+    """Also where a task writes more days than it may keep open."""
+    first = dt.date(2026, 1, 1)
+    rows = spark.range(4000).select(F.date_add(F.lit(first), (F.col("id") % 40).cast("int")).alias("day"),
+                                    F.col("id").alias("time"))
+    with open_days(spark, 8):
+        written = write_days(rows, str(tmp_path), "made_up", first, first + dt.timedelta(days=39), "time",
+                             unfold=lambda df: df.select("*", F.explode(F.array(F.lit(1), F.lit(2))).alias("part")))
+    assert written.count() == written.distinct().count() == 8000
+    files = {}
+    for row in written.select("time", F.input_file_name().alias("file")).collect():
+        files.setdefault(row.file, []).append(row.time)
+    assert len(files) >= 40 and all(times == sorted(times, reverse=True) for times in files.values())
+
+
 def test_overview_sums_up_the_repository_tables(spark, sf001):
     pull = repo_jobs._last_pull(repo_jobs._payloads(spark, sf001))
     rows = {r.repo: r for r in repo_jobs.repo_overview(spark, sf001, ["made-up/unlisted"]).collect()}
