acquisition_from_hits: total sessions from time slots instead of joining hits

Symptom: acquisition_from_hits shuffled about nine times the size of the hits it reads.
Evidence: On 7 MB of hits, 66 MB were written to shuffles: every hit once to remove copies, again to join its session, and a third time to find each visitor's first session.
Fix: All hits of a slot are in one session, so hits are dealt out once by visitor and slot, copies are removed there, and slots are added up to sessions without a join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 206 -> 140 s, shuffle 0.75 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.05 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 187 -> 103 MB; at 6 GB of input CPU 481 -> 274 s, shuffle 4.64 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.31 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 377 -> 268 MB; with hot keys, at 1 GB of input CPU 226 -> 139 s, shuffle 0.76 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.05 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 187 -> 104 MB.

@@ -5,6 +5,7 @@ The hosted analytics service computes these from hits; here Spark does:
 * hits are de-duplicated by ``hit_id`` (a shuffle on a uniform key);
 * :func:`assign_sessions` splits each client's hits into visits at gaps over
   30 minutes from per-slot aggregates, so a bot client never lands in one task;
+  sessions are totals of slots, so their hits are shuffled only once;
   time on page takes the next view per (client, minute) with neighbours across
   minutes from a per-minute table (see :mod:`footfall.operators.sequences`);
 * reports are group-by aggregates over sessions, or over (session, page) rows
@@ -40,22 +41,38 @@ SESSION_COLUMNS = (*CLIENT, "hit_time", "event_name", "page_path", "traffic_sour
                    "traffic_medium", "country")
 
 
-def unique_hits(hits: DataFrame, columns: Sequence[str] = SESSION_COLUMNS) -> DataFrame:
+def unique_hits(hits: DataFrame, columns: Sequence[str] = SESSION_COLUMNS,
+                near: Sequence[str] = ()) -> DataFrame:
     """Each hit once, with ``hit_id`` and ``columns``.
 
     Repeated deliveries are identical rows sharing ``hit_id``, so a hash-aggregated
     ``distinct`` removes them; only the columns named are read and shuffled.
+
+    An aggregate by some of ``columns`` needs no shuffle and no sort of its own if
+    they are named in ``near``: hits are then dealt out and sorted by them first.
     """
-    return hits.select("hit_id", *columns).distinct()
+    h = hits.select("hit_id", *columns)
+    if not near:
+        return h.distinct()
+    copies = Window.partitionBy(*near, "hit_id", *[c for c in columns if c not in near])
+    return (h.repartition(*near)
+            .withColumn("_copy", F.row_number().over(copies.orderBy("hit_id")))
+            .where(F.col("_copy") == 1).drop("_copy"))
 
 
 def seconds_between(start: Column, end: Column) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / F.lit(1_000_000.0)
 
 
+def with_slot(hits: DataFrame, gap_minutes: int, time: str = "hit_time") -> DataFrame:
+    """Add ``_slot``: which stretch of time, as long as the gap between sessions, a hit is in."""
+    slot_us = gap_minutes * 60 * 1_000_000
+    return hits.withColumn("_slot", F.floor(F.unix_micros(time) / F.lit(slot_us)))
+
+
 def assign_sessions(hits: DataFrame, gap_minutes: int = 30,
                     keys: Sequence[str] = CLIENT, time: str = "hit_time",
-                    tie: str = "hit_id") -> DataFrame:
+                    tie: str = "hit_id", per_slot: Sequence[Column] = ()) -> DataFrame:
     """Add ``session_start`` to every de-duplicated hit of each entity ``keys``.
 
     Time is cut into slots as long as the gap.  Two hits in one slot are less
@@ -66,48 +83,69 @@ def assign_sessions(hits: DataFrame, gap_minutes: int = 30,
     over the small per-entity slot table, and every hit takes the latest start
     of its slot or of an earlier one through one equi-join.  No task ever sorts
     one entity's hits.  Ties in ``time`` are ordered by ``tie``.
+
+    All hits of a slot are in one session.  Callers that only need totals of
+    sessions name the aggregates in ``per_slot`` and get a row for each slot
+    instead of each hit: ``keys``, ``session_start``, ``slot_first`` (``time``
+    and ``tie`` of its first hit), ``slot_last`` (``time`` of its last) and the
+    aggregates.  Hits then need no join.
     """
-    slot_us = gap_minutes * 60 * 1_000_000
-    h = hits.withColumn("_slot", F.floor(F.unix_micros(time) / F.lit(slot_us)))
-    slots = h.groupBy(*keys, "_slot").agg(F.min(F.struct(time, tie)).alias("_first"),
-                                          F.max(time).alias("_last"))
+    h = hits if "_slot" in hits.columns else with_slot(hits, gap_minutes, time)
+    if per_slot:
+        # As in the join below, hits without an entity or a time are in no session.
+        h = h.dropna(subset=[*keys, "_slot"])
+    slots = h.groupBy(*keys, "_slot").agg(F.min(F.struct(time, tie)).alias("slot_first"),
+                                          F.max(time).alias("slot_last"), *per_slot)
     w = Window.partitionBy(*keys).orderBy("_slot")
     gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
-    prev_last = F.lag("_last").over(w)
-    first_time = F.col("_first")[time]
+    prev_last = F.lag("slot_last").over(w)
+    first_time = F.col("slot_first")[time]
     slots = slots.withColumn("_start", F.when(prev_last.isNull()
                                               | (first_time > prev_last + gap), first_time))
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    starts = slots.select(*keys, "_slot", F.max("_start").over(upto).alias("session_start"))
-    return h.join(starts, [*keys, "_slot"])
-
-
-def sessions_from_assigned(assigned: DataFrame) -> DataFrame:
-    """One row per session from hits that carry ``session_start``."""
-    first = F.min_by(F.struct(F.col("page_path").alias("landing_page"),
-                              F.col("traffic_source").alias("source"),
-                              F.col("traffic_medium").alias("medium"), "country"),
-                     F.struct(*HIT_ORDER))
-    s = (assigned.groupBy(*SESSION)
-         .agg(F.max("hit_time").alias("session_end"), F.count(F.lit(1)).alias("hits"),
-              F.count_if(F.col("event_name") == "page_view").alias("page_views"),
-              first.alias("_first")))
-    firsts = s.groupBy(*CLIENT).agg(F.min("session_start").alias("_client_first"))
+    starts = slots.withColumn("session_start", F.max("_start").over(upto))
+    if per_slot:
+        return starts.drop("_slot", "_start")
+    return h.join(starts.select(*keys, "_slot", "session_start"), [*keys, "_slot"])
+
+
+def sessions_from_assigned(slots: DataFrame) -> DataFrame:
+    """One row per session from slots that carry ``session_start`` and :func:`slot_totals`."""
+    s = (slots.groupBy(*SESSION)
+         .agg(F.max("slot_last").alias("session_end"), F.sum("hits").alias("hits"),
+              F.sum("page_views").alias("page_views"),
+              F.min_by("first_hit", "slot_first").alias("_first")))
+    client_first = F.min("session_start").over(Window.partitionBy(*CLIENT))
     duration = seconds_between(F.col("session_start"), F.col("session_end"))
-    return (s.join(firsts, list(CLIENT))
-            .select(*SESSION, "session_end",
+    return s.select(*SESSION, "session_end",
                     F.to_date("session_start").alias("session_date"),
                     "hits", "page_views",
                     duration.alias("duration_seconds"),
                     ((duration > 10) | (F.col("page_views") >= 2)).alias("engaged"),
                     (F.col("page_views") == 1).alias("bounce"),
                     "_first.landing_page", "_first.source", "_first.medium", "_first.country",
-                    (F.col("session_start") == F.col("_client_first")).alias("is_new_user")))
+                    (F.col("session_start") == client_first).alias("is_new_user"))
+
+
+def slot_totals() -> list[Column]:
+    """What sessions need of the hits in one slot."""
+    first = F.struct(F.col("page_path").alias("landing_page"),
+                     F.col("traffic_source").alias("source"),
+                     F.col("traffic_medium").alias("medium"), "country")
+    return [F.count(F.lit(1)).alias("hits"),
+            F.count_if(F.col("event_name") == "page_view").alias("page_views"),
+            F.min_by(first, F.struct(*HIT_ORDER)).alias("first_hit")]
 
 
 def sessions(hits: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Visits built from raw hits: one row per session."""
-    return sessions_from_assigned(assign_sessions(unique_hits(hits), gap_minutes))
+    """Visits built from raw hits: one row per session.
+
+    Copies of a hit have its client and time, so hits are dealt out once, by client
+    and slot, both to remove copies and to total the slots.
+    """
+    unique = unique_hits(with_slot(hits, gap_minutes), (*SESSION_COLUMNS, "_slot"),
+                         near=(*CLIENT, "_slot"))
+    return sessions_from_assigned(assign_sessions(unique, gap_minutes, per_slot=slot_totals()))
 
 
 def _report_metrics() -> list[Column]:

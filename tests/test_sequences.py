@@ -99,6 +99,33 @@ def test_sessions_match_brute_force(spark):
     assert got == brute_sessions(hits)
 
 
+def test_sessions_total_slots_after_one_shuffle_of_hits(spark):
+    """Hits are dealt out once, their totals per slot once more; nothing is joined."""
+    at = (lambda minutes: T0 + dt.timedelta(minutes=minutes))
+    hits = [
+        (1, "p", "a", at(29), "page_view", "/", "news", None),
+        (1, "p", "a", at(29), "page_view", "/", "news", None),       # a copy
+        (2, "p", "a", at(31), "page_view", "/a", None, "email"),     # the next slot, same session
+        (3, "p", "a", at(59), None, "/b", None, None),
+        (3, "p", "a", at(59), "page_view", "/b", None, None),        # a repeated id, but no copy
+        (4, "p", "a", at(89) + dt.timedelta(seconds=1), "scroll", "/c", None, None),
+        (5, "q", "a", at(40), "page_view", "/", None, None),         # another website
+        (6, "p", None, at(5), "page_view", "/", None, None),         # no visitor, website or time: no session
+        (7, None, "a", at(5), "page_view", "/", None, None),
+        (8, "p", "b", None, "page_view", "/", None, None),
+    ]
+    found = hv.sessions(make_hits(spark, hits))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2 and "Join" not in plan
+    got = {(r.property_id, r.client_id, r.session_start): (
+        r.hits, r.page_views, r.duration_seconds, r.landing_page, r.source, r.medium, r.is_new_user)
+        for r in found.collect()}
+    assert got == {("p", "a", at(29)): (4, 3, 1800.0, "/", "news", None, True),
+                   ("p", "a", at(89) + dt.timedelta(seconds=1)): (1, 0, 0.0, "/c", None, None, False),
+                   ("q", "a", at(40)): (1, 1, 0.0, "/", None, None, True)}
+    assert hv.sessions(make_hits(spark, [])).count() == 0
+
+
 def log_rows(spark, rows):
     """Made-up portal log rows: (timestamp, method, url, ip)."""
     data = [(f"id{i}", t, t, "INFO", (m, u, 200, 10, ip, None, None, None), t.date())
