viewer_study_paths: deal viewer hits out once and find next studies in one pass

Symptom: viewer_study_paths shuffled nine times the size of the viewer log it reads, and read the log three times.
Evidence: On 6 MB of log, 57 MB were written to shuffles: hits once to remove copies, to find visits and to find next hits, each in several branches.
Fix: Hits are dealt out once by address and half hour, and copies, next hits and visits are all found there. Only steps to another study look up their visit. next_across_buckets computes its window once instead of twice for every query that uses it. Tables of time slots grow with traffic and are merged, not broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 247 -> 144 s, shuffle 0.67 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.04 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 107 -> 106 MB; at 6 GB of input CPU 643 -> 337 s, shuffle 4.00 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.24 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 240 -> 210 MB; with hot keys, at 1 GB of input CPU 289 -> 178 s, shuffle 0.66 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.04 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 107 -> 106 MB.

@@ -65,13 +65,12 @@ def next_across_buckets(df: DataFrame, keys: Sequence[str], bucket: str,
     firsts = df.groupBy(*keys, bucket).agg(F.min(F.struct(*fields)).alias("_first"))
     wb = Window.partitionBy(*keys).orderBy(bucket)
     follow = (firsts.withColumn("_following", F.lead("_first").over(wb))
-              .select(*keys, bucket, "_following"))
-    inner = rows.where(~F.col("_is_last")).drop("_is_last")
-    last = (rows.where(F.col("_is_last")).drop("_is_last", *[prefix + v for v in values])
-            .join(follow, [*keys, bucket], "left")
-            .withColumns({prefix + v: F.col(f"_following.{v}") for v in values})
-            .drop("_following"))
-    return inner.unionByName(last)
+              .where(F.col("_following").isNotNull()).select(*keys, bucket, "_following"))
+    # The window has dealt out and sorted the rows as a merge join needs them, so all of them
+    # pass through it; picking out the last ones would compute the window twice.
+    return rows.join(follow.hint("merge"), [*keys, bucket], "left").select(*df.columns, *[
+        F.when(F.col("_is_last"), F.col(f"_following.{v}")).otherwise(F.col(prefix + v)).alias(prefix + v)
+        for v in values])
 
 
 def previous_across_buckets(df: DataFrame, keys: Sequence[str], bucket: str,

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.text import classify
-from footfall.operators.ranking import top_k
+from footfall.operators.ranking import distinct_near, top_k
 from footfall.operators.sequences import next_across_buckets
 from footfall.session import stage
 from footfall.sources.tables import as_date
@@ -48,16 +48,11 @@ def unique_hits(hits: DataFrame, columns: Sequence[str] = SESSION_COLUMNS,
     Repeated deliveries are identical rows sharing ``hit_id``, so a hash-aggregated
     ``distinct`` removes them; only the columns named are read and shuffled.
 
-    An aggregate by some of ``columns`` needs no shuffle and no sort of its own if
-    they are named in ``near``: hits are then dealt out and sorted by them first.
+    With some of ``columns`` named in ``near``, hits are dealt out and sorted by them
+    (see :func:`~footfall.operators.ranking.distinct_near`).
     """
     h = hits.select("hit_id", *columns)
-    if not near:
-        return h.distinct()
-    copies = Window.partitionBy(*near, "hit_id", *[c for c in columns if c not in near])
-    return (h.repartition(*near)
-            .withColumn("_copy", F.row_number().over(copies.orderBy("hit_id")))
-            .where(F.col("_copy") == 1).drop("_copy"))
+    return distinct_near(h, near) if near else h.distinct()
 
 
 def seconds_between(start: Column, end: Column) -> Column:
@@ -65,9 +60,13 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 
 def with_slot(hits: DataFrame, gap_minutes: int, time: str = "hit_time") -> DataFrame:
-    """Add ``_slot``: which stretch of time, as long as the gap between sessions, a hit is in."""
+    """Add ``_slot``: which stretch of time, as long as the gap between sessions, a hit is in.
+
+    Hits without a time are in no slot, and so in no session; they are left out.
+    """
     slot_us = gap_minutes * 60 * 1_000_000
-    return hits.withColumn("_slot", F.floor(F.unix_micros(time) / F.lit(slot_us)))
+    return (hits.withColumn("_slot", F.floor(F.unix_micros(time) / F.lit(slot_us)))
+            .where(F.col("_slot").isNotNull()))
 
 
 def assign_sessions(hits: DataFrame, gap_minutes: int = 30,
@@ -82,7 +81,8 @@ def assign_sessions(hits: DataFrame, gap_minutes: int = 30,
     combined on the map side however busy an entity is; the ordered scan runs
     over the small per-entity slot table, and every hit takes the latest start
     of its slot or of an earlier one through one equi-join.  No task ever sorts
-    one entity's hits.  Ties in ``time`` are ordered by ``tie``.
+    one entity's hits.  Ties in ``time`` are ordered by ``tie``.  Hits that come from
+    :func:`with_slot`, dealt out by ``keys`` and ``_slot``, are not shuffled again.
 
     All hits of a slot are in one session.  Callers that only need totals of
     sessions name the aggregates in ``per_slot`` and get a row for each slot
@@ -90,10 +90,11 @@ def assign_sessions(hits: DataFrame, gap_minutes: int = 30,
     and ``tie`` of its first hit), ``slot_last`` (``time`` of its last) and the
     aggregates.  Hits then need no join.
     """
-    h = hits if "_slot" in hits.columns else with_slot(hits, gap_minutes, time)
+    dealt = "_slot" in hits.columns
+    h = hits if dealt else with_slot(hits, gap_minutes, time)
     if per_slot:
-        # As in the join below, hits without an entity or a time are in no session.
-        h = h.dropna(subset=[*keys, "_slot"])
+        # As in the join below, hits without an entity are in no session.
+        h = h.dropna(subset=list(keys))
     slots = h.groupBy(*keys, "_slot").agg(F.min(F.struct(time, tie)).alias("slot_first"),
                                           F.max(time).alias("slot_last"), *per_slot)
     w = Window.partitionBy(*keys).orderBy("_slot")
@@ -106,7 +107,10 @@ def assign_sessions(hits: DataFrame, gap_minutes: int = 30,
     starts = slots.withColumn("session_start", F.max("_start").over(upto))
     if per_slot:
         return starts.drop("_slot", "_start")
-    return h.join(starts.select(*keys, "_slot", "session_start"), [*keys, "_slot"])
+    starts = starts.select(*keys, "_slot", "session_start")
+    # The slot table grows with traffic.  Where hits are dealt out by slot already, it alone
+    # has to move for a merge join, so it is never broadcast on an estimate.
+    return h.join(starts.hint("merge") if dealt else starts, [*keys, "_slot"])
 
 
 def sessions_from_assigned(slots: DataFrame) -> DataFrame:

@@ -18,10 +18,10 @@ from footfall.functions.text import extract_or_null, starts_with_any
 from footfall.functions.timefn import week_start_sunday
 from footfall.operators.catalog import join_on_any
 from footfall.operators.geo import longest_prefix
-from footfall.operators.ranking import top_k
+from footfall.operators.ranking import distinct_near, top_k
 from footfall.operators.sequences import next_across_buckets
 from footfall.plans import access_logs as al
-from footfall.plans.hits import assign_sessions
+from footfall.plans.hits import assign_sessions, with_slot
 from footfall.session import stage
 
 
@@ -137,13 +137,14 @@ def search_to_download(portal: DataFrame, downloads: DataFrame) -> DataFrame:
         F.coalesce(F.sum("served_bytes"), F.lit(0)).alias("served_bytes"))
 
 
-def viewer_openings(viewer: DataFrame, host: str = al.VIEWER_HOST) -> DataFrame:
-    """Image-viewer requests that name a study, each log entry once."""
+def viewer_openings(viewer: DataFrame, host: str = al.VIEWER_HOST, copies: bool = False) -> DataFrame:
+    """Image-viewer requests that name a study, each log entry once unless ``copies`` may stay."""
     r = F.col("httpRequest")
-    return (viewer.where(starts_with_any(r.requestUrl, [host + p for p in al.VIEWER_ROUTES]))
+    openings = (viewer.where(starts_with_any(r.requestUrl, [host + p for p in al.VIEWER_ROUTES]))
             .select("insertId", "timestamp", r.remoteIp.alias("ip"), r.userAgent.alias("agent"),
                     extract_or_null(r.requestUrl, al.STUDY_ID).alias("study"))
-            .where(F.col("study").isNotNull()).distinct())
+            .where(F.col("study").isNotNull()))
+    return openings if copies else openings.distinct()
 
 
 def collection_usage(downloads: DataFrame, viewer: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -278,15 +279,19 @@ def study_paths(viewer: DataFrame, studies: DataFrame, gap_minutes: int = 30) ->
     """Steps from one study to the next within viewer visits, per pair of collections."""
     known = studies.groupBy(F.col("StudyInstanceUID").alias("study")).agg(
         F.min("collection_id").alias("collection"))
-    hits = (viewer_openings(viewer).where(not_blank(F.col("ip")))
-            .select("ip", "timestamp", "study").distinct().join(known, "study"))
-    visits = assign_sessions(hits, gap_minutes, keys=["ip"], time="timestamp", tie="study")
+    hits = with_slot(viewer_openings(viewer, copies=True).where(not_blank(F.col("ip"))).join(known, "study"),
+                     gap_minutes, "timestamp")
+    order = ["timestamp", "study"]
+    hits = distinct_near(hits.select("ip", "_slot", *order, "collection"), ["ip", "_slot"])
+    # A visit goes on until the next hit is more than a gap away.
+    goes_on = F.col("next_timestamp") <= F.col("timestamp") + F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
+    steps = next_across_buckets(hits, ["ip"], "_slot", order, [*order, "collection"])
+    steps = assign_sessions(steps, gap_minutes, keys=["ip"], time="timestamp", tie="study").where(
+        goes_on & (F.col("next_study") != F.col("study")))
     visit = ["ip", "session_start"]
-    steps = next_across_buckets(
-        visits.withColumn("_minute", F.date_trunc("minute", "timestamp")), visit, "_minute",
-        ["timestamp", "study"], ["study", "collection"]).where(F.col("next_study") != F.col("study"))
-    return (steps.groupBy(F.col("collection").alias("from_collection"),
-                          F.col("next_collection").alias("to_collection"))
+    # Steps are few beside hits; counted in tasks of their own, they need no memory next to the sorted hits.
+    return (steps.repartition(*visit)
+            .groupBy(F.col("collection").alias("from_collection"), F.col("next_collection").alias("to_collection"))
             .agg(F.count(F.lit(1)).alias("steps"), F.count_distinct(*visit).alias("visits"),
                  F.count_distinct("study", "next_study").alias("study_pairs")))
 

@@ -8,6 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from footfall.plans import access_jobs, repo_jobs, usage
+from footfall.plans import access_logs as al
 from footfall.session import open_days
 from footfall.sources.schemas import TABLES
 from footfall.sources.sinks import newest_runs, read_output, write_day, write_days
@@ -119,3 +120,27 @@ def test_new_followers_are_those_of_the_day_and_week_before(spark, sf001):
     for _ in range(2):  # a rerun replaces the same day and week
         got = [tuple(r)[:3] for r in repo_jobs.repo_new_stars_forks(spark, sf001).collect()]
         assert want and sorted(got) == sorted(want)
+
+
+def test_study_paths_shuffle_hits_once(spark):
+    """Steps within and across half hours, from made-up log entries; the log is read and dealt out once."""
+    t0 = dt.datetime(2026, 3, 2, 10, 0)
+    host = al.VIEWER_HOST + al.VIEWER_ROUTES[0]
+    entries = [(0, "a", "1.1"), (0, "a", "1.1"),               # delivered twice
+               (10, "a", "2.2"), (29, "a", "2.2"), (31, "a", "1.1"),  # the last one in the next half hour
+               (61, "a", "3.3"), (92, "a", "1.1"),            # 30 minutes later, then a minute too late
+               (93, "a", "9.9"), (94, "a", "2.2"),            # an unknown study between two known ones
+               (5, " ", "1.1"), (6, " ", "2.2"), (7, None, "1.1"), (8, None, "2.2"),  # nobody's
+               (95, "b", "2.2"), (96, "b", "3.3"), (None, "b", "1.1")]
+    log = spark.createDataFrame(
+        [(f"{minute} {ip} {study}", None if minute is None else t0 + dt.timedelta(minutes=minute), t0, None,
+          ("GET", host + study, 200, 1, ip, None, None, None), t0.date()) for minute, ip, study in entries],
+        TABLES["viewer_log"])
+    studies = spark.createDataFrame([("1.1", "x"), ("1.1", "y"), ("2.2", "y"), ("3.3", None)],
+                                    "StudyInstanceUID string, collection_id string")
+    paths = usage.study_paths(log, studies)
+    got = {(r.from_collection, r.to_collection): (r.steps, r.visits, r.study_pairs) for r in paths.collect()}
+    assert got == {("x", "y"): (2, 2, 1), ("y", "x"): (1, 1, 1), ("x", None): (1, 1, 1), ("y", None): (1, 1, 1)}
+    final = paths._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    dealt = [line for line in final.splitlines() if "REPARTITION_BY_COL" in line and "_slot" in line]
+    assert len(dealt) == 3 and sum("ReusedExchange" not in line for line in dealt) == 1
