audience_from_hits: count total and new users from one shuffle of sessions

Symptom: audience_from_hits still shuffled each session three times over to count users, after its sessions had become cheaper.
Evidence: Two distinct counts made Spark write a copy of each session for total users, for new users and for the other metrics.
Fix: A visitor is new in one session of a website only, so new sessions are counted as new users and one distinct count is left. Sessions are counted in tasks of their own. acquisition_from_hits and ga4_vs_hits_reconciliation share this code.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 258 -> 175 s, shuffle 0.71 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.05 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 187 -> 101 MB; at 6 GB of input CPU 554 -> 317 s, shuffle 4.41 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.31 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 377 -> 268 MB; with hot keys, at 1 GB of input CPU 242 -> 159 s, shuffle 0.73 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.05 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 187 -> 101 MB.

@@ -153,8 +153,12 @@ def sessions(hits: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
 
 def _report_metrics() -> list[Column]:
+    """Metrics of sessions, for groups within one property.
+
+    A client is new in one session of a property only, so new sessions are new users.
+    """
     return [F.count_distinct("client_id").alias("totalUsers"),
-            F.count_distinct(F.when(F.col("is_new_user"), F.col("client_id"))).alias("newUsers"),
+            F.count_if("is_new_user").alias("newUsers"),
             F.count(F.lit(1)).alias("sessions"),
             F.count_if("engaged").alias("engagedSessions"),
             F.count_if("bounce").alias("bounces"),
@@ -163,9 +167,19 @@ def _report_metrics() -> list[Column]:
             F.sum("duration_seconds").alias("totalSessionDuration")]
 
 
+def _report(sess: DataFrame, *group: str) -> DataFrame:
+    """Metrics per property, day and ``group``.
+
+    Sessions are dealt out by group and client first: counted in tasks of their own, they
+    need no memory beside what builds the sessions.
+    """
+    by = ("property_id", "session_date", *group)
+    return sess.repartition(*by, "client_id").groupBy(*by).agg(*_report_metrics())
+
+
 def audience_report(sess: DataFrame) -> DataFrame:
     """Audience per property, day and country of the session's first hit."""
-    return sess.groupBy("property_id", "session_date", "country").agg(*_report_metrics())
+    return _report(sess, "country")
 
 
 def channel_grouping() -> Column:
@@ -185,9 +199,8 @@ def channel_grouping() -> Column:
 
 def acquisition_report(sess: DataFrame) -> DataFrame:
     """Acquisition per property, day, channel, source and medium."""
-    return (sess.withColumn("channelGrouping", channel_grouping())
-            .groupBy("property_id", "session_date", "channelGrouping", "source", "medium")
-            .agg(*_report_metrics()))
+    return _report(sess.withColumn("channelGrouping", channel_grouping()),
+                   "channelGrouping", "source", "medium")
 
 
 def behavior_report(hits: DataFrame, gap_minutes: int = 30) -> DataFrame:

@@ -126,6 +126,28 @@ def test_sessions_total_slots_after_one_shuffle_of_hits(spark):
     assert hv.sessions(make_hits(spark, [])).count() == 0
 
 
+def test_reports_shuffle_each_session_once(spark):
+    """Total and new users are counted together, not from a copy of the sessions for each."""
+    at = (lambda minutes: T0 + dt.timedelta(minutes=minutes))
+    hits = [(1, "p", "a", at(0), "page_view", "/", None, "email"),
+            (2, "p", "a", at(60), "page_view", "/", None, "email"),      # the same visitor again
+            (3, "p", "a", at(120), "page_view", "/", None, "organic"),   # and by another channel
+            (4, "p", "b", at(60), "page_view", "/", None, "organic"),
+            (5, "q", "a", at(90), "scroll", "/", None, "email"),         # new to another website
+            (6, "p", "a", at(1500), "page_view", "/", None, "email")]    # no longer new the next day
+    sessions = hv.sessions(make_hits(spark, hits))
+    for report in (hv.audience_report(sessions), hv.acquisition_report(sessions)):
+        plan = report._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 4 and "Expand" not in plan
+    audience = {(r.property_id, r.session_date.day): (r.totalUsers, r.newUsers, r.sessions)
+                for r in hv.audience_report(sessions).collect()}
+    assert audience == {("p", 1): (2, 2, 4), ("q", 1): (1, 1, 1), ("p", 2): (1, 0, 1)}
+    channels = {(r.property_id, r.session_date.day, r.medium): (r.totalUsers, r.newUsers, r.sessions)
+                for r in hv.acquisition_report(sessions).collect()}
+    assert channels == {("p", 1, "email"): (1, 1, 2), ("p", 1, "organic"): (2, 1, 2),
+                        ("q", 1, "email"): (1, 1, 1), ("p", 2, "email"): (1, 0, 1)}
+
+
 def log_rows(spark, rows):
     """Made-up portal log rows: (timestamp, method, url, ip)."""
     data = [(f"id{i}", t, t, "INFO", (m, u, 200, 10, ip, None, None, None), t.date())
